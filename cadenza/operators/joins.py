@@ -1,0 +1,109 @@
+"""Skew-safe equi-joins.
+
+A catalogue join key can be very hot: one playlist may hold a large share of
+all memberships, and one catch-all artist may own many albums.  A plain
+shuffled join sends every row of such a key to one task.  ``salted_left_join``
+finds the hot keys with a pre-aggregated count (map-side combined, so the
+count itself does not skew), keeps at most ``max_hot_keys`` of them so the
+broadcast list has a proven size bound, and spreads each hot key over
+``buckets`` tasks:
+
+* when the hot key is on the preserved (left) side, its left rows are split
+  by a content hash and the matching right rows are copied to every bucket;
+* when it is on the other side, the right rows are split and the left rows
+  copied; the copies that found no partner in their bucket are dropped again,
+  which is exact because a hot key always has partners.
+
+Keys below the threshold take the ordinary path, where adaptive execution can
+still split skewed partitions or broadcast a small side at runtime.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_HOT = "__hot_key"
+_SALT = "__salt"
+_LEFT_HOT = "__left_hot"
+_RIGHT_SALT = "__right_salt"
+
+
+def heavy_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> DataFrame:
+    """Keys with at least ``min_rows`` rows, the ``max_keys`` heaviest at most.
+
+    The count is a partial (map-side) aggregation, so a hot key costs one row
+    per input partition before the shuffle.  The ``limit`` gives the result a
+    hard size bound, which is what makes broadcasting it safe.
+    """
+    return (df.where(F.col(key).isNotNull())
+            .groupBy(key).count()
+            .where(F.col("count") >= min_rows)
+            .orderBy(F.col("count").desc(), F.col(key).asc())
+            .limit(max_keys)
+            .select(F.col(key).alias(_HOT)))
+
+
+def _flag_hot(df: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, Column]:
+    joined = df.join(F.broadcast(hot), df[key] == hot[_HOT], "left")
+    return joined, F.col(_HOT).isNotNull()
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, *,
+                     skewed_side: str, min_rows: int = 10_000, max_hot_keys: int = 10_000,
+                     buckets: int = 16, hot_keys: DataFrame | None = None) -> DataFrame:
+    """``left LEFT JOIN right ON left[left_key] = right[right_key]``, hot keys salted.
+
+    ``skewed_side`` names the side whose key counts are measured ("left" or
+    "right").  Column names of the two sides must not overlap.  The result has
+    exactly the rows of the plain left outer join.
+
+    ``hot_keys`` may supply the hot keys (from ``heavy_keys``) measured on a
+    cheaper input, e.g. a base table instead of a join over it.  For a skewed
+    right side every supplied key must occur on the right side.
+    """
+    if skewed_side not in ("left", "right"):
+        raise ValueError("skewed_side must be 'left' or 'right'")
+    left_cols, right_cols = left.columns, right.columns
+    measured, measured_key = (left, left_key) if skewed_side == "left" else (right, right_key)
+    hot = hot_keys if hot_keys is not None else heavy_keys(
+        measured, measured_key, min_rows, max_hot_keys)
+    all_salts = F.sequence(F.lit(0), F.lit(buckets - 1))
+
+    left_flagged, left_is_hot = _flag_hot(left, left_key, hot)
+    right_flagged, right_is_hot = _flag_hot(right, right_key, hot)
+
+    if skewed_side == "left":
+        # Split the hot left rows by content; copy the hot right rows to every bucket.
+        left_salted = left_flagged.select(
+            *left_cols,
+            F.when(left_is_hot, F.pmod(F.xxhash64(*left_cols), F.lit(buckets)))
+             .otherwise(F.lit(0)).cast("int").alias(_SALT))
+        right_salted = right_flagged.select(
+            *right_cols,
+            F.explode(F.when(right_is_hot, all_salts).otherwise(F.array(F.lit(0))))
+             .alias(_RIGHT_SALT))
+        joined = left_salted.join(
+            right_salted,
+            (left_salted[left_key] == right_salted[right_key])
+            & (left_salted[_SALT] == right_salted[_RIGHT_SALT]),
+            "left")
+        return joined.select(*left_cols, *right_cols)
+
+    # Hot key on the right: split the right rows, copy the left rows, then drop
+    # the copies that met no partner in their bucket.  A hot key has at least
+    # ``min_rows`` right rows, so no genuinely unmatched left row is dropped.
+    left_salted = left_flagged.select(
+        *left_cols, left_is_hot.alias(_LEFT_HOT),
+        F.explode(F.when(left_is_hot, all_salts).otherwise(F.array(F.lit(0)))).alias(_SALT))
+    right_salted = right_flagged.select(
+        *right_cols,
+        F.when(right_is_hot, F.pmod(F.xxhash64(*right_cols), F.lit(buckets)))
+         .otherwise(F.lit(0)).cast("int").alias(_RIGHT_SALT))
+    joined = left_salted.join(
+        right_salted,
+        (left_salted[left_key] == right_salted[right_key])
+        & (left_salted[_SALT] == right_salted[_RIGHT_SALT]),
+        "left")
+    return (joined.where(~(F.col(_LEFT_HOT) & F.col(_RIGHT_SALT).isNull()))
+            .select(*left_cols, *right_cols))
