@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadenza.operators import quality
+from cadenza.plans import diagnostics
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
 from cadenza.plans.wide import build_track_wide, store_track_wide, track_grain
@@ -123,3 +125,49 @@ def export_answer_file_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the answer file under the work folder and return its numbered lines."""
     report = R.build_answer_report(stored_wide(spark, root))
     return R.export_answer_file(report, fresh_path(spark, "answer") + ".txt")
+
+
+# --- audits and diagnostics -------------------------------------------------
+
+def audit_primary_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.audit_primary_keys(read_catalog(spark, root))
+
+
+def audit_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.audit_foreign_keys(read_catalog(spark, root))
+
+
+def catalog_quality_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.catalog_quality_summary(read_catalog(spark, root))
+
+
+def shared_name_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.shared_name_groups(read_catalog(spark, root))
+
+
+def case_variant_names_job(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.case_variant_names(read_catalog(spark, root))
+
+
+def invisible_catalog_entries_job(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.invisible_catalog_entries(read_catalog(spark, root))
+
+
+def track_playlist_fanout_job(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.track_playlist_fanout(read_catalog(spark, root))
+
+
+def tracks_in_no_playlist_job(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.tracks_in_no_playlist(read_catalog(spark, root))
+
+
+def playlist_sizes_job(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.playlist_sizes(read_catalog(spark, root))
+
+
+def approx_albums_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.approx_albums_per_artist(wide_plan(spark, root))
+
+
+def approx_catalog_distinct_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.approx_catalog_distinct_counts(wide_plan(spark, root))
