@@ -10,13 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.operators import quality
+from cadenza.operators import loads, quality
+from cadenza.operators.tables import replace_table
 from cadenza.plans import diagnostics
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
 from cadenza.plans.wide import build_track_wide, store_track_wide, track_grain
 from cadenza.session import fresh_path
-from cadenza.sources.tables import read_catalog
+from cadenza.sources import delivery
+from cadenza.sources.tables import read_catalog, read_table
+from cadenza.specs import SPEC_BY_KIND
 
 
 def wide_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -171,3 +174,83 @@ def approx_albums_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_catalog_distinct_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.approx_catalog_distinct_counts(wide_plan(spark, root))
+
+
+# --- delivered files ----------------------------------------------------------
+
+def delivery_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw lines of delivered files, as stored under ``root``."""
+    return read_table(spark, root, "delivery_lines")
+
+
+def split_delivery_fields_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.split_delivery_fields(delivery_lines(spark, root))
+
+
+def list_delivery_files_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.list_delivery_files(delivery_lines(spark, root))
+
+
+def check_file_headers_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.check_file_headers(delivery_lines(spark, root))
+
+
+def land_raw_track_fields_job(spark: SparkSession, root: str) -> DataFrame:
+    """Land Track records as fourteen text columns and store them as a table."""
+    raw = delivery.land_raw_fields(delivery_lines(spark, root), "Track")
+    return replace_table(raw, fresh_path(spark, "track_raw"))
+
+
+def triage_track_width_job(spark: SparkSession, root: str) -> DataFrame:
+    lines = delivery_lines(spark, root)
+    return delivery.triage_width(delivery.land_raw_fields(lines, "Track"), lines)
+
+
+def preview_album_file_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.preview_records(delivery_lines(spark, root), "Album", 5)
+
+
+def conform_track_types_job(spark: SparkSession, root: str) -> DataFrame:
+    return loads.conform_track_types(delivery_lines(spark, root))
+
+
+def _strict_job(kind: str):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return loads.load_strict(delivery_lines(spark, root), SPEC_BY_KIND[kind])
+    job.__name__ = f"load_{SPEC_BY_KIND[kind].name}_file_job"
+    job.__doc__ = f"Strict load of delivered {kind} files: a file with a bad record loads nothing."
+    return job
+
+
+load_artist_file_job = _strict_job("Artist")
+load_album_file_job = _strict_job("Album")
+load_genre_file_job = _strict_job("Genre")
+load_media_type_file_job = _strict_job("MediaType")
+load_playlist_file_job = _strict_job("Playlist")
+load_playlist_track_file_job = _strict_job("PlaylistTrack")
+load_track_file_strict_job = _strict_job("Track")
+
+
+def load_track_tolerant_job(spark: SparkSession, root: str) -> DataFrame:
+    return loads.load_tolerant(delivery_lines(spark, root))
+
+
+def track_load_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    return loads.tolerant_rejects(delivery_lines(spark, root))
+
+
+def load_track_by_header_job(spark: SparkSession, root: str) -> DataFrame:
+    loaded, _ = loads.load_by_header(delivery_lines(spark, root))
+    return loaded
+
+
+def reject_reason_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return loads.reject_reason_summary(delivery_lines(spark, root))
+
+
+def suspect_shifted_tracks_job(spark: SparkSession, root: str) -> DataFrame:
+    return loads.suspect_shifted_tracks(delivery_lines(spark, root))
+
+
+def load_catalog_delivery_job(spark: SparkSession, root: str) -> DataFrame:
+    return loads.delivery_load_status(delivery_lines(spark, root))
