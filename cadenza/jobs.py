@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadenza.operators import loads, quality
-from cadenza.operators.tables import replace_table
-from cadenza.plans import diagnostics
+from cadenza.operators import loads, merge, quality
+from cadenza.operators.tables import rename_columns, replace_table, stamp_audit_columns
+from cadenza.plans import diagnostics, pipeline
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
 from cadenza.plans.wide import build_track_wide, store_track_wide, track_grain
@@ -254,3 +254,31 @@ def suspect_shifted_tracks_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_catalog_delivery_job(spark: SparkSession, root: str) -> DataFrame:
     return loads.delivery_load_status(delivery_lines(spark, root))
+
+
+# --- maintenance and the full run ----------------------------------------------
+
+def merge_track_staging_job(spark: SparkSession, root: str) -> DataFrame:
+    """Track rows with their latest staged version applied (unmatched ids not inserted)."""
+    tables = read_catalog(spark, root, ("track", "track_staging"))
+    merged, _ = merge.merge_latest(tables["track"], tables["track_staging"],
+                                   "track_id", "updated_at")
+    return merged
+
+
+def rename_album_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Album stored under the renamed column cd_number, data and order unchanged."""
+    renamed = rename_columns(read_table(spark, root, "album"), {"cd_count": "cd_number"})
+    return replace_table(renamed, fresh_path(spark, "album"))
+
+
+def stamp_audit_columns_job(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table with inserted_at and updated_at set to the job's time."""
+    return stamp_audit_columns(wide_plan(spark, root))
+
+
+def catalog_answer_run_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines to answer file; returns the file's numbered lines."""
+    outputs = pipeline.run_catalog_answer(delivery_lines(spark, root),
+                                          fresh_path(spark, "catalog_run"))
+    return outputs.answer_lines
