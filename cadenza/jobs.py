@@ -18,6 +18,7 @@ from cadenza.plans import report as R
 from cadenza.plans.wide import build_track_wide, store_track_wide, track_grain
 from cadenza.session import fresh_path
 from cadenza.sources import delivery
+from cadenza.streaming import incremental as stream
 from cadenza.sources.tables import read_catalog, read_table
 from cadenza.specs import SPEC_BY_KIND
 
@@ -282,3 +283,29 @@ def catalog_answer_run_job(spark: SparkSession, root: str) -> DataFrame:
     outputs = pipeline.run_catalog_answer(delivery_lines(spark, root),
                                           fresh_path(spark, "catalog_run"))
     return outputs.answer_lines
+
+
+# --- continuous loads -------------------------------------------------------------
+
+def incremental_track_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the delivered lines table through the track load until caught up."""
+    lines = stream.read_stream(spark, root, stream.LINES_SCHEMA, "delivery_lines.parquet")
+    out = fresh_path(spark, "track_stream")
+    stream.start_track_load(lines, out, out + "/_checkpoint").awaitTermination()
+    return stream.loaded_rows(spark, out, "track")
+
+
+def incremental_delivery_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the delivered lines table through the catalogue load until caught up."""
+    lines = stream.read_stream(spark, root, stream.LINES_SCHEMA, "delivery_lines.parquet")
+    out = fresh_path(spark, "delivery_stream")
+    stream.start_delivery_load(lines, out, out + "/_checkpoint").awaitTermination()
+    return stream.load_status_rows(spark, out)
+
+
+def upsert_track_changes_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream staged track changes into the track table until caught up."""
+    changes = stream.read_stream(spark, root, stream.STAGING_SCHEMA, "track_staging.parquet")
+    out = fresh_path(spark, "track_upsert")
+    stream.start_track_upsert(changes, out, out + "/_checkpoint").awaitTermination()
+    return stream.current_tracks(spark, read_table(spark, root, "track"), out)
