@@ -76,4 +76,4 @@ def delivery_date(file_name: Column) -> Column:
 
 def escape_field(value: Column) -> Column:
     """Inverse of ``field_value`` for non-empty text: escape backslashes and commas."""
-    return F.regexp_replace(value, F.lit(r"([\\,])"), F.lit(r"\\\\$1"))
+    return F.regexp_replace(value, F.lit(r"([\\,])"), F.lit(r"\\$1"))
