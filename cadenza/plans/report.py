@@ -147,6 +147,11 @@ def write_single_text_file(lines: DataFrame, target: str, overwrite: bool = Fals
     options[0] = rename.OVERWRITE if overwrite else rename.NONE
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target_path.toUri(), conf)
     context.rename(part_files[0], target_path, options)
+    # The local file system keeps a checksum beside each file it wrote; the one
+    # that moved along with the part file is ours, and the answer stays one file.
+    checksum = hpath(target_path.getParent(), f".{target_path.getName()}.crc")
+    if fs.exists(checksum):
+        fs.delete(checksum, False)
     fs.delete(parts_path, True)  # the folder this call created above
 
 
