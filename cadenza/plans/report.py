@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.text import concat_text, number_to_text, quote_text
 from cadenza.plans import questions as Q
+from cadenza.session import work_dir
 
 REPORT_COLUMNS = ("question_no", "label", "result", "sort_key")
 QUESTION_COUNT = 11
@@ -101,6 +102,7 @@ def number_in_order(df: DataFrame, order, column: str = "line_no") -> DataFrame:
     task is retried.  Per-partition row counts (one row per partition) give
     each partition its starting offset.
     """
+    work_dir(df.sparkSession)  # checkpoints go to the shared work folder
     ordered = df.orderBy(*order).withColumn("__row_id", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("__row_id"), 33)

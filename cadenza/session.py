@@ -45,9 +45,11 @@ def work_dir(spark: SparkSession) -> str:
     folder created and registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master

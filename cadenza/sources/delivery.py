@@ -110,8 +110,8 @@ def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
     lines exactly and keeps CR characters; delivered files are small
     relative to a task.  ``arrived_at`` is the file's modification time.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.csv").text(location)
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").text(location, wholetext=True)
              .select(F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_modification_time").alias("arrived_at"),
                      F.col("value")))

@@ -10,6 +10,7 @@ from cadenza.functions import delimited
 from cadenza.operators import loads
 from cadenza.sources import delivery
 from cadenza.specs import ARTIST, TRACK
+from cadenza.specs import GENRE as CATALOG_GENRE
 
 D = decimal.Decimal
 ARRIVED = datetime.datetime(2026, 3, 1, 8, 0, 0)
@@ -144,3 +145,20 @@ def test_escape_then_split_round_trips(spark, fields):
     line = F.array_join(F.transform(F.col("fields"), delimited.escape_field), ",")
     back = df.select(delimited.split_fields(line).alias("back")).collect()[0]["back"]
     assert back == fields
+
+
+def test_read_delivery_lines_from_files(spark, scratch):
+    folder = f"{scratch}/landing/music/2026-03-01/b1"
+    import os
+    os.makedirs(folder)
+    with open(f"{folder}/Genre.csv", "w", encoding="utf-8", newline="") as handle:
+        handle.write("GenreId,Name\r\n1,Rock\r\n\r\n2,Jazz\\, Fusion\n")
+    with open(f"{folder}/notes.txt", "w", encoding="utf-8") as handle:
+        handle.write("not a delivery file\n")
+    lines = delivery.read_delivery_lines(spark, scratch)
+    got = sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+    name = "landing/music/2026-03-01/b1/Genre.csv"
+    assert got == [(name, 1, "GenreId,Name\r"), (name, 2, "1,Rock\r"), (name, 3, "\r"),
+                   (name, 4, "2,Jazz\\, Fusion")]
+    loaded = loads.load_strict(lines, CATALOG_GENRE).collect()
+    assert sorted((r["genre_id"], r["name"]) for r in loaded) == [(1, "Rock"), (2, "Jazz, Fusion")]
