@@ -1,6 +1,6 @@
 """Loading delivered records into typed tables.
 
-Three policies, as the source used them:
+Three policies:
 
 * **strict** (six kinds): a record is bad when it has a dangling escape, the
   wrong number of fields, or a failing value; a file with any bad record

@@ -2,9 +2,9 @@
 
 Each question takes the wide DataFrame (stored, or a plan over the source
 tables; Catalyst then prunes columns and pushes the filters down to the
-scans) and returns typed columns.  Questions group by names, as the
-source's do, so same-named albums, artists, playlists and genres merge, and
-rows weigh by playlist fan-out unless given the track-grain table.
+scans) and returns typed columns.  Questions group by names, as they are
+worded, so same-named albums, artists, playlists and genres merge, and rows
+weigh by playlist fan-out unless given the track-grain table.
 
 String comparisons are exact (case, spaces and Unicode form matter) and
 orderings of text are by code point, which is Spark's binary string order.
@@ -24,7 +24,7 @@ from cadenza.functions.text import exact_mean
 from cadenza.operators.ranking import best_per_group, top_k
 from cadenza.plans.wide import TRACK_GRAIN_SQL, TRACK_WIDE_SQL
 
-# Constants of the source's questions, used as parameter defaults.
+# Constants of the catalogue questions, used as parameter defaults.
 MULTI_DISC_MORE_THAN = 1
 YEARS = (2000, 2002)
 GENRES = ("Rock", "Jazz")

@@ -1,7 +1,7 @@
 """The answer report: every question's rows as numbered text, and its export.
 
 ``build_answer_report`` unions the eleven answers as (question_no, label,
-result, sort_key).  Results follow the source's templates; any NULL part
+result, sort_key).  Results follow the answer templates; any NULL part
 makes the whole result NULL.  The union keeps no order, so the typed sort
 key travels with each row and the export sorts once.
 

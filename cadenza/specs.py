@@ -1,6 +1,6 @@
 """Declared shapes of the catalogue tables.
 
-A ``TableSpec`` carries what the source declares for a table: its columns in
+A ``TableSpec`` carries what the catalogue declares for a table: its columns in
 file order with their types, which columns are required, the primary key and
 the foreign-key links.  Loading, typing and the audits are generic over specs;
 only this module and the question plans know about music.
@@ -121,7 +121,7 @@ TRACK = TableSpec(
            Link("track", "media_type_id", "media_type", "media_type_id"),
            Link("track", "genre_id", "genre", "genre_id")))
 
-# The first track layout the source declared, superseded by TRACK.
+# The older track layout some delivered files still use, superseded by TRACK.
 TRACK_OLD_LAYOUT_HEADER = (
     "TrackId,Name,MediaTypeId,GenreId,AlbumId,Composer,Milliseconds,Bytes,UnitPrice")
 
