@@ -19,9 +19,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of the HyperLogLog++ sketches: about
-# 1.2% standard error, so the stated 5% bound sits beyond four deviations.
-APPROX_RSD = 0.015
+# Size of the HyperLogLog sketches (log2 of the register count): about 0.8%
+# standard error for large counts.  Small counts stay in the sketch's coupon
+# list, where they are exact but for hash collisions of 26-bit coupons.
+SKETCH_LG_K = 14
 
 
 def shared_name_groups(tables: dict[str, DataFrame]) -> DataFrame:
@@ -113,16 +114,25 @@ def playlist_sizes(tables: dict[str, DataFrame]) -> DataFrame:
                     F.coalesce("known", F.lit(False)).alias("known")))
 
 
-def approx_albums_per_artist(wide: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct album ids per artist name (HyperLogLog++ sketches)."""
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct non-NULL values, from a mergeable HLL sketch.
+
+    Sketches combine map-side like any partial aggregate, so a hot group costs
+    one sketch per partition.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+
+
+def approx_albums_per_artist(wide: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct album ids per artist name."""
     return wide.groupBy("artist_name").agg(
-        F.approx_count_distinct("album_id", rsd).cast("double").alias("albums_estimate"))
+        distinct_estimate("album_id", lg_k).alias("albums_estimate"))
 
 
-def approx_catalog_distinct_counts(wide: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_catalog_distinct_counts(wide: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct tracks, albums, artists, playlists and genre names."""
     return wide.agg(*[
-        F.approx_count_distinct(c, rsd).cast("double").alias(alias)
+        distinct_estimate(c, lg_k).alias(alias)
         for c, alias in [("track_id", "tracks"), ("album_id", "albums"),
                          ("artist_id", "artists"), ("playlist_id", "playlists"),
                          ("genre_name", "genres")]])

@@ -130,3 +130,20 @@ def test_odd_tables_match_sql(spark, name, build, sql):
               for n in ("track", "album", "artist", "genre", "media_type", "playlist_track",
                         "playlist", "track_staging", "delivery_lines")}
     assert rows_of(build(tables)) == sql_rows(duck_for(ODD), sql)
+
+
+def test_approximate_counts_within_five_percent(spark):
+    root = os.path.join(DATA_DIR, "sf0.01")
+    wide = jobs.stored_wide(spark, root)
+    exact = {r["artist_name"]: r["albums"] for r in Q.albums_per_artist(wide).collect()}
+    approx = {r["artist_name"]: r["albums_estimate"]
+              for r in DG.approx_albums_per_artist(wide).collect()}
+    assert set(exact) == set(approx)
+    for name, count in exact.items():
+        assert abs(approx[name] - count) <= 0.05 * count
+    estimate = DG.approx_catalog_distinct_counts(wide).collect()[0]
+    truth = wide.agg(*[F.count_distinct(c).alias(a) for c, a in
+                       [("track_id", "tracks"), ("album_id", "albums"), ("artist_id", "artists"),
+                        ("playlist_id", "playlists"), ("genre_name", "genres")]]).collect()[0]
+    for column in ("tracks", "albums", "artists", "playlists", "genres"):
+        assert abs(estimate[column] - truth[column]) <= 0.05 * truth[column]
