@@ -9,13 +9,15 @@ session's work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadenza.operators import loads, merge, quality
 from cadenza.operators.tables import rename_columns, replace_table, stamp_audit_columns
 from cadenza.plans import diagnostics, pipeline
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
-from cadenza.plans.wide import build_track_wide, store_track_wide, track_grain
+from cadenza.plans.wide import (build_track_wide, named_memberships, store_track_wide,
+                                track_dimensions, track_grain, weighted_tracks)
 from cadenza.session import fresh_path
 from cadenza.sources import delivery
 from cadenza.streaming import incremental as stream
@@ -28,6 +30,17 @@ def wide_plan(spark: SparkSession, root: str) -> DataFrame:
     return build_track_wide(read_catalog(spark, root))
 
 
+def dimensions_plan(spark: SparkSession, root: str) -> DataFrame:
+    """One row per track row with its dimensions: enough for questions that ignore
+    repeats (distinct values), since the playlist fan-out only repeats rows."""
+    return track_dimensions(read_catalog(spark, root))
+
+
+def weighted_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Track rows weighted by the number of wide rows each stands for."""
+    return weighted_tracks(read_catalog(spark, root))
+
+
 def stored_wide(spark: SparkSession, root: str) -> DataFrame:
     """Build the wide table and store it under the work folder."""
     return store_track_wide(wide_plan(spark, root), fresh_path(spark, "track_wide"))
@@ -41,77 +54,82 @@ def build_track_wide_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_grain_wide_job(spark: SparkSession, root: str) -> DataFrame:
-    return track_grain(wide_plan(spark, root))
+    """Distinct track rows: the fan-out only repeats them, so memberships are not read."""
+    return track_grain(dimensions_plan(spark, root))
 
 
 # --- the questions ----------------------------------------------------------
 
 def multi_disc_album_titles_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.multi_disc_album_titles(wide_plan(spark, root))
+    return Q.multi_disc_album_titles(dimensions_plan(spark, root))
 
 
 def tracks_in_years_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.tracks_in_years(wide_plan(spark, root))
+    return Q.tracks_in_years(weighted_plan(spark, root))
 
 
 def rock_jazz_composers_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.rock_jazz_composers(wide_plan(spark, root))
+    return Q.rock_jazz_composers(weighted_plan(spark, root))
 
 
 def longest_albums_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.longest_albums(wide_plan(spark, root))
+    return Q.longest_albums(weighted_plan(spark, root))
 
 
 def longest_albums_by_id_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.longest_albums_by_id(wide_plan(spark, root))
+    return Q.longest_albums_by_id(weighted_plan(spark, root))
 
 
 def longest_albums_track_grain_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.longest_albums(track_grain(wide_plan(spark, root)))
+    return Q.longest_albums(track_grain(dimensions_plan(spark, root)))
 
 
 def albums_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.albums_per_artist(wide_plan(spark, root))
+    return Q.albums_per_artist(dimensions_plan(spark, root))
 
 
 def tracks_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.tracks_per_artist(wide_plan(spark, root))
+    return Q.tracks_per_artist(weighted_plan(spark, root))
 
 
 def tracks_per_artist_track_grain_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.tracks_per_artist(track_grain(wide_plan(spark, root)))
+    return Q.tracks_per_artist(track_grain(dimensions_plan(spark, root)))
 
 
 def top_genre_2000s_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.top_genre_2000s(wide_plan(spark, root))
+    return Q.top_genre_2000s(weighted_plan(spark, root))
 
 
 def top_genre_2000s_track_grain_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.top_genre_2000s(track_grain(wide_plan(spark, root)))
+    return Q.top_genre_2000s(track_grain(dimensions_plan(spark, root)))
 
 
 def top_genre_by_decade_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.top_genre_by_decade(wide_plan(spark, root))
+    return Q.top_genre_by_decade(weighted_plan(spark, root))
 
 
 def playlists_with_long_tracks_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.playlists_with_long_tracks(wide_plan(spark, root))
+    tables = read_catalog(spark, root)
+    return Q.playlists_holding(track_dimensions(tables), named_memberships(tables),
+                               F.col("duration_ms") > Q.LONG_TRACK_MS)
 
 
 def french_rock_tracks_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.french_rock_tracks(wide_plan(spark, root))
+    return Q.french_rock_tracks(weighted_plan(spark, root))
 
 
 def avg_track_size_per_genre_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.avg_track_size_per_genre(wide_plan(spark, root))
+    return Q.avg_track_size_per_genre(weighted_plan(spark, root))
 
 
 def avg_track_size_per_genre_track_grain_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.avg_track_size_per_genre(track_grain(wide_plan(spark, root)))
+    return Q.avg_track_size_per_genre(track_grain(dimensions_plan(spark, root)))
 
 
 def playlists_with_pre1990_artists_job(spark: SparkSession, root: str) -> DataFrame:
-    return Q.playlists_with_pre1990_artists(wide_plan(spark, root))
+    tables = read_catalog(spark, root)
+    return Q.playlists_holding(track_dimensions(tables), named_memberships(tables),
+                               F.col("birth_year") < Q.BORN_BEFORE)
 
 
 # --- the report -------------------------------------------------------------
@@ -170,11 +188,13 @@ def playlist_sizes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_albums_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics.approx_albums_per_artist(wide_plan(spark, root))
+    return diagnostics.approx_albums_per_artist(dimensions_plan(spark, root))
 
 
 def approx_catalog_distinct_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics.approx_catalog_distinct_counts(wide_plan(spark, root))
+    tables = read_catalog(spark, root)
+    return Q.approx_distinct_from_parts(track_dimensions(tables), named_memberships(tables),
+                                        diagnostics.distinct_estimate)
 
 
 # --- delivered files ----------------------------------------------------------

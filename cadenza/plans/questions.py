@@ -2,7 +2,11 @@
 
 Each question takes the wide DataFrame (stored, or a plan over the source
 tables; Catalyst then prunes columns and pushes the filters down to the
-scans) and returns typed columns.  Questions group by names, as they are
+scans) and returns typed columns.  Questions that do not read playlist
+columns also accept the weighted track table (``weighted_tracks``): one row
+per track row with the number of wide rows it stands for, so counts, sums
+and means are weighted instead of computed over the materialised fan-out,
+and listed rows are repeated by their weight.  Questions group by names, as they are
 worded, so same-named albums, artists, playlists and genres merge, and rows
 weigh by playlist fan-out unless given the track-grain table.
 
@@ -21,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.text import exact_mean
+from cadenza.operators.expand import repeat_rows
 from cadenza.operators.ranking import best_per_group, top_k
-from cadenza.plans.wide import TRACK_GRAIN_SQL, TRACK_WIDE_SQL
+from cadenza.plans.wide import TRACK_GRAIN_SQL, TRACK_WIDE_SQL, WEIGHT
 
 # Constants of the catalogue questions, used as parameter defaults.
 MULTI_DISC_MORE_THAN = 1
@@ -35,6 +40,23 @@ GENRE_OF_INTEREST, COUNTRY_OF_INTEREST = "Rock", "France"
 BORN_BEFORE = 1990
 
 
+def _weight(df: DataFrame):
+    """Wide rows a row stands for: its weight in a weighted table, else one."""
+    return F.col(WEIGHT) if WEIGHT in df.columns else F.lit(1)
+
+
+def _row_count(df: DataFrame, col: str):
+    """Number of wide rows with a non-NULL ``col`` (0 for a group without any)."""
+    return F.coalesce(F.sum(F.when(F.col(col).isNotNull(), _weight(df))), F.lit(0)).cast("bigint")
+
+
+def _as_wide_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of every wide row: weighted rows are repeated ``wide_rows`` times."""
+    if WEIGHT not in df.columns:
+        return df.select(*columns)
+    return repeat_rows(df.select(*columns, WEIGHT), WEIGHT).select(*columns)
+
+
 def multi_disc_album_titles(wide: DataFrame, more_than: int = MULTI_DISC_MORE_THAN) -> DataFrame:
     """Distinct titles of albums with more than ``more_than`` discs."""
     return wide.where(F.col("cd_count") > more_than).select("album_title").distinct()
@@ -42,14 +64,14 @@ def multi_disc_album_titles(wide: DataFrame, more_than: int = MULTI_DISC_MORE_TH
 
 def tracks_in_years(wide: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
     """Tracks on albums produced in one of ``years``, once per wide row."""
-    return (wide.where(F.col("production_year").isin(list(years)))
-            .select("track_name", "production_year"))
+    return _as_wide_rows(wide.where(F.col("production_year").isin(list(years))),
+                         ["track_name", "production_year"])
 
 
 def rock_jazz_composers(wide: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
     """Name, composer and genre of tracks whose genre name is exactly one of ``genres``."""
-    return (wide.where(F.col("genre_name").isin(list(genres)))
-            .select("track_name", "composer", "genre_name"))
+    return _as_wide_rows(wide.where(F.col("genre_name").isin(list(genres))),
+                         ["track_name", "composer", "genre_name"])
 
 
 def _album_order():
@@ -58,14 +80,16 @@ def _album_order():
 
 def longest_albums(wide: DataFrame, k: int = TOP_ALBUMS) -> DataFrame:
     """The ``k`` album titles with the largest summed duration (a NULL total ranks first)."""
-    totals = wide.groupBy("album_title").agg(F.sum("duration_ms").alias("total_ms"))
+    totals = wide.groupBy("album_title").agg(
+        F.sum(F.col("duration_ms") * _weight(wide)).cast("bigint").alias("total_ms"))
     return top_k(totals, _album_order(), k).select("rank", "album_title", "total_ms")
 
 
 def longest_albums_by_id(wide: DataFrame, k: int = TOP_ALBUMS) -> DataFrame:
     """The ``k`` longest albums grouped by id, so same-titled albums stay apart."""
     totals = wide.groupBy("album_id").agg(
-        F.sum("duration_ms").alias("total_ms"), F.min("album_title").alias("album_title"))
+        F.sum(F.col("duration_ms") * _weight(wide)).cast("bigint").alias("total_ms"),
+        F.min("album_title").alias("album_title"))
     order = [F.col("total_ms").desc_nulls_first(), F.col("album_id").asc_nulls_last()]
     return top_k(totals, order, k).select("rank", "album_id", "album_title", "total_ms")
 
@@ -77,12 +101,12 @@ def albums_per_artist(wide: DataFrame) -> DataFrame:
 
 def tracks_per_artist(wide: DataFrame) -> DataFrame:
     """Rows with a track id per artist name; playlist fan-out counts."""
-    return wide.groupBy("artist_name").agg(F.count("track_id").alias("tracks"))
+    return wide.groupBy("artist_name").agg(_row_count(wide, "track_id").alias("tracks"))
 
 
 def _genre_counts(wide: DataFrame, first: int, last: int) -> DataFrame:
     return (wide.where(F.col("production_year").between(first, last))
-            .groupBy("genre_name").agg(F.count("track_id").alias("tracks")))
+            .groupBy("genre_name").agg(_row_count(wide, "track_id").alias("tracks")))
 
 
 def top_genre_2000s(wide: DataFrame, first: int = DECADE_FIRST,
@@ -98,7 +122,7 @@ def top_genre_by_decade(wide: DataFrame) -> DataFrame:
     year = F.col("production_year")
     counts = (wide.where(year.isNotNull())
               .withColumn("decade", year - F.pmod(year, F.lit(10)))
-              .groupBy("decade", "genre_name").agg(F.count("track_id").alias("tracks")))
+              .groupBy("decade", "genre_name").agg(_row_count(wide, "track_id").alias("tracks")))
     best = best_per_group(counts, ["decade"],
                           [F.col("tracks").desc(), F.col("genre_name").asc_nulls_last()])
     return best.select(F.col("decade").cast("bigint"), "genre_name", "tracks")
@@ -112,13 +136,15 @@ def playlists_with_long_tracks(wide: DataFrame, over_ms: int = LONG_TRACK_MS) ->
 def french_rock_tracks(wide: DataFrame, genre: str = GENRE_OF_INTEREST,
                        country: str = COUNTRY_OF_INTEREST) -> DataFrame:
     """Track names whose genre and artist country equal the parameters exactly."""
-    return (wide.where((F.col("genre_name") == genre) & (F.col("country") == country))
-            .select("track_name"))
+    return _as_wide_rows(
+        wide.where((F.col("genre_name") == genre) & (F.col("country") == country)),
+        ["track_name"])
 
 
 def avg_track_size_per_genre(wide: DataFrame) -> DataFrame:
     """Exact mean of size_bytes per genre name, rounded half away from zero to 6 places."""
-    return wide.groupBy("genre_name").agg(exact_mean("size_bytes").alias("avg_bytes"))
+    weight = F.col(WEIGHT) if WEIGHT in wide.columns else None
+    return wide.groupBy("genre_name").agg(exact_mean("size_bytes", weight).alias("avg_bytes"))
 
 
 def playlists_with_pre1990_artists(wide: DataFrame, before: int = BORN_BEFORE) -> DataFrame:
@@ -126,6 +152,44 @@ def playlists_with_pre1990_artists(wide: DataFrame, before: int = BORN_BEFORE) -
     return wide.where(F.col("birth_year") < before).select("playlist_name").distinct()
 
 
+def playlists_holding(tracks: DataFrame, memberships: DataFrame, condition) -> DataFrame:
+    """Distinct playlist names of wide rows whose track row meets ``condition``.
+
+    Equals selecting ``playlist_name`` from the wide table, without building
+    it: the qualifying track ids (one row each) filter the memberships with a
+    semi join, whose preserved side -- the memberships -- adaptive execution
+    may split when one track is hot; a qualifying track without memberships
+    contributes the NULL name of its single wide row.
+    """
+    qualifying = tracks.where(condition).select("track_id").distinct()
+    named = (memberships.join(qualifying, memberships["member_track_id"] == qualifying["track_id"],
+                              "left_semi")
+             .select("playlist_name"))
+    member_ids = memberships.select("member_track_id").distinct()
+    lonely = (qualifying.join(member_ids, qualifying["track_id"] == member_ids["member_track_id"],
+                              "left_anti")
+              .select(F.lit(None).cast("string").alias("playlist_name")))
+    return named.unionByName(lonely).distinct()
+
+
+def approx_distinct_from_parts(tracks: DataFrame, memberships: DataFrame,
+                               estimate) -> DataFrame:
+    """Distinct tracks, albums, artists, playlists and genre names of the wide table,
+    estimated in one aggregation over the track rows and their named memberships."""
+    ids = tracks.select("track_id").distinct()
+    playlists = (memberships.join(ids, memberships["member_track_id"] == ids["track_id"],
+                                  "left_semi")
+                 .select(F.lit(None).cast("bigint").alias("track_id"),
+                         F.lit(None).cast("bigint").alias("album_id"),
+                         F.lit(None).cast("bigint").alias("artist_id"),
+                         F.lit(None).cast("string").alias("genre_name"), "playlist_id"))
+    both = tracks.select("track_id", "album_id", "artist_id", "genre_name",
+                         F.lit(None).cast("bigint").alias("playlist_id")).unionByName(playlists)
+    return both.agg(*[estimate(c).alias(alias) for c, alias in
+                      [("track_id", "tracks"), ("album_id", "albums"), ("artist_id", "artists"),
+                       ("playlist_id", "playlists"), ("genre_name", "genres")]])
+
+
 # --- The same results in SQL over the source tables -------------------------
 
 def _over_wide(body: str) -> str:

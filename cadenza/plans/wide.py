@@ -41,14 +41,15 @@ WIDE_COLUMNS = (
 
 TRACK_GRAIN_COLUMNS = WIDE_COLUMNS[:-2]
 
+# Column of a weighted track table: how many wide rows the track row stands for.
+WEIGHT = "wide_rows"
 
-def build_track_wide(tables: Mapping[str, DataFrame], *, hot_rows: int = 10_000,
-                     max_hot_keys: int = 10_000, salt_buckets: int = 16) -> DataFrame:
-    """Flatten track, album, artist, genre, media_type, playlist_track and playlist.
 
-    ``hot_rows`` is the row count from which a track counts as hot; at most
-    ``max_hot_keys`` hot tracks are spread over ``salt_buckets`` tasks each
-    (see ``salted_left_join``).
+def track_dimensions(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per track row with its album, artist, genre and media type.
+
+    These are the wide table's first 18 columns; every wide row is one of
+    these rows repeated once per playlist membership (at least once).
     """
     track = tables["track"].select(
         F.col("track_id"), F.col("title").alias("track_name"), "composer", "duration_ms",
@@ -63,37 +64,87 @@ def build_track_wide(tables: Mapping[str, DataFrame], *, hot_rows: int = 10_000,
     genre = tables["genre"].select("genre_id", F.col("name").alias("genre_name"))
     media_type = tables["media_type"].select(
         "media_type_id", F.col("name").alias("media_type_name"))
-    memberships = tables["playlist_track"].select(
-        F.col("playlist_id").alias("_pt_playlist_id"), F.col("track_id").alias("_pt_track_id"))
-    playlist = tables["playlist"].select("playlist_id", F.col("name").alias("playlist_name"))
 
     # album -> artist: the catch-all artist is hot on the preserved side.
     album_artist = album.join(artist, F.col("_al_artist_id") == F.col("artist_id"), "left")
-    enriched = (track
-                .join(album_artist, F.col("_t_album_id") == F.col("album_id"), "left")
-                .join(genre, F.col("_t_genre_id") == F.col("genre_id"), "left")
-                .join(media_type, F.col("_t_media_type_id") == F.col("media_type_id"), "left")
-                .drop("_t_album_id", "_t_genre_id", "_t_media_type_id", "_al_artist_id"))
+    return (track
+            .join(album_artist, F.col("_t_album_id") == F.col("album_id"), "left")
+            .join(genre, F.col("_t_genre_id") == F.col("genre_id"), "left")
+            .join(media_type, F.col("_t_media_type_id") == F.col("media_type_id"), "left")
+            .select(*TRACK_GRAIN_COLUMNS))
+
+
+def named_memberships(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Playlist memberships with the playlist's id and name (NULL when it is missing).
+
+    Columns: member_track_id, playlist_id, playlist_name.  The library-wide
+    playlist is hot on the preserved side of this join.
+    """
+    memberships = tables["playlist_track"].select(
+        F.col("playlist_id").alias("_pt_playlist_id"),
+        F.col("track_id").alias("member_track_id"))
+    playlist = tables["playlist"].select("playlist_id", F.col("name").alias("playlist_name"))
+    return (memberships
+            .join(playlist, F.col("_pt_playlist_id") == F.col("playlist_id"), "left")
+            .select("member_track_id", "playlist_id", "playlist_name"))
 
-    # membership -> playlist: the library-wide playlist is hot on the preserved side.
-    named = (memberships
-             .join(playlist, F.col("_pt_playlist_id") == F.col("playlist_id"), "left")
-             .drop("_pt_playlist_id"))
 
+def build_track_wide(tables: Mapping[str, DataFrame], *, hot_rows: int = 10_000,
+                     max_hot_keys: int = 10_000, salt_buckets: int = 16) -> DataFrame:
+    """Flatten track, album, artist, genre, media_type, playlist_track and playlist.
+
+    ``hot_rows`` is the row count from which a track counts as hot; at most
+    ``max_hot_keys`` hot tracks are spread over ``salt_buckets`` tasks each
+    (see ``salted_left_join``).
+    """
+    enriched = track_dimensions(tables)
+    named = named_memberships(tables)
     # track -> memberships: a track in very many playlists is hot on the right
     # side.  Hot tracks are counted on the membership table itself; each of its
     # track ids occurs at least as often among the named memberships.
-    hot_tracks = heavy_keys(memberships, "_pt_track_id", hot_rows, max_hot_keys)
-    wide = salted_left_join(enriched, named, "track_id", "_pt_track_id",
+    member_ids = tables["playlist_track"].select(F.col("track_id").alias("member_track_id"))
+    hot_tracks = heavy_keys(member_ids, "member_track_id", hot_rows, max_hot_keys)
+    wide = salted_left_join(enriched, named, "track_id", "member_track_id",
                             skewed_side="right", buckets=salt_buckets, hot_keys=hot_tracks)
     return wide.select(*WIDE_COLUMNS)
 
 
+def wide_rows_per_track(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many wide rows each track row becomes: (track_id, wide_rows), ids with memberships.
+
+    A membership row yields one wide row per playlist row holding its id (one
+    if none does); a track row yields the sum over its memberships, or one
+    row if it has none.  Both sides are pre-aggregated to one row per key
+    before they meet, so no key is ever hot in a join.
+    """
+    playlist_rows = tables["playlist"].groupBy("playlist_id").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    memberships = tables["playlist_track"].select("playlist_id", "track_id")
+    per_membership = (memberships.join(playlist_rows, "playlist_id", "left")
+                      .select("track_id", F.coalesce("_copies", F.lit(1)).alias("_rows")))
+    return per_membership.groupBy("track_id").agg(F.sum("_rows").alias("wide_rows"))
+
+
+def weighted_tracks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The wide table without its playlist columns, as one row per track row plus the
+    number of wide rows it stands for (``wide_rows``).
+
+    Counts, sums and means over the wide table equal the same aggregates over
+    this table weighted by ``wide_rows``, without ever materialising the
+    playlist fan-out.
+    """
+    rows = wide_rows_per_track(tables)
+    return (track_dimensions(tables).join(rows, "track_id", "left")
+            .select(*TRACK_GRAIN_COLUMNS,
+                    F.coalesce("wide_rows", F.lit(1)).cast("bigint").alias(WEIGHT)))
+
+
 def track_grain(wide: DataFrame) -> DataFrame:
     """One row per distinct combination of the 18 non-playlist columns.
 
     Removes the playlist fan-out so that sums and counts weigh each track once;
-    a track id repeated with different values keeps each version.
+    a track id repeated with different values keeps each version.  Works on
+    the wide table, its weighted form or ``track_dimensions``.
     """
     return wide.select(*TRACK_GRAIN_COLUMNS).distinct()
 

@@ -147,3 +147,38 @@ def test_approximate_counts_within_five_percent(spark):
                         ("playlist_id", "playlists"), ("genre_name", "genres")]]).collect()[0]
     for column in ("tracks", "albums", "artists", "playlists", "genres"):
         assert abs(estimate[column] - truth[column]) <= 0.05 * truth[column]
+
+
+def _odd_tables(spark):
+    return {n: spark.read.parquet(os.path.join(ODD, f"{n}.parquet"))
+            for n in ("track", "album", "artist", "genre", "media_type", "playlist_track",
+                      "playlist")}
+
+
+@pytest.mark.parametrize("question", [
+    Q.tracks_in_years, Q.rock_jazz_composers, Q.longest_albums, Q.longest_albums_by_id,
+    Q.tracks_per_artist, Q.top_genre_2000s, Q.top_genre_by_decade, Q.french_rock_tracks,
+    Q.avg_track_size_per_genre, Q.multi_disc_album_titles, Q.albums_per_artist],
+    ids=lambda f: f.__name__)
+def test_weighted_tracks_answer_like_the_wide_table(spark, question):
+    tables = _odd_tables(spark)
+    assert rows_of(question(W.weighted_tracks(tables))) == \
+        rows_of(question(W.build_track_wide(tables)))
+
+
+def test_playlist_questions_without_the_wide_table(spark):
+    tables = _odd_tables(spark)
+    wide = W.build_track_wide(tables)
+    dims, named = W.track_dimensions(tables), W.named_memberships(tables)
+    assert rows_of(Q.playlists_holding(dims, named, F.col("duration_ms") > 240000)) == \
+        rows_of(Q.playlists_with_long_tracks(wide))
+    assert rows_of(Q.playlists_holding(dims, named, F.col("birth_year") < 1990)) == \
+        rows_of(Q.playlists_with_pre1990_artists(wide))
+
+
+def test_repeat_rows_spreads_large_counts(spark):
+    from cadenza.operators.expand import repeat_rows
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 23)], "k string, n bigint")
+    out = repeat_rows(df, "n", chunk=5)
+    counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"b": 1, "c": 7, "d": 23}
