@@ -134,19 +134,24 @@ def playlists_with_pre1990_artists_job(spark: SparkSession, root: str) -> DataFr
 
 # --- the report -------------------------------------------------------------
 
+def answer_report(spark: SparkSession, root: str) -> DataFrame:
+    """The eleven answers from the stored weighted track table and the memberships."""
+    tables = read_catalog(spark, root)
+    weighted = replace_table(weighted_tracks(tables), fresh_path(spark, "weighted_tracks"))
+    return R.build_answer_report(weighted, named_memberships(tables))
+
+
 def build_answer_report_job(spark: SparkSession, root: str) -> DataFrame:
-    """The eleven answers over a stored wide table."""
-    return R.build_answer_report(stored_wide(spark, root))
+    return answer_report(spark, root)
 
 
 def answer_report_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return R.answer_report_counts(R.build_answer_report(stored_wide(spark, root)))
+    return R.answer_report_counts(answer_report(spark, root))
 
 
 def export_answer_file_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the answer file under the work folder and return its numbered lines."""
-    report = R.build_answer_report(stored_wide(spark, root))
-    return R.export_answer_file(report, fresh_path(spark, "answer") + ".txt")
+    return R.export_answer_file(answer_report(spark, root), fresh_path(spark, "answer") + ".txt")
 
 
 # --- audits and diagnostics -------------------------------------------------

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.text import concat_text, number_to_text, quote_text
 from cadenza.plans import questions as Q
+from cadenza.plans.wide import WEIGHT
 from cadenza.session import work_dir
 
 REPORT_COLUMNS = ("question_no", "label", "result", "sort_key")
@@ -35,13 +36,24 @@ def _answer(no: int, df: DataFrame, result, sort_key=None) -> DataFrame:
         (sort_key if sort_key is not None else F.lit(None)).cast("bigint").alias("sort_key"))
 
 
-def build_answer_report(wide: DataFrame) -> DataFrame:
+def build_answer_report(wide: DataFrame, memberships: DataFrame | None = None) -> DataFrame:
     """All eleven answers over ``wide`` as label and result text, repeats kept.
 
-    Pass a stored wide table: the report reads it eleven times, and each
-    branch then prunes it to its own columns at the scan.
+    ``wide`` is the wide table or its weighted form (``weighted_tracks``); the
+    weighted form also needs the named ``memberships`` for the two playlist
+    questions.  Pass stored tables: the report reads them many times, each
+    branch pruning them to its own columns at the scan.
     """
     c = F.col
+    if WEIGHT in wide.columns:
+        if memberships is None:
+            raise ValueError("the weighted track table needs the named memberships")
+        long_tracks = Q.playlists_holding(wide, memberships,
+                                          c("duration_ms") > Q.LONG_TRACK_MS)
+        early_artists = Q.playlists_holding(wide, memberships, c("birth_year") < Q.BORN_BEFORE)
+    else:
+        long_tracks = Q.playlists_with_long_tracks(wide)
+        early_artists = Q.playlists_with_pre1990_artists(wide)
     parts = [
         _answer(1, Q.multi_disc_album_titles(wide), c("album_title")),
         _answer(2, Q.tracks_in_years(wide),
@@ -58,11 +70,11 @@ def build_answer_report(wide: DataFrame) -> DataFrame:
                 concat_text(c("artist_name"), " - ", number_to_text("tracks"))),
         _answer(7, Q.top_genre_2000s(wide),
                 concat_text(c("genre_name"), " - ", number_to_text("tracks"))),
-        _answer(8, Q.playlists_with_long_tracks(wide), c("playlist_name")),
+        _answer(8, long_tracks, c("playlist_name")),
         _answer(9, Q.french_rock_tracks(wide), c("track_name")),
         _answer(10, Q.avg_track_size_per_genre(wide),
                 concat_text(c("genre_name"), " - ", number_to_text("avg_bytes"), " Bytes")),
-        _answer(11, Q.playlists_with_pre1990_artists(wide), c("playlist_name")),
+        _answer(11, early_artists, c("playlist_name")),
     ]
     return reduce(DataFrame.unionByName, parts)
 

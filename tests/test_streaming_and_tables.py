@@ -182,3 +182,13 @@ def test_repeat_rows_spreads_large_counts(spark):
     out = repeat_rows(df, "n", chunk=5)
     counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
     assert counts == {"b": 1, "c": 7, "d": 23}
+
+
+def test_report_from_weighted_tracks_equals_report_from_wide(spark):
+    from cadenza.plans import report as R
+    tables = _odd_tables(spark)
+    literal = R.build_answer_report(W.build_track_wide(tables))
+    weighted = R.build_answer_report(W.weighted_tracks(tables), W.named_memberships(tables))
+    assert rows_of(weighted) == rows_of(literal)
+    with pytest.raises(ValueError):
+        R.build_answer_report(W.weighted_tracks(tables))
