@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.checks import NUMBER_PATTERN, conform_columns, positional_fields
 from cadenza.sources.delivery import (CHECK_FILE_HEADERS_SQL, RECORDS_SQL,
-                                      check_file_headers, records)
+                                      as_records, check_file_headers)
 from cadenza.specs import SPEC_BY_KIND, STRICT_KINDS, TRACK, TRACK_HEADER_NAMES, TableSpec
 
 KEY = ["file_name", "line_no"]
@@ -41,7 +41,7 @@ def conform_records(recs: DataFrame, spec: TableSpec, fields=None) -> DataFrame:
 
 def conform_track_types(lines: DataFrame) -> DataFrame:
     """Every Track record typed by position, with its first failing check."""
-    recs = records(lines).where(F.col("kind") == TRACK.file_kind)
+    recs = as_records(lines).where(F.col("kind") == TRACK.file_kind)
     return conform_records(recs, TRACK).select(*KEY, *TRACK.column_names,
                                                "error_column", "reason")
 
@@ -55,7 +55,7 @@ def strict_reason(spec: TableSpec) -> F.Column:
 
 def strict_checked(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Records of one strict kind with their typed values and ``bad_reason``."""
-    recs = records(lines).where(F.col("kind") == spec.file_kind)
+    recs = as_records(lines).where(F.col("kind") == spec.file_kind)
     return conform_records(recs, spec).withColumn("bad_reason", strict_reason(spec))
 
 
@@ -74,14 +74,14 @@ def load_strict(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 def load_tolerant(lines: DataFrame, spec: TableSpec = TRACK) -> DataFrame:
     """Typed rows of every record of the kind that passes its value checks."""
-    recs = records(lines).where(F.col("kind") == spec.file_kind)
+    recs = as_records(lines).where(F.col("kind") == spec.file_kind)
     return (conform_records(recs, spec).where(F.col("reason").isNull())
             .select(*KEY, *spec.column_names))
 
 
 def tolerant_rejects(lines: DataFrame, spec: TableSpec = TRACK) -> DataFrame:
     """Records the tolerant load skips: raw line, failing column and reason."""
-    recs = records(lines).where(F.col("kind") == spec.file_kind)
+    recs = as_records(lines).where(F.col("kind") == spec.file_kind)
     return (conform_records(recs, spec).where(F.col("reason").isNotNull())
             .select(*KEY, F.col("text").alias("line"), "error_column", "reason"))
 
@@ -105,7 +105,7 @@ def load_by_header(lines: DataFrame, spec: TableSpec = TRACK,
     not an ordering of exactly the expected names load nothing.
     """
     bindings = header_bindings(lines, names, spec.file_kind).where(F.col("known_header"))
-    recs = records(lines).where(F.col("kind") == spec.file_kind)
+    recs = as_records(lines).where(F.col("kind") == spec.file_kind)
     # One row per file on the right: small next to the records; AQE broadcasts it.
     bound = recs.join(bindings, "file_name")
     by_column = {column: header for header, column in names.items()}
@@ -127,7 +127,7 @@ def unknown_header_files(lines: DataFrame, names: dict[str, str] = TRACK_HEADER_
 def suspect_shifted_tracks(lines: DataFrame) -> DataFrame:
     """Loaded track records with a width other than 9 or a file not in the current layout."""
     loaded = load_tolerant(lines).select(*KEY, "track_id")
-    widths = records(lines).select(*KEY, "width")
+    widths = as_records(lines).select(*KEY, "width")
     layouts = check_file_headers(lines).select("file_name", "layout")
     return (loaded.join(widths, KEY).join(layouts, "file_name", "left")
             .where((F.col("width") != TRACK.width) | ~F.coalesce(
@@ -155,7 +155,7 @@ def record_reasons(lines: DataFrame) -> DataFrame:
     reason = F.lit(None).cast("string")
     for kind in (*STRICT_KINDS, TRACK.file_kind):
         reason = F.when(F.col("kind") == kind, _reason_for(SPEC_BY_KIND[kind])).otherwise(reason)
-    return records(lines).select(*KEY, "kind", reason.alias("reason"))
+    return as_records(lines).select(*KEY, "kind", reason.alias("reason"))
 
 
 def reject_reason_summary(lines: DataFrame) -> DataFrame:
@@ -164,9 +164,13 @@ def reject_reason_summary(lines: DataFrame) -> DataFrame:
             .groupBy("kind", "reason").agg(F.count(F.lit(1)).cast("bigint").alias("records")))
 
 
-def delivery_load_status(lines: DataFrame) -> DataFrame:
-    """Per file: kind, records, loaded, rejected and status ('loaded' or 'failed')."""
-    per_file = (record_reasons(lines).groupBy("file_name")
+def delivery_load_status(lines: DataFrame, recs: DataFrame | None = None) -> DataFrame:
+    """Per file: kind, records, loaded, rejected and status ('loaded' or 'failed').
+
+    ``recs`` may supply the already split records of ``lines``; the lines
+    themselves still list every file, header-only files included.
+    """
+    per_file = (record_reasons(recs if recs is not None else lines).groupBy("file_name")
                 .agg(F.count(F.lit(1)).alias("records"),
                      F.count("reason").alias("bad")))
     files = lines.select("file_name").distinct()

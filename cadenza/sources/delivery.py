@@ -40,6 +40,31 @@ def records(lines: DataFrame) -> DataFrame:
             .withColumn("width", F.when(F.col("error").isNull(), F.col("width"))))
 
 
+RECORD_COLUMNS = ("file_name", "line_no", "arrived_at", "kind", "text", "fields", "width", "error")
+
+
+def as_records(lines_or_records: DataFrame) -> DataFrame:
+    """Records of a lines table, or the input itself when it already holds records.
+
+    Lets every loader run on raw lines or on records split once and stored
+    (``store_records``), so a multi-kind load parses each line only once.
+    """
+    if "fields" in lines_or_records.columns:
+        return lines_or_records.select(*RECORD_COLUMNS)
+    return records(lines_or_records)
+
+
+def store_records(lines: DataFrame, path: str) -> DataFrame:
+    """Split the lines once and store the records partitioned by file kind.
+
+    Each loader then reads only its own kind's partition (partition pruning)
+    and none of them repeats the field split.
+    """
+    recs = records(lines)
+    recs.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return lines.sparkSession.read.schema(recs.schema).parquet(path).select(*RECORD_COLUMNS)
+
+
 def split_delivery_fields(lines: DataFrame) -> DataFrame:
     """file_name, line_no, fields, width, error for every record."""
     return records(lines).select("file_name", "line_no", "fields", "width", "error")
@@ -85,13 +110,13 @@ def raw_columns(fields, count: int = RAW_COLUMN_COUNT):
 def land_raw_fields(lines: DataFrame, kind: str = "Track",
                     count: int = RAW_COLUMN_COUNT) -> DataFrame:
     """Records of one kind as ``count`` all-text columns, for inspecting misalignment."""
-    recs = records(lines).where(F.col("kind") == kind)
+    recs = as_records(lines).where(F.col("kind") == kind)
     return recs.select("file_name", "line_no", *raw_columns(F.col("fields"), count))
 
 
 def triage_width(raw: DataFrame, lines: DataFrame, declared: int = TRACK.width) -> DataFrame:
     """Mark landed records as fitting ``declared`` columns: the next field is NULL."""
-    widths = records(lines).select("file_name", "line_no", "width")
+    widths = as_records(lines).select("file_name", "line_no", "width")
     return (raw.join(widths, ["file_name", "line_no"], "left")
             .select("file_name", "line_no", "width",
                     F.col(f"c{declared + 1}").isNull().alias("fits")))

@@ -162,3 +162,21 @@ def test_read_delivery_lines_from_files(spark, scratch):
                    (name, 4, "2,Jazz\\, Fusion")]
     loaded = loads.load_strict(lines, CATALOG_GENRE).collect()
     assert sorted((r["genre_id"], r["name"]) for r in loaded) == [(1, "Rock"), (2, "Jazz, Fusion")]
+
+
+def test_loads_from_stored_records_equal_loads_from_lines(spark, scratch):
+    lines = lines_frame(spark, {
+        "landing/music/2026-03-01/b1/Track_0.csv": DIRTY_TRACKS,
+        "landing/music/2026-03-01/b1/Artist.csv": ["ArtistId,Name,Birthyear,Country",
+                                                   "1,Aube,1975,France"],
+        "landing/music/2026-03-01/b1/Genre.csv": ["GenreId,Name"],
+    })
+    recs = delivery.store_records(lines, f"{scratch}/records")
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    assert rows(loads.load_tolerant(recs)) == rows(loads.load_tolerant(lines))
+    assert rows(loads.load_strict(recs, ARTIST)) == rows(loads.load_strict(lines, ARTIST))
+    assert rows(loads.delivery_load_status(lines, recs)) == rows(loads.delivery_load_status(lines))
+    assert len(loads.delivery_load_status(lines, recs).collect()) == 3
