@@ -180,3 +180,43 @@ def test_loads_from_stored_records_equal_loads_from_lines(spark, scratch):
     assert rows(loads.load_strict(recs, ARTIST)) == rows(loads.load_strict(lines, ARTIST))
     assert rows(loads.delivery_load_status(lines, recs)) == rows(loads.delivery_load_status(lines))
     assert len(loads.delivery_load_status(lines, recs).collect()) == 3
+
+
+def test_stored_loads_append_and_skip_loaded_files(spark, scratch):
+    from cadenza.plans import ingest
+    first = lines_frame(spark, {
+        "landing/music/2026-03-01/b1/Track_0.csv": DIRTY_TRACKS,
+        "landing/music/2026-03-01/b1/Artist.csv": ["ArtistId,Name,Birthyear,Country",
+                                                   "1,Aube,1975,France", "2,\\N,1,x"],
+    })
+    failed = ingest.append_strict(first, ARTIST, f"{scratch}/artist")
+    assert [r["file_name"][-10:] for r in failed.collect()] == ["Artist.csv"]
+    assert spark.read.parquet(f"{scratch}/artist").count() == 0
+    assert ingest.append_tolerant(first, f"{scratch}/track", f"{scratch}/quarantine") == 6
+    assert spark.read.parquet(f"{scratch}/track").count() == 10
+
+    out = f"{scratch}/incremental"
+    status = ingest.load_new_files(first, out)
+    assert status.count() == 2
+    second = lines_frame(spark, {
+        "landing/music/2026-03-01/b1/Track_0.csv": DIRTY_TRACKS,
+        "landing/music/2026-03-02/b1/Genre.csv": ["GenreId,Name", "1,Rock"],
+    })
+    status = ingest.load_new_files(second, out)
+    assert [r["kind"] for r in status.collect()] == ["Genre"]
+    assert ingest.loaded_table(out, "track", spark).count() == 10
+    assert ingest.loaded_table(out, "genre", spark).count() == 1
+
+
+def test_migrate_stored_table_swaps_layout(spark, scratch):
+    from cadenza.plans import ingest
+    old = spark.createDataFrame(
+        [(1, "T", 5, 6, 70, "C", 100, 200, None)],
+        "track_id bigint, name string, media_type_id bigint, genre_id bigint, album_id bigint, "
+        "composer string, duration_ms bigint, size_bytes bigint, unit_price decimal(10,2)")
+    old.write.parquet(f"{scratch}/track")
+    migrated = ingest.migrate_stored_table(spark, f"{scratch}/track", TRACK.column_names,
+                                           {"name": "title"}, f"{scratch}/track_new")
+    assert migrated.columns == TRACK.column_names
+    row = spark.read.parquet(f"{scratch}/track").collect()[0]
+    assert (row["title"], row["album_id"], row["composer"]) == ("T", 70, "C")
