@@ -192,6 +192,10 @@ def playlist_sizes_job(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.playlist_sizes(read_catalog(spark, root))
 
 
+def tracks_per_composer_job(spark: SparkSession, root: str) -> DataFrame:
+    return diagnostics.tracks_per_composer(read_catalog(spark, root))
+
+
 def approx_albums_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.approx_albums_per_artist(dimensions_plan(spark, root))
 

@@ -114,6 +114,26 @@ def playlist_sizes(tables: dict[str, DataFrame]) -> DataFrame:
                     F.coalesce("known", F.lit(False)).alias("known")))
 
 
+# Separators between names in a composer field holding several composers.
+COMPOSER_SEPARATOR = ", |/"
+
+
+def tracks_per_composer(tables: dict[str, DataFrame]) -> DataFrame:
+    """Distinct track ids per single composer name.
+
+    A composer field may list several names joined by ", " or "/"; each name
+    (outer spaces trimmed, empty parts dropped) counts the track once.  The
+    (name, track) pairs are made distinct before counting, a map-side combined
+    aggregation, so a prolific composer never forms one large group.
+    """
+    names = (tables["track"].where(F.col("composer").isNotNull())
+             .select("track_id", F.explode(F.split("composer", COMPOSER_SEPARATOR)).alias("part"))
+             .select("track_id", F.trim("part").alias("composer"))
+             .where(F.col("composer") != ""))
+    pairs = names.select("composer", "track_id").distinct()
+    return pairs.groupBy("composer").agg(F.count("track_id").cast("bigint").alias("tracks"))
+
+
 def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K):
     """Estimated number of distinct non-NULL values, from a mergeable HLL sketch.
 
@@ -179,3 +199,9 @@ SELECT playlist_id, CAST(count(*) AS BIGINT) AS memberships,
        CAST(count(DISTINCT track_id) AS BIGINT) AS distinct_tracks,
        EXISTS (SELECT 1 FROM playlist p WHERE p.playlist_id = pt.playlist_id) AS known
 FROM playlist_track pt GROUP BY playlist_id"""
+
+TRACKS_PER_COMPOSER_SQL = """
+SELECT composer, CAST(count(DISTINCT track_id) AS BIGINT) AS tracks
+FROM (SELECT track_id, trim(unnest(string_split_regex(composer, ', |/'))) AS composer
+      FROM track WHERE composer IS NOT NULL)
+WHERE composer <> '' GROUP BY composer"""

@@ -114,6 +114,7 @@ CASES = [
      Q.TOP_GENRE_BY_DECADE_SQL),
     ("case_variants", DG.case_variant_names, DG.CASE_VARIANT_NAMES_SQL),
     ("playlist_sizes", DG.playlist_sizes, DG.PLAYLIST_SIZES_SQL),
+    ("composers", DG.tracks_per_composer, DG.TRACKS_PER_COMPOSER_SQL),
     ("merge", lambda t: M.merge_latest(t["track"], t["track_staging"], "track_id",
                                        "updated_at")[0], M.MERGE_TRACK_STAGING_SQL),
     ("rejects", lambda t: loads.tolerant_rejects(t["delivery_lines"]),
