@@ -220,3 +220,15 @@ def test_migrate_stored_table_swaps_layout(spark, scratch):
     assert migrated.columns == TRACK.column_names
     row = spark.read.parquet(f"{scratch}/track").collect()[0]
     assert (row["title"], row["album_id"], row["composer"]) == ("T", 70, "C")
+
+
+def test_list_files_of_a_location(spark, scratch):
+    from cadenza.sources.files import list_files
+    import os
+    os.makedirs(f"{scratch}/landing/music/2026-03-01/b1")
+    for name, text in [("Genre.csv", "GenreId,Name\n1,Rock\n"), ("Album.csv", "AlbumId\n")]:
+        with open(f"{scratch}/landing/music/2026-03-01/b1/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+    got = sorted((r["file"], r["bytes"]) for r in list_files(spark, scratch, "*.csv").collect())
+    assert got == [("landing/music/2026-03-01/b1/Album.csv", 8),
+                   ("landing/music/2026-03-01/b1/Genre.csv", 20)]
