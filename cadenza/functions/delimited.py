@@ -15,15 +15,66 @@ split with one regular expression over the line, entirely inside the JVM:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Field pattern: runs of ordinary characters or escape pairs, then a comma.
-FIELD_PATTERN = r"(?s)((?:[^,\\]++|\\.)*+),"
-# An odd number of backslashes at the very end of the line.
-DANGLING_PATTERN = r"(?s)(?<!\\)(?:\\\\)*\\\z"
-# One escape pair; the replacement keeps its second character.
-ESCAPE_PAIR_PATTERN = r"(?s)\\(.)"
+
+@dataclass(frozen=True)
+class Dialect:
+    """How delimited text is written: separators, escaping, quoting and NULLs.
+
+    ``escape`` makes the next character literal in unquoted fields; ``quote``
+    encloses fields (reading quoted text is left to Spark's CSV reader);
+    ``null_markers`` are raw texts read as NULL (the first one is written for
+    NULL); ``width_check`` makes a wrong field count an error.
+    """
+    delimiter: str = ","
+    escape: str | None = "\\"
+    quote: str | None = None
+    null_markers: tuple[str, ...] = ("\\N", "")
+    header_lines: int = 1
+    trim: bool = False
+    width_check: bool = True
+
+
+# The delivered catalogue files: comma, backslash escape, \N or empty for NULL,
+# one header line, nothing trimmed, wrong width an error.
+DELIVERY_DIALECT = Dialect()
+# The same files read tolerantly: too few or too many fields are accepted.
+TOLERANT_DIALECT = Dialect(width_check=False)
+# The answer file: pipe separated, double-quoted, NULL written as NULL, no header.
+EXPORT_DIALECT = Dialect(delimiter="|", escape=None, quote='"',
+                         null_markers=("NULL", "null", ""), header_lines=0)
+
+
+def _lit_char(ch: str) -> str:
+    """A single character as a literal in a Java regular expression."""
+    return ch if ch.isalnum() else "\\" + ch
+
+
+def field_pattern(dialect: Dialect = DELIVERY_DIALECT) -> str:
+    """Runs of ordinary characters or escape pairs, then a delimiter (possessive)."""
+    d, e = _lit_char(dialect.delimiter), _lit_char(dialect.escape)
+    return f"(?s)((?:[^{d}{e}]++|{e}.)*+){d}"
+
+
+def dangling_pattern(dialect: Dialect = DELIVERY_DIALECT) -> str:
+    """An odd number of escape characters at the very end of the line."""
+    e = _lit_char(dialect.escape)
+    return f"(?s)(?<!{e})(?:{e}{e})*{e}\\z"
+
+
+def escape_pair_pattern(dialect: Dialect = DELIVERY_DIALECT) -> str:
+    """One escape pair; the replacement keeps its second character."""
+    return f"(?s){_lit_char(dialect.escape)}(.)"
+
+
+# The delivery dialect's patterns, as used throughout.
+FIELD_PATTERN = field_pattern()
+DANGLING_PATTERN = dangling_pattern()
+ESCAPE_PAIR_PATTERN = escape_pair_pattern()
 NULL_MARKER = "\\N"
 # Base name of a delivered file without ".csv" and without a "_N" suffix.
 KIND_PATTERN = r"([^/]+?)(?:_[0-9]+)?\.csv$"
@@ -36,26 +87,66 @@ def strip_final_cr(line: Column) -> Column:
     return F.regexp_replace(line, F.lit("\r\\z"), F.lit(""))
 
 
-def is_dangling(line: Column) -> Column:
+def is_dangling(line: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
     """True when the line ends in an unpaired escape character."""
-    return line.rlike(DANGLING_PATTERN)
+    if dialect.escape is None:
+        return F.lit(False)
+    return line.rlike(dangling_pattern(dialect))
 
 
-def raw_fields(line: Column) -> Column:
+def raw_fields(line: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
     """The raw (still escaped) fields of a record, in order."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_PATTERN), 1)
+    if dialect.escape is None:
+        return F.split(line, f"\\Q{dialect.delimiter}\\E", -1)
+    return F.regexp_extract_all(F.concat(line, F.lit(dialect.delimiter)),
+                                F.lit(field_pattern(dialect)), 1)
 
 
-def field_value(raw: Column) -> Column:
-    """NULL for ``\\N`` or empty raw text, else the text with escapes resolved."""
-    return (F.when((raw == NULL_MARKER) | (raw == ""), F.lit(None).cast("string"))
-            .otherwise(F.regexp_replace(raw, F.lit(ESCAPE_PAIR_PATTERN), F.lit("$1"))))
+def field_value(raw: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
+    """NULL for a NULL marker, else the text with escapes resolved (and trimmed if asked)."""
+    is_null = F.lit(False)
+    for marker in dialect.null_markers:
+        is_null = is_null | (raw == marker)
+    value = raw if dialect.escape is None else F.regexp_replace(
+        raw, F.lit(escape_pair_pattern(dialect)), F.lit("$1"))
+    if dialect.trim:
+        value = F.trim(value)
+    return F.when(is_null, F.lit(None).cast("string")).otherwise(value)
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
     """Field values of a record (NULL for a dangling line)."""
-    return F.when(is_dangling(line), F.lit(None).cast("array<string>")).otherwise(
-        F.transform(raw_fields(line), field_value))
+    if dialect.quote is not None:
+        raise ValueError("quoted text is read with Spark's CSV reader (read_quoted_csv)")
+    return F.when(is_dangling(line, dialect), F.lit(None).cast("array<string>")).otherwise(
+        F.transform(raw_fields(line, dialect), lambda raw: field_value(raw, dialect)))
+
+
+def escape_field(value: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
+    """Inverse of ``field_value`` for non-empty text: escape the escape and the delimiter."""
+    chars = _lit_char(dialect.escape) + _lit_char(dialect.delimiter)
+    return F.regexp_replace(value, F.lit(f"([{chars}])"),
+                            F.lit(_replacement_prefix(dialect.escape) + "$1"))
+
+
+def _replacement_prefix(escape: str) -> str:
+    """The escape character as literal text in a Java replacement string."""
+    return "\\" + escape if escape in ("\\", "$") else escape
+
+
+def render_line(columns: list[Column], dialect: Dialect = EXPORT_DIALECT) -> Column:
+    """One output line: fields quoted (inner quotes doubled), NULL as the first marker."""
+    quote = dialect.quote or ""
+    fields = []
+    for col in columns:
+        text = col.cast("string")
+        if quote:
+            text = F.concat(F.lit(quote), F.replace(text, F.lit(quote), F.lit(quote * 2)),
+                            F.lit(quote))
+        elif dialect.escape:
+            text = escape_field(text, dialect)
+        fields.append(F.when(col.isNull(), F.lit(dialect.null_markers[0])).otherwise(text))
+    return F.concat_ws(dialect.delimiter, *fields)
 
 
 def file_kind(file_name: Column) -> Column:
@@ -72,8 +163,3 @@ def delivery_date(file_name: Column) -> Column:
     """The DATE folder of landing/music/DATE/BATCH/ as a date (NULL if absent)."""
     text = F.regexp_extract(file_name, DELIVERY_DATE_PATTERN, 1)
     return F.when(text != "", F.to_date(text, "yyyy-MM-dd"))
-
-
-def escape_field(value: Column) -> Column:
-    """Inverse of ``field_value`` for non-empty text: escape backslashes and commas."""
-    return F.regexp_replace(value, F.lit(r"([\\,])"), F.lit(r"\\$1"))

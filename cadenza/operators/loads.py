@@ -188,6 +188,12 @@ def delivery_load_status(lines: DataFrame, recs: DataFrame | None = None) -> Dat
         F.when(failed, F.lit("failed")).otherwise(F.lit("loaded")).alias("status"))
 
 
+def load_delimited(lines: DataFrame, spec: TableSpec, dialect) -> DataFrame:
+    """Load one kind under ``dialect``: strictly when its width check is on, else tolerantly."""
+    recs = as_records(lines, dialect)
+    return load_strict(recs, spec) if dialect.width_check else load_tolerant(recs, spec)
+
+
 def load_catalog_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """Typed rows of all seven tables (with file_name and line_no) plus track rejects."""
     tables = {SPEC_BY_KIND[kind].name: load_strict(lines, SPEC_BY_KIND[kind])

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.functions.delimited import EXPORT_DIALECT, Dialect, render_line
 from cadenza.functions.text import concat_text, number_to_text, quote_text
 from cadenza.plans import questions as Q
 from cadenza.plans.wide import WEIGHT
@@ -169,6 +170,24 @@ def write_single_text_file(lines: DataFrame, target: str, overwrite: bool = Fals
     fs.delete(parts_path, True)  # the folder this call created above
 
 
+def export_delimited(df: DataFrame, target: str, columns, dialect: Dialect = EXPORT_DIALECT,
+                     order=None, single: bool = True, overwrite: bool = False) -> None:
+    """Write ``columns`` of ``df`` as delimited text under ``dialect``, without a header.
+
+    Fields are quoted with inner quotes doubled and NULL is written as the
+    dialect's first NULL marker.  ``single`` writes exactly one file at
+    ``target``; otherwise ``target`` is a folder of part files (one per sorted
+    range when ``order`` is given), written in parallel.
+    """
+    lines = df.withColumn("line", render_line([F.col(c) for c in columns], dialect))
+    if single:
+        write_single_text_file(lines, target, overwrite, order)
+        return
+    ordered = lines.orderBy(*order) if order else lines
+    mode = "overwrite" if overwrite else "errorifexists"
+    ordered.select("line").write.mode(mode).option("compression", "none").text(target)
+
+
 def export_answer_parts(report: DataFrame, folder: str) -> None:
     """Write the report lines in order as parallel part files (one per sorted range)."""
     render_lines(report).orderBy(*report_order()).select("line") \

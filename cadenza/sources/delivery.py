@@ -20,20 +20,21 @@ from cadenza.specs import SPEC_BY_KIND, TRACK, TRACK_OLD_LAYOUT_HEADER
 RAW_COLUMN_COUNT = 14
 
 
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, dialect: D.Dialect = D.DELIVERY_DIALECT) -> DataFrame:
     """Data records: every line but each file's header and lines empty after CR removal.
 
     Columns: file_name, line_no, arrived_at, kind, text (line without final
-    CR), fields, width, error ('dangling_escape' or NULL).
+    CR), fields, width, error ('dangling_escape' or NULL).  ``dialect`` sets
+    the delimiter, escape, NULL markers, trimming and header lines.
     """
     text = D.strip_final_cr(F.col("line"))
-    return (lines.where(F.col("line_no") != 1)
+    return (lines.where(F.col("line_no") > dialect.header_lines)
             .select("file_name", "line_no", "arrived_at", text.alias("text"))
             .where(F.col("text") != "")
             .select("file_name", "line_no", "arrived_at",
                     D.file_kind(F.col("file_name")).alias("kind"), "text",
-                    D.is_dangling(F.col("text")).alias("__dangling"))
-            .select("*", D.split_fields(F.col("text")).alias("fields"))
+                    D.is_dangling(F.col("text"), dialect).alias("__dangling"))
+            .select("*", D.split_fields(F.col("text"), dialect).alias("fields"))
             .select("file_name", "line_no", "arrived_at", "kind", "text", "fields",
                     F.size("fields").alias("width").cast("int"),
                     F.when(F.col("__dangling"), F.lit("dangling_escape")).alias("error"))
@@ -43,7 +44,8 @@ def records(lines: DataFrame) -> DataFrame:
 RECORD_COLUMNS = ("file_name", "line_no", "arrived_at", "kind", "text", "fields", "width", "error")
 
 
-def as_records(lines_or_records: DataFrame) -> DataFrame:
+def as_records(lines_or_records: DataFrame,
+               dialect: D.Dialect = D.DELIVERY_DIALECT) -> DataFrame:
     """Records of a lines table, or the input itself when it already holds records.
 
     Lets every loader run on raw lines or on records split once and stored
@@ -51,7 +53,7 @@ def as_records(lines_or_records: DataFrame) -> DataFrame:
     """
     if "fields" in lines_or_records.columns:
         return lines_or_records.select(*RECORD_COLUMNS)
-    return records(lines_or_records)
+    return records(lines_or_records, dialect)
 
 
 def store_records(lines: DataFrame, path: str) -> DataFrame:
@@ -128,6 +130,26 @@ def preview_records(lines: DataFrame, kind: str = "Album", n: int = 5,
     return land_raw_fields(lines, kind, columns).limit(n)
 
 
+def read_quoted_csv(spark: SparkSession, location: str, column_names, dialect: D.Dialect
+                    ) -> DataFrame:
+    """Quoted delimited files read by Spark's CSV reader, every field as text.
+
+    For dialects with a quote character; the fields can then be typed and
+    checked like any record (``conform_columns``).  Compression is chosen by
+    the file suffix (``.gz``, ``.bz2``, ``.zst``, ...).
+    """
+    schema = ", ".join(f"`{name}` string" for name in column_names)
+    reader = (spark.read.schema(schema).option("sep", dialect.delimiter)
+              .option("quote", dialect.quote).option("header", dialect.header_lines > 0)
+              .option("ignoreLeadingWhiteSpace", dialect.trim)
+              .option("ignoreTrailingWhiteSpace", dialect.trim))
+    if dialect.escape:
+        reader = reader.option("escape", dialect.escape)
+    if dialect.null_markers:
+        reader = reader.option("nullValue", dialect.null_markers[0])
+    return reader.csv(location)
+
+
 def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read delivered ``.csv`` files under ``location`` into the lines table.
 

@@ -142,7 +142,7 @@ field_text = st.text(alphabet=st.sampled_from(list("ab ,\\\"N\r")), min_size=1,
 def test_escape_then_split_round_trips(spark, fields):
     """Escaping non-empty fields and splitting the joined line gives them back."""
     df = spark.createDataFrame([(fields,)], "fields array<string>")
-    line = F.array_join(F.transform(F.col("fields"), delimited.escape_field), ",")
+    line = F.array_join(F.transform(F.col("fields"), lambda v: delimited.escape_field(v)), ",")
     back = df.select(delimited.split_fields(line).alias("back")).collect()[0]["back"]
     assert back == fields
 
@@ -232,3 +232,20 @@ def test_list_files_of_a_location(spark, scratch):
     got = sorted((r["file"], r["bytes"]) for r in list_files(spark, scratch, "*.csv").collect())
     assert got == [("landing/music/2026-03-01/b1/Album.csv", 8),
                    ("landing/music/2026-03-01/b1/Genre.csv", 20)]
+
+
+def test_other_dialects_split_and_export(spark, scratch):
+    from cadenza.functions.delimited import Dialect, EXPORT_DIALECT, TOLERANT_DIALECT
+    from cadenza.plans.report import export_delimited
+    pipes = Dialect(delimiter="|", escape="^", null_markers=("NULL",), header_lines=2,
+                    trim=True)
+    lines = lines_frame(spark, {"landing/music/2026-03-01/b1/Genre.csv": [
+        "GenreId|Name", "-- second header line", "1| Rock ^| Roll ", "2|NULL", "3|a^^b"]})
+    got = [(r["line_no"], r["fields"]) for r in delivery.records(lines, pipes).collect()]
+    assert sorted(got) == [(3, ["1", "Rock | Roll"]), (4, ["2", None]), (5, ["3", "a^b"])]
+    short = lines_frame(spark, {"landing/music/2026-03-01/b1/Track_0.csv": [HEADER, "7,Short"]})
+    assert [r["track_id"] for r in loads.load_delimited(short, TRACK, TOLERANT_DIALECT).collect()] == [7]
+    df = spark.createDataFrame([("a", 1), ('say "hi"', None)], "t string, n int")
+    export_delimited(df, f"{scratch}/out.txt", ["t", "n"], EXPORT_DIALECT, order=[F.col("t")])
+    with open(f"{scratch}/out.txt", encoding="utf-8") as handle:
+        assert handle.read() == '"a"|"1"\n"say ""hi"""|NULL\n'
