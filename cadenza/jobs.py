@@ -61,72 +61,89 @@ def track_grain_wide_job(spark: SparkSession, root: str) -> DataFrame:
 # --- the questions ----------------------------------------------------------
 
 def multi_disc_album_titles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Titles of albums with more than one disc."""
     return Q.multi_disc_album_titles(dimensions_plan(spark, root))
 
 
 def tracks_in_years_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks on albums produced in 2000 or 2002, once per playlist membership."""
     return Q.tracks_in_years(weighted_plan(spark, root))
 
 
 def rock_jazz_composers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Name, composer and genre of Rock and Jazz tracks, once per membership."""
     return Q.rock_jazz_composers(weighted_plan(spark, root))
 
 
 def longest_albums_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten album titles with the largest total duration (fan-out weighted)."""
     return Q.longest_albums(weighted_plan(spark, root))
 
 
 def longest_albums_by_id_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten longest albums grouped by id, so same-titled albums stay apart."""
     return Q.longest_albums_by_id(weighted_plan(spark, root))
 
 
 def longest_albums_track_grain_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten longest album titles, each track counted once."""
     return Q.longest_albums(track_grain(dimensions_plan(spark, root)))
 
 
 def albums_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct albums with tracks per artist name."""
     return Q.albums_per_artist(dimensions_plan(spark, root))
 
 
 def tracks_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
+    """Track rows per artist name, counting playlist fan-out."""
     return Q.tracks_per_artist(weighted_plan(spark, root))
 
 
 def tracks_per_artist_track_grain_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks per artist name, each track counted once."""
     return Q.tracks_per_artist(track_grain(dimensions_plan(spark, root)))
 
 
 def top_genre_2000s_job(spark: SparkSession, root: str) -> DataFrame:
+    """The genre with the most track rows on albums of 2000-2009."""
     return Q.top_genre_2000s(weighted_plan(spark, root))
 
 
 def top_genre_2000s_track_grain_job(spark: SparkSession, root: str) -> DataFrame:
+    """The genre with the most tracks on albums of 2000-2009, each once."""
     return Q.top_genre_2000s(track_grain(dimensions_plan(spark, root)))
 
 
 def top_genre_by_decade_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per decade of production, the genre with the most track rows."""
     return Q.top_genre_by_decade(weighted_plan(spark, root))
 
 
 def playlists_with_long_tracks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist names holding a track longer than four minutes."""
     tables = read_catalog(spark, root)
     return Q.playlists_holding(track_dimensions(tables), named_memberships(tables),
                                F.col("duration_ms") > Q.LONG_TRACK_MS)
 
 
 def french_rock_tracks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rock tracks by artists based in France, once per membership."""
     return Q.french_rock_tracks(weighted_plan(spark, root))
 
 
 def avg_track_size_per_genre_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact mean track size per genre name, fan-out weighted."""
     return Q.avg_track_size_per_genre(weighted_plan(spark, root))
 
 
 def avg_track_size_per_genre_track_grain_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact mean track size per genre name, each track once."""
     return Q.avg_track_size_per_genre(track_grain(dimensions_plan(spark, root)))
 
 
 def playlists_with_pre1990_artists_job(spark: SparkSession, root: str) -> DataFrame:
+    """Playlist names holding tracks by artists born before 1990."""
     tables = read_catalog(spark, root)
     return Q.playlists_holding(track_dimensions(tables), named_memberships(tables),
                                F.col("birth_year") < Q.BORN_BEFORE)
@@ -142,10 +159,12 @@ def answer_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_answer_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The eleven answers as numbered text results."""
     return answer_report(spark, root)
 
 
 def answer_report_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Result rows and NULL results per question of the answer report."""
     return R.answer_report_counts(answer_report(spark, root))
 
 
@@ -157,50 +176,62 @@ def export_answer_file_job(spark: SparkSession, root: str) -> DataFrame:
 # --- audits and diagnostics -------------------------------------------------
 
 def audit_primary_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Declared key values that repeat or are NULL, per table."""
     return quality.audit_primary_keys(read_catalog(spark, root))
 
 
 def audit_foreign_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """Child key values that point to no parent row, per declared link."""
     return quality.audit_foreign_keys(read_catalog(spark, root))
 
 
 def catalog_quality_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, key repeats, duplicate rows and dangling references per table."""
     return quality.catalog_quality_summary(read_catalog(spark, root))
 
 
 def shared_name_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    """Names held by several ids, which name-grouped answers merge."""
     return diagnostics.shared_name_groups(read_catalog(spark, root))
 
 
 def case_variant_names_job(spark: SparkSession, root: str) -> DataFrame:
+    """Labels that differ only by case or outer spaces."""
     return diagnostics.case_variant_names(read_catalog(spark, root))
 
 
 def invisible_catalog_entries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Albums and artists no track leads to."""
     return diagnostics.invisible_catalog_entries(read_catalog(spark, root))
 
 
 def track_playlist_fanout_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many tracks sit in 0, 1, 2, ... playlists."""
     return diagnostics.track_playlist_fanout(read_catalog(spark, root))
 
 
 def tracks_in_no_playlist_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tracks that belong to no playlist."""
     return diagnostics.tracks_in_no_playlist(read_catalog(spark, root))
 
 
 def playlist_sizes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Memberships and distinct tracks per playlist, flagging unknown playlists."""
     return diagnostics.playlist_sizes(read_catalog(spark, root))
 
 
 def tracks_per_composer_job(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tracks per single composer name (composer lists split)."""
     return diagnostics.tracks_per_composer(read_catalog(spark, root))
 
 
 def approx_albums_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based estimate of distinct albums per artist name."""
     return diagnostics.approx_albums_per_artist(dimensions_plan(spark, root))
 
 
 def approx_catalog_distinct_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based estimates of distinct tracks, albums, artists, playlists, genres."""
     tables = read_catalog(spark, root)
     return Q.approx_distinct_from_parts(track_dimensions(tables), named_memberships(tables),
                                         diagnostics.distinct_estimate)
@@ -214,14 +245,17 @@ def delivery_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_delivery_fields_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every delivered record split into fields, with its width and escape error."""
     return delivery.split_delivery_fields(delivery_lines(spark, root))
 
 
 def list_delivery_files_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered files with folder, kind, delivery date, arrival, lines and lateness."""
     return delivery.list_delivery_files(delivery_lines(spark, root))
 
 
 def check_file_headers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each delivered file's header against its kind's expected column order."""
     return delivery.check_file_headers(delivery_lines(spark, root))
 
 
@@ -232,19 +266,23 @@ def land_raw_track_fields_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def triage_track_width_job(spark: SparkSession, root: str) -> DataFrame:
+    """Track records that fit the nine declared columns or overflow them."""
     lines = delivery_lines(spark, root)
     return delivery.triage_width(delivery.land_raw_fields(lines, "Track"), lines)
 
 
 def preview_album_file_job(spark: SparkSession, root: str) -> DataFrame:
+    """Any five Album records as their first five raw fields."""
     return delivery.preview_records(delivery_lines(spark, root), "Album", 5)
 
 
 def conform_track_types_job(spark: SparkSession, root: str) -> DataFrame:
+    """Track records typed by position with their first failing check."""
     return loads.conform_track_types(delivery_lines(spark, root))
 
 
 def _strict_job(kind: str):
+    """A job loading one kind's delivered files strictly."""
     def job(spark: SparkSession, root: str) -> DataFrame:
         return loads.load_strict(delivery_lines(spark, root), SPEC_BY_KIND[kind])
     job.__name__ = f"load_{SPEC_BY_KIND[kind].name}_file_job"
@@ -262,27 +300,33 @@ load_track_file_strict_job = _strict_job("Track")
 
 
 def load_track_tolerant_job(spark: SparkSession, root: str) -> DataFrame:
+    """Track records loaded one by one, bad values skipped."""
     return loads.load_tolerant(delivery_lines(spark, root))
 
 
 def track_load_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Track records the tolerant load skips, with column and reason."""
     return loads.tolerant_rejects(delivery_lines(spark, root))
 
 
 def load_track_by_header_job(spark: SparkSession, root: str) -> DataFrame:
+    """Track records bound by each file's own header names."""
     loaded, _ = loads.load_by_header(delivery_lines(spark, root))
     return loaded
 
 
 def reject_reason_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bad delivered records per file kind and reason."""
     return loads.reject_reason_summary(delivery_lines(spark, root))
 
 
 def suspect_shifted_tracks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded track records that are probably misaligned."""
     return loads.suspect_shifted_tracks(delivery_lines(spark, root))
 
 
 def load_catalog_delivery_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: records, loaded, rejected and status."""
     return loads.delivery_load_status(delivery_lines(spark, root))
 
 
