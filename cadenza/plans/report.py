@@ -116,7 +116,11 @@ def number_in_order(df: DataFrame, order, column: str = "line_no") -> DataFrame:
     each partition its starting offset.
     """
     work_dir(df.sparkSession)  # checkpoints go to the shared work folder
-    ordered = df.orderBy(*order).withColumn("__row_id", F.monotonically_increasing_id())
+    # Rows equal under ``order`` are interchangeable; a last, unique sort key
+    # lets the range partitioner spread a long run of them over many tasks.
+    tie = F.monotonically_increasing_id()
+    ordered = (df.withColumn("__tie", tie).orderBy(*order, F.col("__tie"))
+               .drop("__tie").withColumn("__row_id", F.monotonically_increasing_id()))
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("__row_id"), 33)
     offsets = (ordered.groupBy(part.alias("__part")).count()

@@ -111,3 +111,12 @@ def test_stamp_uses_given_time(spark):
     row = stamp_audit_columns(df, now=datetime.datetime(2026, 6, 1, 12, 0)).collect()[0]
     assert row["inserted_at"] == row["updated_at"]
     assert row["inserted_at"].replace(tzinfo=None) == datetime.datetime(2026, 6, 1, 12, 0)
+
+
+def test_numbering_spreads_identical_rows(spark):
+    df = spark.range(0, 6000, numPartitions=6).select(
+        F.when(F.col("id") < 4000, F.lit(1)).otherwise(F.col("id")).alias("v"))
+    numbered = R.number_in_order(df, [F.col("v").asc()])
+    rows = sorted((r["line_no"], r["v"]) for r in numbered.collect())
+    assert [n for n, _ in rows] == list(range(1, 6001))
+    assert [v for _, v in rows] == sorted(v for _, v in rows)
