@@ -64,3 +64,8 @@ def stamp_audit_columns(df: DataFrame, now=None) -> DataFrame:
     """Add ``inserted_at`` and ``updated_at``, both the job's time (or ``now``)."""
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     return df.withColumns({"inserted_at": stamp, "updated_at": stamp})
+
+
+# The album table with its disc count under the new name, in plain SQL.
+RENAME_ALBUM_COLUMNS_SQL = (
+    "SELECT album_id, title, artist_id, production_year, cd_count AS cd_number FROM album")
