@@ -13,6 +13,9 @@ rejects and report failed files.
   folder is overwritten by the rerun, never added to.
 * ``migrate_stored_table`` -- copy a stored table into a new column layout
   by name, then swap it in.
+* ``append_by_header`` -- tracks bound by their files' own headers, rejects
+  to quarantine, files with an unknown header reported.
+* ``write_current_tracks`` -- store the track table as the upsert stream left it.
 """
 
 from __future__ import annotations
@@ -24,9 +27,10 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import loads
 from cadenza.operators.tables import append_table, migrate_by_name, replace_table
-from cadenza.session import path_exists
+from cadenza.session import path_exists, remove_own_folder
 from cadenza.sources.delivery import as_records
 from cadenza.specs import CATALOG, TRACK, TableSpec
+from cadenza.streaming.incremental import current_tracks
 
 
 def append_strict(lines: DataFrame, spec: TableSpec, table_path: str) -> DataFrame:
@@ -93,4 +97,25 @@ def migrate_stored_table(spark, table_path: str, target_columns, renames,
     old = spark.read.parquet(table_path)
     copy = migrate_by_name(old, target_columns, renames)
     copy.write.mode("errorifexists").parquet(staging_path)
-    return replace_table(spark.read.parquet(staging_path), table_path)
+    swapped = replace_table(spark.read.parquet(staging_path), table_path)
+    remove_own_folder(spark, staging_path)  # written by this call above
+    return swapped
+
+
+def append_by_header(lines: DataFrame, table_path: str, quarantine_path: str,
+                     spec: TableSpec = TRACK) -> DataFrame:
+    """Append track records bound by their files' headers; quarantine rejects.
+
+    Returns the files whose header cannot be bound, which load nothing.
+    """
+    loaded, conformed = loads.load_by_header(lines, spec)
+    append_table(loaded.select(*spec.column_names), table_path)
+    rejects = conformed.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", F.col("text").alias("line"), "error_column", "reason")
+    append_table(rejects, quarantine_path)
+    return loads.unknown_header_files(lines)
+
+
+def write_current_tracks(spark, base: DataFrame, stream_out_dir: str, path: str) -> DataFrame:
+    """Store the track table with every change the upsert stream has applied."""
+    return replace_table(current_tracks(spark, base, stream_out_dir), path)

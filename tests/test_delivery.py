@@ -249,3 +249,15 @@ def test_other_dialects_split_and_export(spark, scratch):
     export_delimited(df, f"{scratch}/out.txt", ["t", "n"], EXPORT_DIALECT, order=[F.col("t")])
     with open(f"{scratch}/out.txt", encoding="utf-8") as handle:
         assert handle.read() == '"a"|"1"\n"say ""hi"""|NULL\n'
+
+
+def test_append_by_header_quarantines_and_reports(spark, scratch):
+    from cadenza.plans import ingest
+    lines = lines_frame(spark, {
+        "landing/music/2026-03-01/b1/Track_0.csv": DIRTY_TRACKS,
+        "landing/music/2026-03-01/b1/Track_1.csv": ["TrackId,Title", "3,Unknown"],
+    })
+    unknown = ingest.append_by_header(lines, f"{scratch}/track", f"{scratch}/quarantine")
+    assert [r["file_name"][-11:] for r in unknown.collect()] == ["Track_1.csv"]
+    assert spark.read.parquet(f"{scratch}/track").count() == 10
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 6
