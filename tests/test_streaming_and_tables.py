@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza import jobs
-from cadenza.operators import loads
+from cadenza.operators import loads, quality
 from cadenza.operators import merge as M
 from cadenza.plans import diagnostics as DG
 from cadenza.plans import questions as Q
 from cadenza.plans import wide as W
 from cadenza.sources import delivery as DL
 from cadenza.streaming import incremental as S
+from cadenza.specs import SPEC_BY_KIND
 from conftest import DATA_DIR
 from helpers import duck_for, rows_of, sql_rows
 
@@ -121,6 +122,21 @@ CASES = [
      loads.TRACK_LOAD_REJECTS_SQL),
     ("fields", lambda t: DL.split_delivery_fields(t["delivery_lines"]),
      DL.SPLIT_DELIVERY_FIELDS_SQL),
+    ("strict_album", lambda t: loads.load_strict(t["delivery_lines"], SPEC_BY_KIND["Album"]),
+     loads.LOAD_STRICT_SQL["Album"]),
+    ("strict_playlist_track",
+     lambda t: loads.load_strict(t["delivery_lines"], SPEC_BY_KIND["PlaylistTrack"]),
+     loads.LOAD_STRICT_SQL["PlaylistTrack"]),
+    ("load_status", lambda t: loads.delivery_load_status(t["delivery_lines"]),
+     loads.LOAD_CATALOG_DELIVERY_SQL),
+    ("by_header", lambda t: loads.load_by_header(t["delivery_lines"])[0],
+     loads.LOAD_TRACK_BY_HEADER_SQL),
+    ("reasons", lambda t: loads.reject_reason_summary(t["delivery_lines"]),
+     loads.REJECT_REASON_SUMMARY_SQL),
+    ("primary_keys", quality.audit_primary_keys, quality.AUDIT_PRIMARY_KEYS_SQL),
+    ("quality", quality.catalog_quality_summary, quality.CATALOG_QUALITY_SUMMARY_SQL),
+    ("upsert", lambda t: M.upsert_latest(t["track"], t["track_staging"], "track_id",
+                                         "updated_at"), M.UPSERT_TRACK_CHANGES_SQL),
 ]
 
 
@@ -193,3 +209,28 @@ def test_report_from_weighted_tracks_equals_report_from_wide(spark):
     assert rows_of(weighted) == rows_of(literal)
     with pytest.raises(ValueError):
         R.build_answer_report(W.weighted_tracks(tables))
+
+
+def test_delivery_stream_survives_restart(spark, scratch):
+    paths = _split_lines_by_file(spark, SF, os.path.join(scratch, "staged"))
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+
+    def deliver(batch):
+        for path in batch:
+            for name in os.listdir(path):
+                if name.endswith(".parquet"):
+                    os.link(os.path.join(path, name),
+                            os.path.join(landing, f"{os.path.basename(path)}-{name}"))
+
+    half = len(paths) // 2
+    for batch in (paths[:half], paths[half:], []):
+        deliver(batch)
+        lines = S.read_stream(spark, landing, S.LINES_SCHEMA, max_files_per_trigger=2)
+        S.start_delivery_load(lines, out, checkpoint).awaitTermination()
+    all_lines = spark.read.parquet(os.path.join(SF, "delivery_lines.parquet"))
+    assert rows_of(S.load_status_rows(spark, out)) == \
+        rows_of(loads.delivery_load_status(all_lines))
+    for table, rows in loads.load_catalog_tables(all_lines).items():
+        assert rows_of(S.loaded_rows(spark, out, table)) == rows_of(rows), table
