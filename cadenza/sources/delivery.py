@@ -11,7 +11,7 @@ without a shuffle; only per-file summaries aggregate (map-side combined).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions import delimited as D
@@ -153,23 +153,34 @@ def read_quoted_csv(spark: SparkSession, location: str, column_names, dialect: D
 def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read delivered ``.csv`` files under ``location`` into the lines table.
 
-    Each file is read whole by one task (``wholetext``), which numbers its
-    lines exactly and keeps CR characters; delivered files are small
-    relative to a task.  ``arrived_at`` is the file's modification time.
+    Files are read line by line in ordinary, splittable scans (only ``\\n``
+    ends a line, so a CR before it stays part of the line).  A line's number
+    is its position in its split plus the lines of the file's earlier splits:
+    both come from one small aggregate with a row per split, joined back, so
+    neither a file nor its lines ever pass through one task.  ``arrived_at``
+    is the file's modification time.
     """
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.csv").text(location, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"),
-                     F.col("_metadata.file_modification_time").alias("arrived_at"),
-                     F.col("value")))
+    scan = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+            .text(location, lineSep="\n")
+            .select(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_block_start").alias("block"),
+                    F.col("_metadata.file_modification_time").alias("arrived_at"),
+                    F.col("value").alias("line"),
+                    F.monotonically_increasing_id().alias("seq")))
+    splits = scan.groupBy("path", "block").agg(F.min("seq").alias("first_seq"),
+                                               F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("offset", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    numbered = scan.join(offsets.select("path", "block", "first_seq", "offset"),
+                         ["path", "block"])
     base = location.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), F.lit("^.*?" + _escape_regex(base.split("://")[-1])),
                            F.lit(""))
-    text = F.regexp_replace(F.col("value"), F.lit("\n\\z"), F.lit(""))
-    exploded = files.select(rel.alias("file_name"), "arrived_at",
-                            F.posexplode(F.split(text, "\n")).alias("pos", "line"))
-    return exploded.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                           "arrived_at", "line")
+    return numbered.select(
+        rel.alias("file_name"),
+        (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("bigint").alias("line_no"),
+        "arrived_at", "line")
 
 
 def _escape_regex(text: str) -> str:

@@ -261,3 +261,23 @@ def test_append_by_header_quarantines_and_reports(spark, scratch):
     assert [r["file_name"][-11:] for r in unknown.collect()] == ["Track_1.csv"]
     assert spark.read.parquet(f"{scratch}/track").count() == 10
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 6
+
+
+def test_read_delivery_lines_numbers_lines_across_splits(spark, scratch):
+    import os
+    folder = f"{scratch}/landing/music/2026-03-01/b1"
+    os.makedirs(folder)
+    body = "".join(f"{i},Genre number {i}\r\n" for i in range(1, 400))
+    with open(f"{folder}/Genre.csv", "w", encoding="utf-8", newline="") as handle:
+        handle.write("GenreId,Name\r\n" + body)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        lines = delivery.read_delivery_lines(spark, scratch)
+        assert lines.rdd.getNumPartitions() > 3
+        got = sorted((r["line_no"], r["line"]) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [n for n, _ in got] == list(range(1, 401))
+    assert got[0][1] == "GenreId,Name\r"
+    assert all(line == f"{n - 1},Genre number {n - 1}\r" for n, line in got[1:])
