@@ -19,6 +19,13 @@ hot key on the other side cannot be split that way, so the last join, where
 one track may sit in very many playlists, is salted explicitly.  Genre and
 media type are small, fixed-size tables; the planner broadcasts them from
 their measured size.
+
+Answers rarely need the wide rows themselves.  ``weighted_tracks`` keeps one
+row per track row with ``wide_rows``, the number of wide rows it becomes
+(memberships counted per track before any join), which carries everything
+the counts, sums and means need; ``track_dimensions`` alone serves answers
+that ignore repeats.  Neither materialises the playlist fan-out, and since
+both sides of their joins are unique per key, neither needs salting.
 """
 
 from __future__ import annotations
