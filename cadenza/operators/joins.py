@@ -29,16 +29,24 @@ _LEFT_HOT = "__left_hot"
 _RIGHT_SALT = "__right_salt"
 
 
-def heavy_keys(df: DataFrame, key: str, min_rows: int, max_keys: int) -> DataFrame:
+def heavy_keys(df: DataFrame, key: str, min_rows: int, max_keys: int,
+               sample_fraction: float | None = None, seed: int = 17) -> DataFrame:
     """Keys with at least ``min_rows`` rows, the ``max_keys`` heaviest at most.
 
     The count is a partial (map-side) aggregation, so a hot key costs one row
     per input partition before the shuffle.  The ``limit`` gives the result a
-    hard size bound, which is what makes broadcasting it safe.
+    hard size bound, which is what makes broadcasting it safe.  With
+    ``sample_fraction`` the keys are counted on a seeded sample (threshold
+    scaled alike), so finding a few hot keys does not aggregate every row;
+    which keys get salted never changes a join's result, only its balance.
     """
-    return (df.where(F.col(key).isNotNull())
-            .groupBy(key).count()
-            .where(F.col("count") >= min_rows)
+    rows = df.where(F.col(key).isNotNull())
+    threshold = min_rows
+    if sample_fraction is not None and sample_fraction < 1:
+        rows = rows.sample(fraction=sample_fraction, seed=seed)
+        threshold = max(1, int(min_rows * sample_fraction))
+    return (rows.groupBy(key).count()
+            .where(F.col("count") >= threshold)
             .orderBy(F.col("count").desc(), F.col(key).asc())
             .limit(max_keys)
             .select(F.col(key).alias(_HOT)))

@@ -97,12 +97,14 @@ def named_memberships(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def build_track_wide(tables: Mapping[str, DataFrame], *, hot_rows: int = 10_000,
-                     max_hot_keys: int = 10_000, salt_buckets: int = 16) -> DataFrame:
+                     max_hot_keys: int = 10_000, salt_buckets: int = 16,
+                     hot_sample: float | None = 0.01) -> DataFrame:
     """Flatten track, album, artist, genre, media_type, playlist_track and playlist.
 
     ``hot_rows`` is the row count from which a track counts as hot; at most
     ``max_hot_keys`` hot tracks are spread over ``salt_buckets`` tasks each
-    (see ``salted_left_join``).
+    (see ``salted_left_join``).  Hot tracks are found on a ``hot_sample``
+    fraction of the memberships (``None`` counts them all).
     """
     enriched = track_dimensions(tables)
     named = named_memberships(tables)
@@ -110,7 +112,7 @@ def build_track_wide(tables: Mapping[str, DataFrame], *, hot_rows: int = 10_000,
     # side.  Hot tracks are counted on the membership table itself; each of its
     # track ids occurs at least as often among the named memberships.
     member_ids = tables["playlist_track"].select(F.col("track_id").alias("member_track_id"))
-    hot_tracks = heavy_keys(member_ids, "member_track_id", hot_rows, max_hot_keys)
+    hot_tracks = heavy_keys(member_ids, "member_track_id", hot_rows, max_hot_keys, hot_sample)
     wide = salted_left_join(enriched, named, "track_id", "member_track_id",
                             skewed_side="right", buckets=salt_buckets, hot_keys=hot_tracks)
     return wide.select(*WIDE_COLUMNS)

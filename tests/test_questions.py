@@ -4,6 +4,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.operators.joins import heavy_keys
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
 from cadenza.plans.wide import build_track_wide, track_grain
@@ -92,8 +93,12 @@ def test_salted_join_equals_plain_join(spark):
     rows["playlist_track"] = ([(p, 100) for p in range(1, 40)] + [(p, 101) for p in range(1, 5)]
                               + [(1, 100), (77, 102)])
     tables = catalog_frames(spark, rows)
-    salted = build_track_wide(tables, hot_rows=3, salt_buckets=4)
-    plain = build_track_wide(tables, hot_rows=10**9)
+    members = tables["playlist_track"].select(F.col("track_id").alias("t"))
+    assert [r["__hot_key"] for r in heavy_keys(members, "t", 3, 10).collect()] == [100, 101]
+    salted = build_track_wide(tables, hot_rows=3, salt_buckets=4, hot_sample=None)
+    sampled = build_track_wide(tables, hot_rows=3, salt_buckets=4, hot_sample=0.5)
+    plain = build_track_wide(tables, hot_rows=10**9, hot_sample=None)
     assert sorted(map(str, salted.collect())) == sorted(map(str, plain.collect()))
+    assert sorted(map(str, sampled.collect())) == sorted(map(str, plain.collect()))
     # Track 100: 40 memberships, one to a playlist id held twice; then 4, 1 and 1 rows.
     assert salted.count() == 41 + 4 + 1 + 1
