@@ -158,9 +158,17 @@ def track_grain(wide: DataFrame) -> DataFrame:
     return wide.select(*TRACK_GRAIN_COLUMNS).distinct()
 
 
-def store_track_wide(wide: DataFrame, path: str) -> DataFrame:
-    """Store the wide table at ``path`` as a full refresh and return the stored rows."""
-    return replace_table(wide, path)
+def store_track_wide(wide: DataFrame, path: str,
+                     partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Store the wide table at ``path`` as a full refresh and return the stored rows.
+
+    ``partition_by`` (e.g. ``("production_year",)``) lays the files out by
+    those columns, so readers filtering on them skip whole folders.
+    """
+    if not partition_by:
+        return replace_table(wide, path)
+    wide.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return wide.sparkSession.read.schema(wide.schema).parquet(path).select(*wide.columns)
 
 
 # The wide table in plain SQL over the source tables, for independent checks.

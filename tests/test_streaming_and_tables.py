@@ -234,3 +234,13 @@ def test_delivery_stream_survives_restart(spark, scratch):
         rows_of(loads.delivery_load_status(all_lines))
     for table, rows in loads.load_catalog_tables(all_lines).items():
         assert rows_of(S.loaded_rows(spark, out, table)) == rows_of(rows), table
+
+
+def test_partitioned_wide_table_prunes_years(spark, scratch):
+    tables = _odd_tables(spark)
+    wide = W.build_track_wide(tables)
+    stored = W.store_track_wide(wide, f"{scratch}/wide", ("production_year",))
+    assert stored.columns == list(W.WIDE_COLUMNS)
+    assert rows_of(stored) == rows_of(wide)
+    plan = Q.tracks_in_years(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "production_year" in plan.split("PartitionFilters")[1]
