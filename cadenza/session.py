@@ -58,9 +58,10 @@ def work_dir(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a shared folder; stored tables and "
             "checkpoints must survive the loss of any executor")
     folder = tempfile.mkdtemp(prefix="cadenza-work-")
-    spark.conf.set("spark.checkpoint.dir", folder)
+    # The setting itself is fixed once the context runs; the context's
+    # checkpoint folder can still be registered, and is read back above.
     spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
