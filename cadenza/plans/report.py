@@ -134,14 +134,19 @@ def number_in_order(df: DataFrame, order, column: str = "line_no") -> DataFrame:
         .drop("__row_id", "__part", "__offset")
 
 
+# File systems whose ``concat`` joins files by metadata alone.
+CONCAT_SCHEMES = ("hdfs",)
+
+
 def write_single_text_file(lines: DataFrame, target: str, overwrite: bool = False,
                            order=None) -> None:
     """Write ``lines.line`` as exactly one uncompressed text file at ``target``.
 
     Rows are written in partition order (already globally ordered partitions,
-    such as ``number_in_order``'s output), or sorted by ``order`` first.  A
-    single file has a single writer; ``export_answer_parts`` is the parallel
-    alternative.  An existing file is replaced only with ``overwrite``.
+    such as ``number_in_order``'s output), or sorted by ``order`` first.  On a
+    file system with a metadata-only ``concat`` (HDFS) the partitions are
+    written in parallel and joined into one file; elsewhere one task writes
+    the file.  An existing file is replaced only with ``overwrite``.
     """
     spark: SparkSession = lines.sparkSession
     jvm = spark.sparkContext._jvm
@@ -153,14 +158,25 @@ def write_single_text_file(lines: DataFrame, target: str, overwrite: bool = Fals
         raise FileExistsError(f"{target} exists; pass overwrite=True to replace it")
     if order is not None:
         lines = lines.orderBy(*order)
+    parallel = fs.getScheme() in CONCAT_SCHEMES
     parts_dir = f"{target}.parts-{uuid.uuid4().hex[:12]}"
-    (lines.select("line").coalesce(1)
-     .write.option("compression", "none").option("lineSep", "\n").text(parts_dir))
+    out = lines.select("line") if parallel else lines.select("line").coalesce(1)
+    out.write.option("compression", "none").option("lineSep", "\n").text(parts_dir)
     parts_path = hpath(parts_dir)
-    part_files = [s.getPath() for s in fs.listStatus(parts_path)
-                  if s.getPath().getName().startswith("part-")]
-    if len(part_files) != 1:
-        raise RuntimeError(f"expected one part file, found {len(part_files)}")
+    # Part files are named by partition index, so their name order is line order.
+    part_files = sorted((st.getPath() for st in fs.listStatus(parts_path)
+                         if st.getPath().getName().startswith("part-")),
+                        key=lambda path: path.getName())
+    if not part_files:
+        raise RuntimeError("the writer produced no part file")
+    if len(part_files) > 1:
+        if not parallel:
+            raise RuntimeError(f"expected one part file, found {len(part_files)}")
+        sources = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path,
+                                                        len(part_files) - 1)
+        for i, path in enumerate(part_files[1:]):
+            sources[i] = path
+        fs.concat(part_files[0], sources)
     rename = jvm.org.apache.hadoop.fs.Options.Rename
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE if overwrite else rename.NONE
