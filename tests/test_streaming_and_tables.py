@@ -244,3 +244,13 @@ def test_partitioned_wide_table_prunes_years(spark, scratch):
     assert rows_of(stored) == rows_of(wide)
     plan = Q.tracks_in_years(stored)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "production_year" in plan.split("PartitionFilters")[1]
+
+
+def test_preview_rows_are_real_album_records(spark):
+    lines = spark.read.parquet(os.path.join(DATA_DIR, "sf0.01", "delivery_lines.parquet"))
+    preview = rows_of(DL.preview_records(lines, "Album", 5))
+    every = set(rows_of(DL.land_raw_fields(lines, "Album", 5)))
+    assert len(preview) == 5 and len(set(preview)) == 5
+    assert set(preview) <= every
+    assert rows_of(DL.preview_records(lines, "Album", 10**6)) == sorted(every, key=lambda r: tuple(
+        (v is None, str(v)) for v in r))
