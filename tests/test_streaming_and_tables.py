@@ -254,3 +254,16 @@ def test_preview_rows_are_real_album_records(spark):
     assert set(preview) <= every
     assert rows_of(DL.preview_records(lines, "Album", 10**6)) == sorted(every, key=lambda r: tuple(
         (v is None, str(v)) for v in r))
+
+
+def test_track_stream_skips_a_redelivered_file(spark, scratch):
+    lines = spark.read.parquet(os.path.join(SF, "delivery_lines.parquet"))
+    name = lines.where(F.col("file_name").contains("Track")).select("file_name").first()[0]
+    one_file = lines.where(F.col("file_name") == name)
+    landing = os.path.join(scratch, "landing")
+    out, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+    for copy in ("first", "again"):
+        one_file.coalesce(1).write.parquet(os.path.join(landing, copy))
+        stream = S.read_stream(spark, landing + "/*", S.LINES_SCHEMA)
+        S.start_track_load(stream, out, checkpoint).awaitTermination()
+    assert rows_of(S.loaded_rows(spark, out, "track")) == rows_of(loads.load_tolerant(one_file))
