@@ -5,8 +5,9 @@ Input is a DataFrame of raw lines: ``file_name``, ``line_no`` (1-based),
 delivery folders ``landing/music/DATE/BATCH/`` and line 1 of every file is a
 header.  ``read_delivery_lines`` builds such a table from files on storage.
 
-Everything here is a per-line projection, so it runs in the scan's tasks
-without a shuffle; only per-file summaries aggregate (map-side combined).
+Splitting records is a per-line projection, so it runs in the scan's tasks
+without a shuffle; per-file summaries and the line numbering of files read
+from storage aggregate first (one row per file or per split) and join back.
 """
 
 from __future__ import annotations
