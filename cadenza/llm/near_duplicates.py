@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm import words as W
 from cadenza.llm.blocks import deal_out
+from cadenza.llm.bloom import DOCUMENT, document_key, join_few
 from cadenza.llm.components import connected_components
 from cadenza.llm.storage import Scratch
 
@@ -163,35 +164,58 @@ def links_of(members: pa.Table, shingle_words: int, percent: int) -> list[tuple[
     return found
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Group near duplicates among ``docs`` (doc_id, text; further columns are ignored).
-
-    ``percent`` is the least Jaccard similarity of a link, at 80 or more.
-    Returns for each row doc_id, n_shingles (distinct shingles), component_id
-    (smallest doc_id of its group, itself included) and kept (doc_id is
-    component_id).  A text of fewer words than a shingle is one shingle; NULL
-    and wordless texts are empty sets that link with nothing.  Repeated rows
-    are in one group and share its fate; NULL ids yield to any other id.
-    """
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """doc_id, text_id, n_shingles and root for each row of ``docs``; root is NULL for an empty set."""
     if percent < 80:
         raise ValueError("band keys find similarities of 80 percent and more")
     scratch = Scratch(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text")
+    texts = docs.select(*document_key(), "text")
     signed = scratch.store(texts.mapInArrow(_signer(shingle_words), SIGNED), "signed")
     # One text stands for all that have its set.
     sets = scratch.store(signed.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_id")).alias("source"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "sets")
+        F.min(F.struct(*DOCUMENT)).alias("source"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "sets")
     gathered = connected_components(_gatherings(sets, percent / 100))
-    members = sets.join(gathered, sets.set_id == gathered.id).select("set_id", "root", "sketch", "source")
-    same = texts.doc_id.eqNullSafe(F.col("source.doc_id")) & (texts.text_id == F.col("source.text_id"))
-    with_text = texts.join(members, same).select("root", "set_id", "sketch", "text").dropDuplicates(["set_id"])
+    members = sets.join(gathered, sets.set_id == gathered.id).select(
+        "source.*", F.struct("root", "set_id", "sketch").alias("member"))
+    with_text = join_few(texts, members, "member").where("member is not null").select("member.*", "text").dropDuplicates(["set_id"])
     links = deal_out(with_text, "root", "set_id").mapInArrow(_linker(shingle_words, percent), "a long, b long")
     roots = connected_components(links)
     scratch.drop(sets)
-    grouped = signed.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("id"), "left")
-    grouped = grouped.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+    grouped = signed.select(*DOCUMENT, "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("id"), "left")
+    return grouped.select(*DOCUMENT, "n_shingles", F.coalesce("root", "set_id").alias("root"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Group near duplicates among ``docs`` (doc_id, text; further columns are ignored).
+
+    ``percent`` is the least Jaccard similarity of a link, at 80 or more.
+    Returns for each row doc_id, n_shingles (distinct shingles), component_id
+    (smallest doc_id of its group, itself included) and kept (doc_id is
+    component_id).  A text of fewer words than a shingle is one shingle; NULL
+    and wordless texts are empty sets that link with nothing.  Repeated rows
+    are in one group and share its fate; NULL ids yield to any other id.
+    """
+    grouped = _grouped(docs, shingle_words, percent)
     first = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("first"))
     return (grouped.join(first, "root", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
+
+    Of repeated rows one stays, and of equal ids with different texts any one.
+    NULL and wordless texts all stay.
+    """
+    grouped = _grouped(docs, shingle_words, percent).where("root is not null")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), *DOCUMENT)
+    first = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    judged = grouped.join(first, "root").groupBy(*DOCUMENT).agg(
+        F.struct(F.max(place.eqNullSafe(F.col("first"))).alias("stays"), F.count("*").alias("n")).alias("verdict"))
+    packed = docs.select(*document_key(), F.struct("*").alias("row"))
+    found = join_few(packed, Scratch(docs.sparkSession).store(judged, "judged"), "verdict")
+    single = found.where("verdict is null or verdict.stays and verdict.n = 1")
+    repeated = found.where("verdict.stays and verdict.n > 1").dropDuplicates([*DOCUMENT])
+    return single.unionByName(repeated).select("row.*")

@@ -46,6 +46,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class Rolling:
+    """Hashes of any stretches of some bytes, from one running sum."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * _power(_BASE, len(data)), out=self.sums[1:])
+        self.shift = _power(_INVERSE, len(data) + 1)
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.shift[start] + (end - start).astype(np.uint64))
+
+
 class Words(NamedTuple):
     """Words of several texts in a row; text i has words[first[i]:first[i + 1]]."""
 
@@ -79,9 +91,7 @@ def scan(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     begins[cut] |= inside[1:-1][cut]
     ends[cut - 1] |= inside[1:-1][cut - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * _power(_INVERSE, len(data) + 1)[start] + (end - start).astype(np.uint64))
+    hashes = Rolling(data).hashes(start, end)
     first = np.searchsorted(start, at)
     own = np.repeat(at[:-1], np.diff(first))
     return Words(hashes, first, start - own, end - own)
