@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from cadenza.llm import words as W
 from cadenza.llm.storage import Scratch
 from cadenza.llm.token_files import file_options
-from cadenza.llm.tokens import TextEncoder, with_checksums
+from cadenza.llm.tokens import shared_encoder, with_checksums
 
 PIECE = "part int, doc_id long, piece int, start long, length long, turn long, ids array<int>"
 
@@ -106,7 +106,7 @@ def cut_documents(docs: DataFrame, tokenizer: bytes, capacity: int) -> DataFrame
     Only longer documents are cut; their first piece takes what is over.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, turns = TextEncoder(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        encoder, part, turns = shared_encoder(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in W.small_slices(batches):
             rows, pieces = [], []
             for doc, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):

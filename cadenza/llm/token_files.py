@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm import words as W
-from cadenza.llm.tokens import TextEncoder
+from cadenza.llm.tokens import shared_encoder
 
 ROW = "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>"
 
@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, **layout: in
     first and repeated ids by text.  An empty table gives files without rows.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = TextEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, start = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in W.small_slices(batches):
             ids = encoder.encode(batch.column("text").to_pylist())
             n = np.array([len(x) for x in ids], np.int64)
@@ -57,7 +57,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, **layout: in
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (tokens of all documents before it), n_tokens and ids of each document below ``path``."""
     files = spark.read.schema(ROW).parquet(path)
-    # One row for each file, so its window stays small.
+    # One row for each file, small enough for one window and a broadcast.
     before = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return files.join(before, "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")

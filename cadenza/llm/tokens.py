@@ -7,10 +7,13 @@ once.  The ids equal those of the whole text.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
+import sys
 import zlib
 from collections.abc import Iterable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 END_OF_TEXT = 2
-#: Distinct pieces that a task keeps encoded.
-CACHED_PIECES = 600_000
+#: Pieces that a worker process keeps encoded, twice at most: those of late and those before.
+CACHED_PIECES = 300_000
 
-_ODD_SPACE = re.compile(r" (?=\s|$)")
+_ODD_SPACE = re.compile(r" (?=\s|\Z)")
+_MARKS = re.compile(r"[!-/:-@\[-`{-~]+\Z")
 
 
 class TextEncoder:
@@ -37,22 +41,32 @@ class TextEncoder:
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.pieces: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
     def learn(self, pieces: set[str]) -> None:
         """Have the ids of all ``pieces``, each after a space, at hand as int32 bytes."""
-        missing = pieces.difference(self.pieces)
-        if len(self.pieces) + len(missing) > CACHED_PIECES:
-            self.pieces.clear()
-            missing = pieces
-        plain = []
-        for piece in missing:
-            if " " in piece:
-                self.pieces[piece] = self._ids(" " + piece).tobytes()
+        if len(self.pieces) > CACHED_PIECES:
+            self.before, self.pieces = self.pieces, {}
+        self._encode(pieces.difference(self.pieces))
+
+    def _encode(self, missing: set[str]) -> None:
+        known = missing & self.before.keys()
+        self.pieces.update({piece: self.before[piece] for piece in known})
+        plain, marked = [], []
+        for piece in missing - known:
+            marks = _MARKS.search(piece)
+            if marks and piece[:marks.start()].isalpha():
+                marked.append((piece, piece[:marks.start()], marks[0]))  # letters and marks are never joined
+            elif " " in piece:
+                self.pieces[piece] = self._ids(" " + piece)
             else:
                 plain.append(piece)
+        if marked:
+            self._encode({stem for _, stem, _ in marked}.difference(self.pieces, plain))
         # Many at a time: among them, only the first token of a piece has a space.
         lines = [" " + " ".join(plain[i:i + 200]) for i in range(0, len(plain), 200)]
         if lines:
@@ -60,14 +74,31 @@ class TextEncoder:
             at = np.append(np.flatnonzero(self.after_space[ids]), len(ids)) * 4
             ids, at = ids.tobytes(), at.tolist()
             self.pieces.update(zip(plain, map(ids.__getitem__, map(slice, at, at[1:]))))
+        for piece, stem, marks in marked:
+            if marks not in self.marks:
+                self.marks[marks] = self._ids(marks)
+            self.pieces[piece] = self.pieces[stem] + self.marks[marks]
 
     def encode(self, texts: list[str | None], end: int = END_OF_TEXT) -> list[np.ndarray]:
         """int32 ids of each whole text, then ``end``; NULL is an empty text."""
         cut = [_words(text or "") for text in texts]
-        self.learn({piece for _, *pieces in cut for piece in pieces})
-        last = np.int32(end).tobytes()
-        return [np.frombuffer(b"".join([self._ids(head).tobytes() if head else b"", *map(self.pieces.__getitem__, pieces), last]), np.int32)
-                for head, *pieces in cut]
+        heads = [pieces.pop(0) for pieces in cut]
+        self.learn(set().union(*cut))
+        ids_of, last = self.pieces.__getitem__, np.int32(end).tobytes()
+        return [np.frombuffer((self._ids(head) if head else b"") + b"".join(map(ids_of, pieces)) + last, np.int32)
+                for head, pieces in zip(heads, cut)]
+
+
+def shared_encoder(tokenizer: bytes) -> TextEncoder:
+    """The encoder of this worker process, which serves many tasks one after the other.
+
+    Task functions are new in each task, so it is kept on a module of its own.
+    """
+    kept = sys.modules.setdefault("cadenza text encoders", ModuleType("encoders")).__dict__
+    name = hashlib.sha256(tokenizer).hexdigest()
+    if name not in kept:
+        kept[name] = TextEncoder(tokenizer)
+    return kept[name]
 
 
 def _words(text: str) -> list[str]:
