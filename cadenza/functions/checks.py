@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cadenza.specs import TableSpec
 
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"[+-]?[0-9]+(\.[0-9]+)?"
 
 
 def _typed_and_reason(raw: Column, column) -> tuple[Column, Column]:
@@ -36,7 +36,7 @@ def _typed_and_reason(raw: Column, column) -> tuple[Column, Column]:
         reason = (F.when(missing, F.lit("missing_required"))
                   .when(too_long, F.lit("too_long")))
         return typed, reason
-    numeric_text = raw.rlike(NUMBER_PATTERN)
+    numeric_text = raw.rlike(rf"\A{NUMBER_PATTERN}\z")  # $ would let a final line end pass
     if column.type == "bigint":
         typed = raw.try_cast("decimal(38,0)").try_cast("bigint")
     else:

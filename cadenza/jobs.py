@@ -362,7 +362,7 @@ def catalog_answer_run_job(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_track_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the delivered lines table through the track load until caught up."""
-    lines = stream.read_stream(spark, root, stream.LINES_SCHEMA, "delivery_lines.parquet")
+    lines = stream.stream_table(spark, root, "delivery_lines", stream.LINES_SCHEMA)
     out = fresh_path(spark, "track_stream")
     stream.start_track_load(lines, out, out + "/_checkpoint").awaitTermination()
     return stream.loaded_rows(spark, out, "track")
@@ -370,7 +370,7 @@ def incremental_track_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_delivery_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the delivered lines table through the catalogue load until caught up."""
-    lines = stream.read_stream(spark, root, stream.LINES_SCHEMA, "delivery_lines.parquet")
+    lines = stream.stream_table(spark, root, "delivery_lines", stream.LINES_SCHEMA)
     out = fresh_path(spark, "delivery_stream")
     stream.start_delivery_load(lines, out, out + "/_checkpoint").awaitTermination()
     return stream.load_status_rows(spark, out)
@@ -378,7 +378,7 @@ def incremental_delivery_load_job(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_track_changes_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream staged track changes into the track table until caught up."""
-    changes = stream.read_stream(spark, root, stream.STAGING_SCHEMA, "track_staging.parquet")
+    changes = stream.stream_table(spark, root, "track_staging", stream.STAGING_SCHEMA)
     out = fresh_path(spark, "track_upsert")
     stream.start_track_upsert(changes, out, out + "/_checkpoint").awaitTermination()
     return stream.current_tracks(spark, read_table(spark, root, "track"), out)

@@ -1,10 +1,8 @@
 """Repeating rows by a count without a hot task.
 
-A weighted row (``n`` copies) is expanded with ``explode`` inside the task
-that holds it.  A row with a very large count would make one task emit all
-of its copies, so counts above ``chunk`` are first cut into chunks of at most
-``chunk`` copies, the chunk rows are spread over the cluster by a shuffle,
-and each chunk is expanded where it lands.
+A row with a very large count would make one task emit all of its copies.  So
+every count is cut into chunks, the chunks are spread over the cluster, and
+each is expanded where it lands.
 """
 
 from __future__ import annotations
@@ -15,18 +13,16 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK = 100_000
 
 
-def repeat_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Each row of ``df`` repeated ``count_col`` times (rows with a count below 1 vanish)."""
-    count = F.col(count_col)
-    one = F.lit(1)
-    small = (df.where(count <= chunk)
-             .select("*", F.explode(F.sequence(one, F.greatest(count, one))).alias("__copy"))
-             .where(F.col("__copy") <= count))
-    chunks = F.sequence(F.lit(0), ((count - one) / F.lit(chunk)).cast("bigint"))
-    large = (df.where(count > chunk)
-             .select("*", F.explode(chunks).alias("__chunk"))
-             .repartition(F.xxhash64(*df.columns, F.col("__chunk")))
-             .select("*", F.explode(F.sequence(
-                 one, F.least(F.lit(chunk), count - F.col("__chunk") * chunk))).alias("__copy"))
-             .drop("__chunk"))
-    return small.unionByName(large).drop("__copy")
+def repeat_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK,
+                number: str | None = None) -> DataFrame:
+    """Each row of ``df`` repeated ``count_col`` times (rows with a count below 1 vanish).
+
+    With ``number``, a column of that name counts the copies of a row from 0.
+    """
+    count, first = F.col(count_col).cast("bigint"), F.col("__chunk") * chunk
+    copies = F.sequence(first, F.least(first + chunk, count) - 1)
+    repeated = (df.where(count >= 1)
+                .select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((count - 1) / chunk))).alias("__chunk"))
+                .repartition(F.xxhash64(*df.columns, F.col("__chunk")))
+                .select(*df.columns, F.explode(copies).alias(number or "__copy")))
+    return repeated if number else repeated.drop("__copy")

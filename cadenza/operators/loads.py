@@ -208,7 +208,7 @@ def _checks_sql(spec: TableSpec, field) -> tuple[list[str], str, str]:
 
     ``field(i)`` gives the SQL of the text bound to column i (0-based).
     """
-    pattern = NUMBER_PATTERN.strip("^$")
+    pattern = NUMBER_PATTERN
     typed, reasons = [], []
     for i, column in enumerate(spec.columns):
         raw = field(i)

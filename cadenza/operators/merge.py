@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.tables import replace_table, write_new_table
+from cadenza.operators.tables import swap_in, write_new_table
 
 
 def latest_versions(staging: DataFrame, key: str, order_col: str,
@@ -60,18 +60,20 @@ def apply_merge(target_path: str, staging_path: str, unmatched_path: str, work_p
     """Merge the stored staging table into the stored target and empty the staging table.
 
     The merged rows and the unmatched versions are written to new paths first;
-    only then is the target replaced and the staging table emptied, so a
-    failure while computing the merge changes neither table.  Returns the
-    unmatched versions.
+    only then do they and an empty staging table take the old tables' places,
+    so a failure while computing or writing the merge changes neither table.
+    The old ones are kept beside them (see ``swap_in``).  Returns the unmatched
+    versions.
     """
     target = spark.read.parquet(target_path)
     staging = spark.read.parquet(staging_path)
     merged, unmatched = merge_latest(target, staging, key, order_col)
-    merged_copy = write_new_table(merged, work_path)
+    write_new_table(merged, work_path)
     unmatched_copy = write_new_table(unmatched, unmatched_path)
-    replace_table(merged_copy, target_path)
-    empty = spark.createDataFrame([], staging.schema)
-    replace_table(empty, staging_path)
+    emptied = f"{work_path.rstrip('/')}-staging"
+    write_new_table(spark.createDataFrame([], staging.schema), emptied)
+    swap_in(spark, work_path, target_path)
+    swap_in(spark, emptied, staging_path)
     return unmatched_copy
 
 

@@ -8,9 +8,10 @@ the lineage of long plans.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,6 +21,26 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def swap_in(spark: SparkSession, new_path: str, path: str) -> str:
+    """Put the finished table at ``new_path`` in the place of the one at ``path``.
+
+    Both are renamed, so readers see either table whole, and a failure leaves
+    the old one where it was.  Returns the path to which the old table moved;
+    it is the caller's to delete.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    old_path = f"{path.rstrip('/')}-before-{uuid.uuid4().hex[:12]}"
+    new, current, old = (jvm.org.apache.hadoop.fs.Path(p) for p in (new_path, path, old_path))
+    files = current.getFileSystem(conf)
+    if not files.rename(current, old):
+        raise OSError(f"can't move {path} aside")
+    if not files.rename(new, current):
+        files.rename(old, current)
+        raise OSError(f"can't move {new_path} to {path}")
+    spark.catalog.refreshByPath(path)
+    return old_path
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to the table at ``path`` (created on first use)."""
     df.write.mode("append").parquet(path)

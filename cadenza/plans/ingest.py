@@ -9,8 +9,8 @@ rejects and report failed files.
 * ``append_tolerant`` -- tracks record by record, rejects to quarantine.
 * ``load_new_files`` -- every kind, skipping files an earlier run loaded.  The
   batch's rows are written under ``batch=<id>`` and the file log is written
-  last, so a run that stops half-way is simply redone: its partial batch
-  folder is overwritten by the rerun, never added to.
+  last, so a run that stops half-way is simply redone: readers pass over a
+  batch that the log doesn't name.
 * ``migrate_stored_table`` -- copy a stored table into a new column layout
   by name, then swap it in.
 * ``append_by_header`` -- tracks bound by their files' own headers, rejects
@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators import loads
-from cadenza.operators.tables import append_table, migrate_by_name, replace_table
-from cadenza.session import path_exists, remove_own_folder
+from cadenza.operators.tables import append_table, migrate_by_name, replace_table, swap_in
+from cadenza.session import path_exists
 from cadenza.sources.delivery import as_records
 from cadenza.specs import CATALOG, TRACK, TableSpec
 from cadenza.streaming.incremental import current_tracks
@@ -50,7 +50,7 @@ def append_tolerant(lines: DataFrame, table_path: str, quarantine_path: str,
     append_table(loads.load_tolerant(recs, spec).select(*spec.column_names), table_path)
     rejects = loads.tolerant_rejects(recs, spec)
     append_table(rejects, quarantine_path)
-    return lines.sparkSession.read.parquet(quarantine_path).count()
+    return rejects.count()
 
 
 def load_new_files(lines: DataFrame, out_dir: str, batch_id: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def load_new_files(lines: DataFrame, out_dir: str, batch_id: str | None = None)
     """
     spark = lines.sparkSession
     out = out_dir.rstrip("/")
-    batch = batch_id or uuid.uuid4().hex[:12]
+    batch = batch_id or "b" + uuid.uuid4().hex[:12]
     log_path = f"{out}/loaded_files"
     if path_exists(spark, log_path):
         done = spark.read.parquet(log_path).select("file_name")
@@ -82,9 +82,11 @@ def load_new_files(lines: DataFrame, out_dir: str, batch_id: str | None = None)
 def loaded_table(lines_out_dir: str, name: str, spark) -> DataFrame:
     """All rows ``load_new_files`` wrote for table ``name``."""
     path = f"{lines_out_dir.rstrip('/')}/{name}"
-    if not path_exists(spark, path):
+    if not path_exists(spark, path) or not path_exists(spark, f"{lines_out_dir.rstrip('/')}/loaded_files"):
         return spark.createDataFrame([], CATALOG[name].schema)
-    return spark.read.parquet(path).select(*CATALOG[name].column_names)
+    # A run that stopped before its log was written left a batch that doesn't count.
+    done = spark.read.parquet(f"{lines_out_dir.rstrip('/')}/loaded_files").select("batch").distinct()
+    return spark.read.parquet(path).join(done, "batch", "left_semi").select(*CATALOG[name].column_names)
 
 
 def migrate_stored_table(spark, table_path: str, target_columns, renames,
@@ -92,14 +94,14 @@ def migrate_stored_table(spark, table_path: str, target_columns, renames,
     """Copy the table at ``table_path`` into ``target_columns`` by name and swap it in.
 
     The copy is written to ``staging_path`` (a new path) first, so the old
-    table stays intact until the copy is complete; it is then replaced.
+    table stays intact until the copy is complete; the two then change places,
+    and the old one is kept beside it (see ``swap_in``).
     """
     old = spark.read.parquet(table_path)
     copy = migrate_by_name(old, target_columns, renames)
     copy.write.mode("errorifexists").parquet(staging_path)
-    swapped = replace_table(spark.read.parquet(staging_path), table_path)
-    remove_own_folder(spark, staging_path)  # written by this call above
-    return swapped
+    swap_in(spark, staging_path, table_path)
+    return spark.read.parquet(table_path)
 
 
 def append_by_header(lines: DataFrame, table_path: str, quarantine_path: str,

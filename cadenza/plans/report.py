@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.delimited import EXPORT_DIALECT, Dialect, render_line
 from cadenza.functions.text import concat_text, number_to_text, quote_text
+from cadenza.operators.expand import repeat_rows
 from cadenza.plans import questions as Q
 from cadenza.plans.wide import WEIGHT
 from cadenza.session import work_dir
@@ -110,43 +111,33 @@ def report_order():
 def number_in_order(df: DataFrame, order, column: str = "line_no") -> DataFrame:
     """Number the rows of ``df`` 1..n under ``order``, fully distributed.
 
-    The globally sorted rows are checkpointed with an id that encodes the
-    partition and the position inside it, which fixes the order even if a
-    task is retried.  Per-partition row counts (one row per partition) give
-    each partition its starting offset.
+    Identical rows are counted first, so that only distinct rows are sorted: a
+    long run of equal rows burdens no task, and a retried task gives the same
+    order.  Per-partition row counts (one row per partition) give each
+    partition of the checkpointed order its starting offset.
     """
     work_dir(df.sparkSession)  # checkpoints go to the shared work folder
-    # Rows equal under ``order`` are interchangeable; a last, unique sort key
-    # lets the range partitioner spread a long run of them over many tasks.
-    tie = F.monotonically_increasing_id()
-    ordered = (df.withColumn("__tie", tie).orderBy(*order, F.col("__tie"))
-               .drop("__tie").withColumn("__row_id", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
-    part = F.shiftright(F.col("__row_id"), 33)
-    offsets = (ordered.groupBy(part.alias("__part")).count()
-               .withColumn("__offset",
-                           F.sum("count").over(Window.orderBy("__part")) - F.col("count"))
-               .select("__part", "__offset"))
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    ordered = (distinct.orderBy(*order, *df.columns)
+               .withColumn("__row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+               .withColumn("__part", F.shiftright(F.col("__row_id"), 33)))
+    offsets = (ordered.groupBy("__part").agg(F.sum("__n").alias("n"))
+               .select("__part", (F.sum("n").over(Window.orderBy("__part")) - F.col("n")).alias("__offset")))
+    inside = F.sum("__n").over(Window.partitionBy("__part").orderBy("__row_id")) - F.col("__n")
     # One row per partition of the sorted data: a bounded broadcast.
-    numbered = ordered.join(F.broadcast(offsets), part == F.col("__part"))
-    position = F.col("__row_id").bitwiseAND(F.lit((1 << 33) - 1))
-    return numbered.withColumn(column, (F.col("__offset") + position + 1).cast("bigint")) \
-        .drop("__row_id", "__part", "__offset")
-
-
-# File systems whose ``concat`` joins files by metadata alone.
-CONCAT_SCHEMES = ("hdfs",)
+    placed = (ordered.withColumn("__inside", inside).join(F.broadcast(offsets), "__part")
+              .select(*df.columns, "__n", (F.col("__offset") + F.col("__inside") + 1).alias("__first")))
+    return repeat_rows(placed, "__n", number="__copy").select(
+        *df.columns, (F.col("__first") + F.col("__copy")).cast("bigint").alias(column))
 
 
 def write_single_text_file(lines: DataFrame, target: str, overwrite: bool = False,
                            order=None) -> None:
     """Write ``lines.line`` as exactly one uncompressed text file at ``target``.
 
-    Rows are written in partition order (already globally ordered partitions,
-    such as ``number_in_order``'s output), or sorted by ``order`` first.  On a
-    file system with a metadata-only ``concat`` (HDFS) the partitions are
-    written in parallel and joined into one file; elsewhere one task writes
-    the file.  An existing file is replaced only with ``overwrite``.
+    Rows are sorted by ``order``, or written in partition order without one.
+    One file takes one writer; ``export_answer_parts`` writes large reports in
+    parallel.  An existing file is replaced only with ``overwrite``.
     """
     spark: SparkSession = lines.sparkSession
     jvm = spark.sparkContext._jvm
@@ -158,30 +149,15 @@ def write_single_text_file(lines: DataFrame, target: str, overwrite: bool = Fals
         raise FileExistsError(f"{target} exists; pass overwrite=True to replace it")
     if order is not None:
         lines = lines.orderBy(*order)
-    parallel = fs.getScheme() in CONCAT_SCHEMES
     parts_dir = f"{target}.parts-{uuid.uuid4().hex[:12]}"
-    out = lines.select("line") if parallel else lines.select("line").coalesce(1)
-    out.write.option("compression", "none").option("lineSep", "\n").text(parts_dir)
+    lines.select("line").coalesce(1).write.option("compression", "none").option("lineSep", "\n").text(parts_dir)
     parts_path = hpath(parts_dir)
-    # Part files are named by partition index, so their name order is line order.
-    part_files = sorted((st.getPath() for st in fs.listStatus(parts_path)
-                         if st.getPath().getName().startswith("part-")),
-                        key=lambda path: path.getName())
-    if not part_files:
-        raise RuntimeError("the writer produced no part file")
-    if len(part_files) > 1:
-        if not parallel:
-            raise RuntimeError(f"expected one part file, found {len(part_files)}")
-        sources = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Path,
-                                                        len(part_files) - 1)
-        for i, path in enumerate(part_files[1:]):
-            sources[i] = path
-        fs.concat(part_files[0], sources)
+    part, = (st.getPath() for st in fs.listStatus(parts_path) if st.getPath().getName().startswith("part-"))
     rename = jvm.org.apache.hadoop.fs.Options.Rename
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE if overwrite else rename.NONE
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target_path.toUri(), conf)
-    context.rename(part_files[0], target_path, options)
+    context.rename(part, target_path, options)
     # The local file system keeps a checksum beside each file it wrote; the one
     # that moved along with the part file is ours, and the answer stays one file.
     checksum = hpath(target_path.getParent(), f".{target_path.getName()}.crc")
@@ -217,7 +193,7 @@ def export_answer_parts(report: DataFrame, folder: str) -> None:
 def export_answer_file(report: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
     """Write the report to ``target`` as one text file; return (line_no, line) in file order."""
     numbered = number_in_order(render_lines(report), report_order())
-    write_single_text_file(numbered, target, overwrite)
+    write_single_text_file(numbered, target, overwrite, [F.col("line_no")])
     return numbered.select("line_no", "line")
 
 

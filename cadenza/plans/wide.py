@@ -35,7 +35,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.operators.joins import heavy_keys, salted_left_join
 from cadenza.operators.tables import replace_table
 
 WIDE_COLUMNS = (
@@ -96,26 +95,17 @@ def named_memberships(tables: Mapping[str, DataFrame]) -> DataFrame:
             .select("member_track_id", "playlist_id", "playlist_name"))
 
 
-def build_track_wide(tables: Mapping[str, DataFrame], *, hot_rows: int = 10_000,
-                     max_hot_keys: int = 10_000, salt_buckets: int = 16,
-                     hot_sample: float | None = 0.01) -> DataFrame:
+def build_track_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Flatten track, album, artist, genre, media_type, playlist_track and playlist.
 
-    ``hot_rows`` is the row count from which a track counts as hot; at most
-    ``max_hot_keys`` hot tracks are spread over ``salt_buckets`` tasks each
-    (see ``salted_left_join``).  Hot tracks are found on a ``hot_sample``
-    fraction of the memberships (``None`` counts them all).
+    Tracks meet their memberships in an inner join, in which adaptive execution
+    can split a hot track on either side; tracks without any are added after.
     """
     enriched = track_dimensions(tables)
-    named = named_memberships(tables)
-    # track -> memberships: a track in very many playlists is hot on the right
-    # side.  Hot tracks are counted on the membership table itself; each of its
-    # track ids occurs at least as often among the named memberships.
-    member_ids = tables["playlist_track"].select(F.col("track_id").alias("member_track_id"))
-    hot_tracks = heavy_keys(member_ids, "member_track_id", hot_rows, max_hot_keys, hot_sample)
-    wide = salted_left_join(enriched, named, "track_id", "member_track_id",
-                            skewed_side="right", buckets=salt_buckets, hot_keys=hot_tracks)
-    return wide.select(*WIDE_COLUMNS)
+    matched = enriched.join(named_memberships(tables), F.col("track_id") == F.col("member_track_id"))
+    members = tables["playlist_track"].select(F.col("track_id").alias("member_track_id")).distinct()
+    alone = enriched.join(members, F.col("track_id") == F.col("member_track_id"), "left_anti")
+    return matched.select(*WIDE_COLUMNS).unionByName(alone, allowMissingColumns=True).select(*WIDE_COLUMNS)
 
 
 def wide_rows_per_track(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -152,7 +152,7 @@ def read_quoted_csv(spark: SparkSession, location: str, column_names, dialect: D
 
 
 def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read delivered ``.csv`` files under ``location`` into the lines table.
+    """Read delivered ``.csv`` files under ``location``, compressed or not, into the lines table.
 
     Files are read line by line in ordinary, splittable scans (only ``\\n``
     ends a line, so a CR before it stays part of the line).  A line's number
@@ -161,7 +161,7 @@ def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
     neither a file nor its lines ever pass through one task.  ``arrived_at``
     is the file's modification time.
     """
-    scan = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+    scan = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv*")
             .text(location, lineSep="\n")
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_block_start").alias("block"),
@@ -178,6 +178,7 @@ def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
     base = location.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), F.lit("^.*?" + _escape_regex(base.split("://")[-1])),
                            F.lit(""))
+    rel = F.regexp_replace(rel, F.lit(r"\.csv\.\w+$"), F.lit(".csv"))
     return numbered.select(
         rel.alias("file_name"),
         (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("bigint").alias("line_no"),

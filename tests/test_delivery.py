@@ -281,3 +281,20 @@ def test_read_delivery_lines_numbers_lines_across_splits(spark, scratch):
     assert [n for n, _ in got] == list(range(1, 401))
     assert got[0][1] == "GenreId,Name\r"
     assert all(line == f"{n - 1},Genre number {n - 1}\r" for n, line in got[1:])
+
+
+def test_compressed_files_are_delivered_too(spark, scratch):
+    import gzip
+    with gzip.open(f"{scratch}/Genre.csv.gz", "wt") as file:
+        file.write("Id,Name\n1,Rock\n")
+    rows = delivery.read_delivery_lines(spark, scratch).orderBy("line_no").collect()
+    assert [(r.file_name, r.line_no, r.line) for r in rows] == [("Genre.csv", 1, "Id,Name"), ("Genre.csv", 2, "1,Rock")]
+
+
+def test_number_with_a_line_end_is_no_number(spark):
+    from cadenza.functions.checks import NUMBER_PATTERN, _typed_and_reason
+    from cadenza.specs import TRACK
+    column = next(c for c in TRACK.columns if c.type == "bigint")
+    reason = _typed_and_reason(F.col("raw"), column)[1]
+    rows = spark.createDataFrame([("10",), ("10\r",), ("10\n",)], "raw string").select(reason.alias("r")).collect()
+    assert [r.r for r in rows] == [None, "not_a_number", "not_a_number"], NUMBER_PATTERN

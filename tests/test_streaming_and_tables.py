@@ -12,6 +12,7 @@ from cadenza.plans import diagnostics as DG
 from cadenza.plans import questions as Q
 from cadenza.plans import wide as W
 from cadenza.sources import delivery as DL
+from cadenza.sources.tables import read_catalog
 from cadenza.streaming import incremental as S
 from cadenza.specs import SPEC_BY_KIND
 from conftest import DATA_DIR
@@ -267,3 +268,22 @@ def test_track_stream_skips_a_redelivered_file(spark, scratch):
         stream = S.read_stream(spark, landing + "/*", S.LINES_SCHEMA)
         S.start_track_load(stream, out, checkpoint).awaitTermination()
     assert rows_of(S.loaded_rows(spark, out, "track")) == rows_of(loads.load_tolerant(one_file))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_every_file_of_a_table(spark, scratch, parts):
+    for name in ("delivery_lines", "track_staging", "track"):
+        spark.read.parquet(f"{SF}/{name}.parquet").repartition(parts).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.incremental_track_load_job, jobs.incremental_delivery_load_job, jobs.upsert_track_changes_stream_job):
+        assert sorted(map(str, job(spark, scratch).collect())) == sorted(map(str, job(spark, SF).collect()))
+
+
+def test_track_in_many_missing_playlists(spark):
+    tables = read_catalog(spark, SF)
+    track = tables["track"].first().track_id
+    plain = W.track_dimensions(tables)
+    rows = plain.where(F.col("track_id") == track).count()
+    missing = spark.range(5000).select((-1 - F.col("id")).alias("playlist_id"), F.lit(track).alias("track_id"))
+    wide = W.build_track_wide(tables | {"playlist_track": missing})
+    assert wide.where(F.col("track_id") == track).count() == rows * 5000
+    assert wide.count() == plain.count() + rows * 4999
