@@ -22,7 +22,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 UNDETERMINED = "und"
 #: Word scores that a task keeps at hand.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 50_000
 
 
 def grams(word: str, size: int) -> list[str]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cadenza.llm import words as W
+from cadenza.llm.storage import use_small_batches
 
 
 def add_columns(table: DataFrame, make: Callable[[], Callable[[pa.Array], list[pa.Array]]], new: str, column: str = "text") -> DataFrame:
@@ -19,6 +20,7 @@ def add_columns(table: DataFrame, make: Callable[[], Callable[[pa.Array], list[p
     into the new columns.  All other columns pass through untouched; columns
     that share a name with a new one are replaced.
     """
+    use_small_batches(table.sparkSession)
     added = StructType.fromDDL(new)
     packed = table.select(F.struct("*").alias("row"))
 

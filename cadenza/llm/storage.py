@@ -7,11 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from cadenza.session import fresh_path, remove_own_folder
 
 
+#: Whole texts are large rows, so that few of them make a batch for Python.
+BATCH_ROWS = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have this session hand texts to Python in batches of BATCH_ROWS rows at most."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 class Scratch:
     """Tables that one run writes under the work folder and may drop again."""
 
     def __init__(self, spark: SparkSession):
         self.spark, self.paths = spark, {}
+        use_small_batches(spark)
 
     def store(self, table: DataFrame, name: str, **options: str) -> DataFrame:
         path = fresh_path(self.spark, name)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm import words as W
+from cadenza.llm.storage import use_small_batches
 from cadenza.llm.tokens import shared_encoder
 
 ROW = "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>"
@@ -50,6 +51,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: bytes, **layout: in
             ], names=["part", "doc_id", "start_in_part", "n_tokens", "ids"])
             start += int(n.sum())
 
+    use_small_batches(docs.sparkSession)
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
     ordered.sortWithinPartitions("doc_id", "text").mapInArrow(encode, ROW).write.options(**file_options(**layout)).parquet(path)
 

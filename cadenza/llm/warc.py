@@ -26,6 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm.storage import use_small_batches
+
 BLOCK_LINES = 2000
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 BLOCK = "first_key string, file string, offset long, length long"
@@ -102,6 +104,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     payloads are all responses.  A NULL html is an empty payload, a NULL url has
     an empty key.  Repeated page_ids with one payload: one row is the response.
     """
+    use_small_batches(pages.sparkSession)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("same", F.when(F.octet_length("html") >= least_bytes, F.sha2("html", 256)))
     first = pages.groupBy("same").agg(F.min("page_id").alias("first"))
