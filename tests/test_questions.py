@@ -4,10 +4,9 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators.joins import heavy_keys
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
-from cadenza.plans.wide import build_track_wide, track_grain
+from cadenza.plans.wide import build_track_wide, named_memberships, track_dimensions, track_grain
 from helpers import catalog_frames
 
 D = decimal.Decimal
@@ -86,19 +85,16 @@ def test_report_and_counts(wide):
     assert counts[4] == (3, 1) and counts[7] == (1, 0)
 
 
-def test_salted_join_equals_plain_join(spark):
-    """Salting the hot track keeps every row of the plain left join."""
+def test_wide_rows_equal_plain_left_join(spark):
+    """Matched and unmatched tracks together are the rows of one left join."""
     rows = dict(SMALL)
     rows["playlist"] = [(p, f"List {p % 3}") for p in range(1, 40)] + [(5, "List 5 again")]
     rows["playlist_track"] = ([(p, 100) for p in range(1, 40)] + [(p, 101) for p in range(1, 5)]
                               + [(1, 100), (77, 102)])
     tables = catalog_frames(spark, rows)
-    members = tables["playlist_track"].select(F.col("track_id").alias("t"))
-    assert [r["__hot_key"] for r in heavy_keys(members, "t", 3, 10).collect()] == [100, 101]
-    salted = build_track_wide(tables, hot_rows=3, salt_buckets=4, hot_sample=None)
-    sampled = build_track_wide(tables, hot_rows=3, salt_buckets=4, hot_sample=0.5)
-    plain = build_track_wide(tables, hot_rows=10**9, hot_sample=None)
-    assert sorted(map(str, salted.collect())) == sorted(map(str, plain.collect()))
-    assert sorted(map(str, sampled.collect())) == sorted(map(str, plain.collect()))
+    wide = build_track_wide(tables)
+    plain = track_dimensions(tables).join(
+        named_memberships(tables), F.col("track_id") == F.col("member_track_id"), "left")
+    assert sorted(map(str, wide.collect())) == sorted(map(str, plain.select(*wide.columns).collect()))
     # Track 100: 40 memberships, one to a playlist id held twice; then 4, 1 and 1 rows.
-    assert salted.count() == 41 + 4 + 1 + 1
+    assert wide.count() == 41 + 4 + 1 + 1
