@@ -3,7 +3,8 @@
 Every job reads the tables it needs from ``root`` (one ``NAME.parquet``
 dataset per table), composes the library's plans and returns a DataFrame.
 Jobs that read an intermediate result many times store it first under the
-session's work folder (``spark.checkpoint.dir``).
+session's work folder (``spark.checkpoint.dir``).  Jobs that keep progress or
+replace their outputs use one folder there for each input table.
 """
 
 from __future__ import annotations
@@ -11,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.delimited import file_kind
 from cadenza.operators import loads, merge, quality
-from cadenza.operators.tables import rename_columns, replace_table, stamp_audit_columns
-from cadenza.plans import diagnostics, pipeline
+from cadenza.operators.tables import rename_columns, replace_table, stamp_audit_columns, write_new_table
+from cadenza.plans import diagnostics, ingest, pipeline
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
 from cadenza.plans.wide import (build_track_wide, named_memberships, store_track_wide,
                                 track_dimensions, track_grain, weighted_tracks)
-from cadenza.session import fresh_path
+from cadenza.session import fresh_path, standing_path
 from cadenza.sources import delivery
 from cadenza.streaming import incremental as stream
 from cadenza.sources.tables import read_catalog, read_table
@@ -267,8 +269,7 @@ def land_raw_track_fields_job(spark: SparkSession, root: str) -> DataFrame:
 
 def triage_track_width_job(spark: SparkSession, root: str) -> DataFrame:
     """Track records that fit the nine declared columns or overflow them."""
-    lines = delivery_lines(spark, root)
-    return delivery.triage_width(delivery.land_raw_fields(lines, "Track"), lines)
+    return delivery.triage_width(delivery_lines(spark, root))
 
 
 def preview_album_file_job(spark: SparkSession, root: str) -> DataFrame:
@@ -281,10 +282,22 @@ def conform_track_types_job(spark: SparkSession, root: str) -> DataFrame:
     return loads.conform_track_types(delivery_lines(spark, root))
 
 
+def _load(spark: SparkSession, root: str, name: str, load: ingest.Load, output: str,
+          kind: str | None = None) -> DataFrame:
+    """Load delivered files (of one kind) that no earlier run of ``name`` did; return all of ``output``."""
+    lines = delivery_lines(spark, root)
+    if kind:
+        lines = lines.where(file_kind(F.col("file_name")) == kind)
+    out = standing_path(spark, name, f"{root}/delivery_lines.parquet")
+    ingest.load_new_files(lines, out, load)
+    return ingest.loaded_output(spark, out, output)
+
+
 def _strict_job(kind: str):
     """A job loading one kind's delivered files strictly."""
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return loads.load_strict(delivery_lines(spark, root), SPEC_BY_KIND[kind])
+        spec = SPEC_BY_KIND[kind]
+        return _load(spark, root, f"{spec.name}_strict_load", ingest.strict_load(spec), spec.name, kind)
     job.__name__ = f"load_{SPEC_BY_KIND[kind].name}_file_job"
     job.__doc__ = f"Strict load of delivered {kind} files: a file with a bad record loads nothing."
     return job
@@ -300,19 +313,18 @@ load_track_file_strict_job = _strict_job("Track")
 
 
 def load_track_tolerant_job(spark: SparkSession, root: str) -> DataFrame:
-    """Track records loaded one by one, bad values skipped."""
-    return loads.load_tolerant(delivery_lines(spark, root))
+    """Track records loaded one by one, bad ones to quarantine."""
+    return _load(spark, root, "track_load", ingest.tolerant_load, "track", "Track")
 
 
 def track_load_rejects_job(spark: SparkSession, root: str) -> DataFrame:
     """Track records the tolerant load skips, with column and reason."""
-    return loads.tolerant_rejects(delivery_lines(spark, root))
+    return _load(spark, root, "track_load", ingest.tolerant_load, "quarantine", "Track")
 
 
 def load_track_by_header_job(spark: SparkSession, root: str) -> DataFrame:
     """Track records bound by each file's own header names."""
-    loaded, _ = loads.load_by_header(delivery_lines(spark, root))
-    return loaded
+    return _load(spark, root, "track_header_load", ingest.by_header_load, "track", "Track")
 
 
 def reject_reason_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -326,18 +338,24 @@ def suspect_shifted_tracks_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_catalog_delivery_job(spark: SparkSession, root: str) -> DataFrame:
-    """Per delivered file: records, loaded, rejected and status."""
-    return loads.delivery_load_status(delivery_lines(spark, root))
+    """All seven tables loaded; per delivered file: records, loaded, rejected and status."""
+    return _load(spark, root, "catalog_load", ingest.catalog_load, "load_status")
 
 
 # --- maintenance and the full run ----------------------------------------------
 
 def merge_track_staging_job(spark: SparkSession, root: str) -> DataFrame:
-    """Track rows with their latest staged version applied (unmatched ids not inserted)."""
-    tables = read_catalog(spark, root, ("track", "track_staging"))
-    merged, _ = merge.merge_latest(tables["track"], tables["track_staging"],
-                                   "track_id", "updated_at")
-    return merged
+    """Track rows with their latest staged version applied (unmatched ids not inserted).
+
+    The tables below ``root`` stay as they are: the merge runs on copies in the
+    work folder, where it also leaves the unmatched versions.
+    """
+    folder = fresh_path(spark, "track_merge")
+    for name, table in read_catalog(spark, root, ("track", "track_staging")).items():
+        write_new_table(table, f"{folder}/{name}")
+    merge.apply_merge(f"{folder}/track", f"{folder}/track_staging", f"{folder}/unmatched",
+                      f"{folder}/merged", "track_id", "updated_at", spark)
+    return spark.read.parquet(f"{folder}/track")
 
 
 def rename_album_columns_job(spark: SparkSession, root: str) -> DataFrame:
@@ -354,7 +372,7 @@ def stamp_audit_columns_job(spark: SparkSession, root: str) -> DataFrame:
 def catalog_answer_run_job(spark: SparkSession, root: str) -> DataFrame:
     """Delivered lines to answer file; returns the file's numbered lines."""
     outputs = pipeline.run_catalog_answer(delivery_lines(spark, root),
-                                          fresh_path(spark, "catalog_run"))
+                                          standing_path(spark, "catalog_run", f"{root}/delivery_lines.parquet"))
     return outputs.answer_lines
 
 
@@ -363,7 +381,7 @@ def catalog_answer_run_job(spark: SparkSession, root: str) -> DataFrame:
 def incremental_track_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the delivered lines table through the track load until caught up."""
     lines = stream.stream_table(spark, root, "delivery_lines", stream.LINES_SCHEMA)
-    out = fresh_path(spark, "track_stream")
+    out = standing_path(spark, "track_stream", f"{root}/delivery_lines.parquet")
     stream.start_track_load(lines, out, out + "/_checkpoint").awaitTermination()
     return stream.loaded_rows(spark, out, "track")
 
@@ -371,7 +389,7 @@ def incremental_track_load_job(spark: SparkSession, root: str) -> DataFrame:
 def incremental_delivery_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the delivered lines table through the catalogue load until caught up."""
     lines = stream.stream_table(spark, root, "delivery_lines", stream.LINES_SCHEMA)
-    out = fresh_path(spark, "delivery_stream")
+    out = standing_path(spark, "delivery_stream", f"{root}/delivery_lines.parquet")
     stream.start_delivery_load(lines, out, out + "/_checkpoint").awaitTermination()
     return stream.load_status_rows(spark, out)
 
@@ -379,6 +397,6 @@ def incremental_delivery_load_job(spark: SparkSession, root: str) -> DataFrame:
 def upsert_track_changes_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream staged track changes into the track table until caught up."""
     changes = stream.stream_table(spark, root, "track_staging", stream.STAGING_SCHEMA)
-    out = fresh_path(spark, "track_upsert")
+    out = standing_path(spark, "track_upsert", f"{root}/track_staging.parquet")
     stream.start_track_upsert(changes, out, out + "/_checkpoint").awaitTermination()
-    return stream.current_tracks(spark, read_table(spark, root, "track"), out)
+    return ingest.write_current_tracks(spark, read_table(spark, root, "track"), out, f"{out}/track")

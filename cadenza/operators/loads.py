@@ -97,14 +97,16 @@ def header_bindings(lines: DataFrame, names: dict[str, str] = TRACK_HEADER_NAMES
 
 
 def load_by_header(lines: DataFrame, spec: TableSpec = TRACK,
-                   names: dict[str, str] = TRACK_HEADER_NAMES) -> tuple[DataFrame, DataFrame]:
+                   names: dict[str, str] = TRACK_HEADER_NAMES,
+                   recs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Tolerant load binding fields by each file's header names.
 
     Returns (typed rows, conformed records with reasons).  Files whose header is
-    not an ordering of exactly the expected names load nothing.
+    not an ordering of exactly the expected names load nothing.  ``recs`` may
+    supply the already split records of ``lines``.
     """
     bindings = header_bindings(lines, names, spec.file_kind).where(F.col("known_header"))
-    recs = as_records(lines).where(F.col("kind") == spec.file_kind)
+    recs = as_records(recs if recs is not None else lines).where(F.col("kind") == spec.file_kind)
     # One row per file on the right: small next to the records; AQE broadcasts it.
     bound = recs.join(bindings, "file_name")
     by_column = {column: header for header, column in names.items()}
@@ -125,10 +127,10 @@ def unknown_header_files(lines: DataFrame, names: dict[str, str] = TRACK_HEADER_
 
 def suspect_shifted_tracks(lines: DataFrame) -> DataFrame:
     """Loaded track records with a width other than 9 or a file not in the current layout."""
-    loaded = load_tolerant(lines).select(*KEY, "track_id")
-    widths = as_records(lines).select(*KEY, "width")
+    recs = as_records(lines).where(F.col("kind") == TRACK.file_kind)
+    loaded = conform_records(recs, TRACK).where(F.col("reason").isNull())
     layouts = check_file_headers(lines).select("file_name", "layout")
-    return (loaded.join(widths, KEY).join(layouts, "file_name", "left")
+    return (loaded.join(layouts, "file_name", "left")
             .where((F.col("width") != TRACK.width) | ~F.coalesce(
                 F.col("layout") == "current", F.lit(False)))
             .select(*KEY, "track_id", "width", "layout"))

@@ -61,7 +61,7 @@ def apply_merge(target_path: str, staging_path: str, unmatched_path: str, work_p
 
     The merged rows and the unmatched versions are written to new paths first;
     only then do they and an empty staging table take the old tables' places,
-    so a failure while computing or writing the merge changes neither table.
+    so a failed merge changes neither table.
     The old ones are kept beside them (see ``swap_in``).  Returns the unmatched
     versions.
     """
@@ -72,8 +72,12 @@ def apply_merge(target_path: str, staging_path: str, unmatched_path: str, work_p
     unmatched_copy = write_new_table(unmatched, unmatched_path)
     emptied = f"{work_path.rstrip('/')}-staging"
     write_new_table(spark.createDataFrame([], staging.schema), emptied)
-    swap_in(spark, work_path, target_path)
-    swap_in(spark, emptied, staging_path)
+    old_target = swap_in(spark, work_path, target_path)
+    try:
+        swap_in(spark, emptied, staging_path)
+    except Exception:
+        swap_in(spark, old_target, target_path)
+        raise
     return unmatched_copy
 
 

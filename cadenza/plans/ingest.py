@@ -1,121 +1,136 @@
 """Writing loads into stored tables.
 
-The loaders in ``cadenza.operators.loads`` compute typed rows; these jobs
-append them to stored tables (Parquet datasets at paths), quarantine
-rejects and report failed files.
-
-* ``append_strict`` -- one kind, whole file or nothing: rows of good files are
-  appended, the failed files are returned (and nothing of them is written).
-* ``append_tolerant`` -- tracks record by record, rejects to quarantine.
-* ``load_new_files`` -- every kind, skipping files an earlier run loaded.  The
-  batch's rows are written under ``batch=<id>`` and the file log is written
-  last, so a run that stops half-way is simply redone: readers pass over a
-  batch that the log doesn't name.
-* ``migrate_stored_table`` -- copy a stored table into a new column layout
-  by name, then swap it in.
-* ``append_by_header`` -- tracks bound by their files' own headers, rejects
-  to quarantine, files with an unknown header reported.
-* ``write_current_tracks`` -- store the track table as the upsert stream left it.
+The loaders in ``cadenza.operators.loads`` compute typed rows;
+``load_new_files`` appends them to stored tables (Parquet datasets in one
+folder) together with quarantined rejects and reports on the files.  What is
+loaded, and how strictly, is up to the ``Load`` it gets: ``strict_load``,
+``tolerant_load``, ``by_header_load`` or ``catalog_load``.
+
+Files that an earlier run loaded are skipped.  A run writes its rows under
+``batch=<id>`` and the list of loaded files last, so a run that stops half-way
+is simply redone: readers pass over a batch that the list doesn't name.
+
+``migrate_stored_table`` copies a stored table into a new column layout by name
+and swaps it in; ``write_current_tracks`` stores the track table as the upsert
+stream left it.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import loads
 from cadenza.operators.tables import append_table, migrate_by_name, replace_table, swap_in
-from cadenza.session import path_exists
+from cadenza.session import fresh_path, path_exists, remove_own_folder
 from cadenza.sources.delivery import as_records
 from cadenza.specs import CATALOG, TRACK, TableSpec
 from cadenza.streaming.incremental import current_tracks
 
+#: Lists the files whose load is finished, with their batch.
+LOG = "loaded_files"
 
-def append_strict(lines: DataFrame, spec: TableSpec, table_path: str) -> DataFrame:
-    """Append the typed rows of good files of ``spec``'s kind; return the failed files."""
-    recs = as_records(lines)
-    checked = loads.strict_checked(recs, spec)
-    failed = loads.failed_files(checked)
-    good = checked.join(failed, "file_name", "left_anti").select(*spec.column_names)
-    append_table(good, table_path)
-    return failed
 
+#: Turns the new lines and their records into named outputs, each with a file_name column.
+Load = Callable[[DataFrame, DataFrame], Mapping[str, DataFrame]]
 
-def append_tolerant(lines: DataFrame, table_path: str, quarantine_path: str,
-                    spec: TableSpec = TRACK) -> int:
-    """Append loadable track records, quarantine the rest; return the reject count."""
-    recs = as_records(lines)
-    append_table(loads.load_tolerant(recs, spec).select(*spec.column_names), table_path)
-    rejects = loads.tolerant_rejects(recs, spec)
-    append_table(rejects, quarantine_path)
-    return rejects.count()
 
+def strict_load(spec: TableSpec) -> Load:
+    """One kind, whole file or nothing: its table and ``failed_files``."""
+    def load(lines: DataFrame, recs: DataFrame) -> dict[str, DataFrame]:
+        return {spec.name: loads.load_strict(recs, spec),
+                "failed_files": loads.failed_files(loads.strict_checked(recs, spec))}
+    return load
 
-def load_new_files(lines: DataFrame, out_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Load every file of ``lines`` not loaded before into ``out_dir``; return their status.
 
-    Tables go to ``out_dir/<table>``, rejected track records to
-    ``out_dir/quarantine`` and per-file results to ``out_dir/load_status``;
-    ``out_dir/loaded_files`` lists what is done.
+def _with_counts(track: DataFrame, rejects: DataFrame) -> dict[str, DataFrame]:
+    return {TRACK.name: track, "quarantine": rejects,
+            "reject_counts": rejects.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejects"))}
+
+
+def tolerant_load(lines: DataFrame, recs: DataFrame) -> dict[str, DataFrame]:
+    """Tracks record by record: ``track``, ``quarantine`` and ``reject_counts`` per file."""
+    return _with_counts(loads.load_tolerant(recs), loads.tolerant_rejects(recs))
+
+
+def by_header_load(lines: DataFrame, recs: DataFrame) -> dict[str, DataFrame]:
+    """As ``tolerant_load`` with fields bound by header, and ``unknown_headers``: files not loaded."""
+    loaded, conformed = loads.load_by_header(lines, recs=recs)
+    rejects = conformed.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", F.col("text").alias("line"), "error_column", "reason")
+    return {**_with_counts(loaded, rejects), "unknown_headers": loads.unknown_header_files(lines)}
+
+
+def catalog_load(lines: DataFrame, recs: DataFrame) -> dict[str, DataFrame]:
+    """Every kind under its own policy: the seven tables, ``quarantine`` and ``load_status``."""
+    return {**loads.load_catalog_tables(recs), "quarantine": loads.tolerant_rejects(recs),
+            "load_status": loads.delivery_load_status(lines, recs)}
+
+
+def load_new_files(lines: DataFrame, out_dir: str, load: Load = catalog_load) -> DataFrame:
+    """Append what ``load`` makes of the files of ``lines`` that ``out_dir`` doesn't hold yet.
+
+    Returns the files that this run loaded (file_name, batch).
     """
     spark = lines.sparkSession
     out = out_dir.rstrip("/")
-    batch = batch_id or "b" + uuid.uuid4().hex[:12]
-    log_path = f"{out}/loaded_files"
+    batch = "b" + uuid.uuid4().hex[:12]
+    log_path = f"{out}/{LOG}"
     if path_exists(spark, log_path):
-        done = spark.read.parquet(log_path).select("file_name")
+        done = spark.read.parquet(log_path)
         lines = lines.join(done, "file_name", "left_anti")
-    recs = as_records(lines)
-    for name, rows in loads.load_catalog_tables(recs).items():
-        rows.select(*CATALOG[name].column_names).write.mode("overwrite") \
-            .parquet(f"{out}/{name}/batch={batch}")
-    loads.tolerant_rejects(recs).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch}")
-    status = loads.delivery_load_status(lines, recs)
-    status.write.mode("overwrite").parquet(f"{out}/load_status/batch={batch}")
-    stored = spark.read.parquet(f"{out}/load_status/batch={batch}")
-    append_table(stored.select("file_name", F.lit(batch).alias("batch")), log_path)
-    return stored
-
-
-def loaded_table(lines_out_dir: str, name: str, spark) -> DataFrame:
-    """All rows ``load_new_files`` wrote for table ``name``."""
-    path = f"{lines_out_dir.rstrip('/')}/{name}"
-    if not path_exists(spark, path) or not path_exists(spark, f"{lines_out_dir.rstrip('/')}/loaded_files"):
+        if lines.isEmpty():
+            return done.limit(0)
+    recs = as_records(lines).persist()  # split each line once for all outputs
+    for name, rows in load(lines, recs).items():
+        rows.write.parquet(f"{out}/{name}/batch={batch}")
+    recs.unpersist()
+    append_table(lines.select("file_name").distinct().withColumn("batch", F.lit(batch)), log_path)
+    return spark.read.parquet(log_path).where(F.col("batch") == batch)
+
+
+def loaded_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """All that finished runs of ``load_new_files`` wrote as output ``name``."""
+    out = out_dir.rstrip("/")
+    # A run that stopped before its log was written left a batch that doesn't count,
+    # and of two runs that loaded a file at the same time one counts.
+    done = spark.read.parquet(f"{out}/{LOG}").groupBy("file_name").agg(F.min("batch").alias("batch"))
+    return (spark.read.parquet(f"{out}/{name}")
+            .join(done, ["file_name", "batch"], "left_semi").drop("batch"))
+
+
+def loaded_table(out_dir: str, name: str, spark: SparkSession) -> DataFrame:
+    """The table ``name`` that ``load_new_files`` keeps, in its own columns."""
+    if not path_exists(spark, f"{out_dir.rstrip('/')}/{LOG}"):
         return spark.createDataFrame([], CATALOG[name].schema)
-    # A run that stopped before its log was written left a batch that doesn't count.
-    done = spark.read.parquet(f"{lines_out_dir.rstrip('/')}/loaded_files").select("batch").distinct()
-    return spark.read.parquet(path).join(done, "batch", "left_semi").select(*CATALOG[name].column_names)
+    return loaded_output(spark, out_dir, name).select(*CATALOG[name].column_names)
 
 
 def migrate_stored_table(spark, table_path: str, target_columns, renames,
-                         staging_path: str) -> DataFrame:
+                         staging_path: str) -> str:
     """Copy the table at ``table_path`` into ``target_columns`` by name and swap it in.
 
     The copy is written to ``staging_path`` (a new path) first, so the old
-    table stays intact until the copy is complete; the two then change places,
-    and the old one is kept beside it (see ``swap_in``).
+    table stays intact until the copy is complete; the two then change places.
+    Returns the path to which the old table moved; it is the caller's to drop.
     """
     old = spark.read.parquet(table_path)
     copy = migrate_by_name(old, target_columns, renames)
     copy.write.mode("errorifexists").parquet(staging_path)
-    swap_in(spark, staging_path, table_path)
-    return spark.read.parquet(table_path)
+    return swap_in(spark, staging_path, table_path)
 
 
-def append_by_header(lines: DataFrame, table_path: str, quarantine_path: str,
-                     spec: TableSpec = TRACK) -> DataFrame:
-    """Append track records bound by their files' headers; quarantine rejects.
-
-    Returns the files whose header cannot be bound, which load nothing.
-    """
-    loaded, conformed = loads.load_by_header(lines, spec)
-    append_table(loaded.select(*spec.column_names), table_path)
-    rejects = conformed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", F.col("text").alias("line"), "error_column", "reason")
-    append_table(rejects, quarantine_path)
-    return loads.unknown_header_files(lines)
+def migrate_rows(old: DataFrame, target_columns, renames) -> DataFrame:
+    """Store ``old`` under the work folder, migrate that table and drop its old version."""
+    spark = old.sparkSession
+    folder = fresh_path(spark, "migration")
+    old.write.parquet(f"{folder}/table")
+    replaced = migrate_stored_table(spark, f"{folder}/table", target_columns, renames, f"{folder}/new")
+    remove_own_folder(spark, replaced)
+    return spark.read.parquet(f"{folder}/table")
 
 
 def write_current_tracks(spark, base: DataFrame, stream_out_dir: str, path: str) -> DataFrame:

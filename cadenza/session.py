@@ -8,6 +8,7 @@ without the setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -69,6 +70,20 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def standing_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the work folder that all runs of a job over the table at ``source`` share.
+
+    A table that is a folder may grow and keeps its place.  A table of one file
+    can't, so another size or time of the file means other data, kept elsewhere.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    identity = status.getPath().toString()
+    if status.isFile():
+        identity += f" {status.getLen()} {status.getModificationTime()}"
+    return f"{work_dir(spark)}/{name}-{hashlib.sha256(identity.encode()).hexdigest()[:12]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

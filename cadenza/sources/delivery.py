@@ -117,12 +117,11 @@ def land_raw_fields(lines: DataFrame, kind: str = "Track",
     return recs.select("file_name", "line_no", *raw_columns(F.col("fields"), count))
 
 
-def triage_width(raw: DataFrame, lines: DataFrame, declared: int = TRACK.width) -> DataFrame:
-    """Mark landed records as fitting ``declared`` columns: the next field is NULL."""
-    widths = as_records(lines).select("file_name", "line_no", "width")
-    return (raw.join(widths, ["file_name", "line_no"], "left")
-            .select("file_name", "line_no", "width",
-                    F.col(f"c{declared + 1}").isNull().alias("fits")))
+def triage_width(lines: DataFrame, kind: str = "Track", declared: int = TRACK.width) -> DataFrame:
+    """Mark records of one kind as fitting ``declared`` columns: the next field is NULL."""
+    recs = as_records(lines).where(F.col("kind") == kind)
+    return recs.select("file_name", "line_no", "width",
+                       F.get("fields", F.lit(declared)).isNull().alias("fits"))
 
 
 def preview_records(lines: DataFrame, kind: str = "Album", n: int = 5,

@@ -2,6 +2,7 @@
 import datetime
 import decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -189,11 +190,14 @@ def test_stored_loads_append_and_skip_loaded_files(spark, scratch):
         "landing/music/2026-03-01/b1/Artist.csv": ["ArtistId,Name,Birthyear,Country",
                                                    "1,Aube,1975,France", "2,\\N,1,x"],
     })
-    failed = ingest.append_strict(first, ARTIST, f"{scratch}/artist")
+    ingest.load_new_files(first, f"{scratch}/strict", ingest.strict_load(ARTIST))
+    failed = ingest.loaded_output(spark, f"{scratch}/strict", "failed_files")
     assert [r["file_name"][-10:] for r in failed.collect()] == ["Artist.csv"]
-    assert spark.read.parquet(f"{scratch}/artist").count() == 0
-    assert ingest.append_tolerant(first, f"{scratch}/track", f"{scratch}/quarantine") == 6
-    assert spark.read.parquet(f"{scratch}/track").count() == 10
+    assert spark.read.parquet(f"{scratch}/strict/artist").count() == 0
+    ingest.load_new_files(first, f"{scratch}/tolerant", ingest.tolerant_load)
+    assert [r["rejects"] for r in ingest.loaded_output(spark, f"{scratch}/tolerant", "reject_counts").collect()] == [6]
+    assert ingest.loaded_output(spark, f"{scratch}/tolerant", "quarantine").count() == 6
+    assert ingest.loaded_table(f"{scratch}/tolerant", "track", spark).count() == 10
 
     out = f"{scratch}/incremental"
     status = ingest.load_new_files(first, out)
@@ -203,7 +207,9 @@ def test_stored_loads_append_and_skip_loaded_files(spark, scratch):
         "landing/music/2026-03-02/b1/Genre.csv": ["GenreId,Name", "1,Rock"],
     })
     status = ingest.load_new_files(second, out)
-    assert [r["kind"] for r in status.collect()] == ["Genre"]
+    assert [r["file_name"][-9:] for r in status.collect()] == ["Genre.csv"]
+    assert ingest.load_new_files(second, out).count() == 0
+    assert ingest.loaded_output(spark, out, "load_status").count() == 3
     assert ingest.loaded_table(out, "track", spark).count() == 10
     assert ingest.loaded_table(out, "genre", spark).count() == 1
 
@@ -215,11 +221,13 @@ def test_migrate_stored_table_swaps_layout(spark, scratch):
         "track_id bigint, name string, media_type_id bigint, genre_id bigint, album_id bigint, "
         "composer string, duration_ms bigint, size_bytes bigint, unit_price decimal(10,2)")
     old.write.parquet(f"{scratch}/track")
-    migrated = ingest.migrate_stored_table(spark, f"{scratch}/track", TRACK.column_names,
-                                           {"name": "title"}, f"{scratch}/track_new")
-    assert migrated.columns == TRACK.column_names
-    row = spark.read.parquet(f"{scratch}/track").collect()[0]
-    assert (row["title"], row["album_id"], row["composer"]) == ("T", 70, "C")
+    before = ingest.migrate_stored_table(spark, f"{scratch}/track", TRACK.column_names,
+                                         {"name": "title"}, f"{scratch}/track_new")
+    for migrated in (spark.read.parquet(f"{scratch}/track"),
+                     ingest.migrate_rows(spark.read.parquet(before), TRACK.column_names, {"name": "title"})):
+        assert migrated.columns == TRACK.column_names
+        row = migrated.collect()[0]
+        assert (row["title"], row["album_id"], row["composer"]) == ("T", 70, "C")
 
 
 def test_list_files_of_a_location(spark, scratch):
@@ -257,10 +265,29 @@ def test_append_by_header_quarantines_and_reports(spark, scratch):
         "landing/music/2026-03-01/b1/Track_0.csv": DIRTY_TRACKS,
         "landing/music/2026-03-01/b1/Track_1.csv": ["TrackId,Title", "3,Unknown"],
     })
-    unknown = ingest.append_by_header(lines, f"{scratch}/track", f"{scratch}/quarantine")
+    ingest.load_new_files(lines, scratch, ingest.by_header_load)
+    unknown = ingest.loaded_output(spark, scratch, "unknown_headers")
     assert [r["file_name"][-11:] for r in unknown.collect()] == ["Track_1.csv"]
-    assert spark.read.parquet(f"{scratch}/track").count() == 10
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == 6
+    assert ingest.loaded_output(spark, scratch, "track").count() == 10
+    assert ingest.loaded_output(spark, scratch, "quarantine").count() == 6
+
+
+def test_stopped_load_is_redone(spark, scratch):
+    from cadenza.plans import ingest
+    lines = lines_frame(spark, {"landing/music/2026-03-01/b1/Track_0.csv": DIRTY_TRACKS})
+
+    def stopping(lines, recs):
+        outputs = ingest.tolerant_load(lines, recs)
+        return {"track": outputs["track"],
+                "quarantine": outputs["quarantine"].select(F.raise_error(F.lit("stopped")).alias("file_name"))}
+
+    with pytest.raises(Exception, match="stopped"):
+        ingest.load_new_files(lines, scratch, stopping)
+    for _ in range(2):
+        ingest.load_new_files(lines, scratch, ingest.tolerant_load)
+        assert spark.read.parquet(f"{scratch}/track").count() == 20
+        assert ingest.loaded_table(scratch, "track", spark).count() == 10
+        assert ingest.loaded_output(spark, scratch, "quarantine").count() == 6
 
 
 def test_read_delivery_lines_numbers_lines_across_splits(spark, scratch):

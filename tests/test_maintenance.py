@@ -48,6 +48,17 @@ def test_apply_merge_empties_staging(spark, scratch):
     assert spark.read.parquet(f"{scratch}/staging").count() == 0
 
 
+def test_failed_merge_changes_neither_table(spark, scratch):
+    spark.createDataFrame([(1, "a")], "id bigint, value string").write.parquet(f"{scratch}/target")
+    spark.createDataFrame([(1, "b", T0)], "id bigint, value string, updated_at timestamp_ntz").write.parquet(f"{scratch}/staging")
+    spark.range(1).write.parquet(f"{scratch}/taken")  # where the merge can't write
+    with pytest.raises(Exception, match="taken"):
+        merge.apply_merge(f"{scratch}/target", f"{scratch}/staging", f"{scratch}/taken",
+                          f"{scratch}/merged", "id", "updated_at", spark)
+    assert [r["value"] for r in spark.read.parquet(f"{scratch}/target").collect()] == ["a"]
+    assert [r["value"] for r in spark.read.parquet(f"{scratch}/staging").collect()] == ["b"]
+
+
 def test_export_quotes_and_nulls(spark, scratch):
     report = spark.createDataFrame(
         [(1, "q", "a", None), (1, "q", 'say "hi"', None), (2, "q", None, None)],
