@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,43 +32,61 @@ def grams(word: str, size: int) -> list[str]:
     return [marked[i:i + size] for i in range(len(marked) - size + 1)]
 
 
-class WordScores(dict):
-    """What one occurrence of a word says for each language, worked out when first asked for."""
+class Scores(NamedTuple):
+    """Log frequencies of words, or of n-grams of one length: a row for each, a column for each language."""
 
-    def __init__(self, known: list[dict[str, tuple[float, ...]]]):
-        super().__init__(known[0])
-        self.known = known
+    row: dict[str, int]
+    table: np.ndarray
 
-    def __missing__(self, word: str) -> tuple[float, ...]:
-        score = ()
+
+class WordRows(dict):
+    """For each word the row of ``table`` with what one occurrence says, worked out when first asked for.
+
+    The last row is for words of unseen letters, which tell nothing.
+    """
+
+    def __init__(self, known: list[Scores], languages: int):
+        super().__init__(known[0].row)
+        self.known, self.first_free = known, len(known[0].table)
+        self.free = self.first_free
+        self.table = np.zeros((self.free + CACHED_WORDS + 1, languages))
+        self.table[:self.free] = known[0].table
+
+    def __missing__(self, word: str) -> int:
         for size in range(LONGEST_GRAM, 0, -1):
-            table = self.known[size]
-            if seen := [table[g] for g in grams(word, size) if g in table]:
-                score = tuple(sum(column) / len(seen) for column in zip(*seen))
-                break
-        if len(self) >= len(self.known[0]) + CACHED_WORDS:
+            seen, table = self.known[size]
+            if rows := [seen[g] for g in grams(word, size) if g in seen]:
+                self.table[self.free] = table[rows].mean(axis=0)
+                self[word] = self.free
+                self.free += 1
+                return self.free - 1
+        return len(self.table) - 1
+
+    def make_room(self, words: int) -> None:
+        """Forget worked-out words unless ``words`` more fit in; a text of very many words gets a larger table."""
+        if self.free + words >= len(self.table):
             self.clear()
-            self.update(self.known[0])
-        self[word] = score
-        return score
+            self.update(self.known[0].row)
+            self.free = self.first_free
+            if self.free + words >= len(self.table):
+                self.table = np.zeros((self.free + words + 1, self.table.shape[1]))
+                self.table[:self.free] = self.known[0].table
 
 
 class LanguageModel:
-    """Log frequencies by language; ``known[0]`` has words, ``known[n]`` n-grams."""
+    """Scores by language; ``known[0]`` has words, ``known[n]`` n-grams."""
 
-    def __init__(self, languages: list[str], known: list[dict[str, tuple[float, ...]]]):
-        self.languages, self.known, self.scores = languages, known, WordScores(known)
+    def __init__(self, languages: list[str], known: list[Scores]):
+        self.languages, self.known, self.rows = languages, known, WordRows(known, len(languages))
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of a whole text and its probability."""
         words = Counter(LETTERS.findall((text or "").lower()))
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        scores = self.scores
-        told = [(n, score) for w, n in words.items() if (score := scores[w])]  # a word of unseen letters tells nothing
-        total = np.zeros(len(self.languages))
-        if told:
-            total = np.array([n for n, _ in told], float) @ np.array([score for _, score in told])
+        self.rows.make_room(len(words))
+        rows = list(map(self.rows.__getitem__, words))
+        total = np.fromiter(words.values(), float, len(words)) @ self.rows.table[rows]
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
         return self.languages[best], float(odds[best] / odds.sum())
@@ -103,7 +122,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 1000, entries
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], [{} for _ in range(LONGEST_GRAM + 1)])
+        return LanguageModel([], [Scores({}, np.zeros((0, 0)))] * (LONGEST_GRAM + 1))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / sizes[lang]))])
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     counts = (picked.mapInArrow(_count, "lang string, kind int, gram string, n long")
@@ -114,7 +133,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 1000, entries
     for kind in range(LONGEST_GRAM + 1):
         top = counts.where(F.col("kind") == kind).orderBy(F.desc("all"), "gram").limit(entries).select("gram", "n").toPandas()
         n = np.array(top["n"].tolist(), float).reshape(-1, len(languages)) + 0.1
-        known.append(dict(zip(top["gram"], map(tuple, np.log(n / n.sum(axis=0)).tolist()))))
+        known.append(Scores({gram: row for row, gram in enumerate(top["gram"])}, np.log(n / n.sum(axis=0))))
     counts.unpersist()
     return LanguageModel(languages, known)
 
