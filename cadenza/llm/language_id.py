@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -40,7 +40,7 @@ class Scores(NamedTuple):
 
 
 class WordRows(dict):
-    """For each word the row of ``table`` with what one occurrence says, worked out when first asked for.
+    """For each word the row of ``table`` with what one occurrence says.
 
     The last row is for words of unseen letters, which tell nothing.
     """
@@ -51,20 +51,39 @@ class WordRows(dict):
         self.free = self.first_free
         self.table = np.zeros((self.free + CACHED_WORDS + 1, languages))
         self.table[:self.free] = known[0].table
-
-    def __missing__(self, word: str) -> int:
-        for size in range(LONGEST_GRAM, 0, -1):
-            seen, table = self.known[size]
-            if rows := [seen[g] for g in grams(word, size) if g in seen]:
-                self.table[self.free] = table[rows].mean(axis=0)
-                self[word] = self.free
-                self.free += 1
-                return self.free - 1
-        return len(self.table) - 1
+        self.gram_table = np.concatenate([scores.table for scores in known[1:]])
+        starts = np.cumsum([0, *(len(scores.table) for scores in known[1:])]).tolist()
+        self.lengths = [(size, starts[size - 1], known[size].row) for size in range(LONGEST_GRAM, 0, -1)]
+
+    def _longest_known(self, word: str) -> list[int]:
+        """Rows of the word's longest n-grams that were seen."""
+        for size, start, seen in self.lengths:
+            if rows := [start + seen[g] for g in grams(word, size) if g in seen]:
+                return rows
+        return []
+
+    def learn(self, words: Collection[str]) -> None:
+        """Work out all of ``words`` that are new, at once."""
+        self.make_room(len(words))
+        found, starts, rows = [], [], []
+        for word in words:
+            if word not in self:
+                if of_word := self._longest_known(word):
+                    found.append(word)
+                    starts.append(len(rows))
+                    rows += of_word
+                else:
+                    self[word] = len(self.table) - 1
+        if found:
+            sums = np.add.reduceat(self.gram_table[rows], starts)
+            end = self.free + len(found)
+            self.table[self.free:end] = sums / np.diff([*starts, len(rows)])[:, None]
+            self.update(zip(found, range(self.free, end)))
+            self.free = end
 
     def make_room(self, words: int) -> None:
         """Forget worked-out words unless ``words`` more fit in; a text of very many words gets a larger table."""
-        if self.free + words >= len(self.table):
+        if max(self.free, len(self)) + words >= len(self.table):
             self.clear()
             self.update(self.known[0].row)
             self.free = self.first_free
@@ -84,7 +103,7 @@ class LanguageModel:
         words = Counter(LETTERS.findall((text or "").lower()))
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        self.rows.make_room(len(words))
+        self.rows.learn(words)
         rows = list(map(self.rows.__getitem__, words))
         total = np.fromiter(words.values(), float, len(words)) @ self.rows.table[rows]
         odds = np.exp(total - total.max())
