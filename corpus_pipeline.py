@@ -37,8 +37,14 @@ def _unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without any letter."""
-    found = identify_languages(_packed(docs), learn_languages(docs))
+    """Drop documents whose language can't be told: those without any letter.
+
+    Where no document has a label there is no language to learn, and all others stay.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(_packed(docs), model)
     return _unpacked(found.where(F.col("lang_pred") != UNDETERMINED), docs)
 
 
