@@ -27,8 +27,8 @@ CACHED_WORDS = 50_000
 
 
 def grams(word: str, size: int) -> list[str]:
-    """Character n-grams of a word between its edges, marked by spaces."""
-    marked = f" {word} "
+    """Character n-grams of a word between its edges, marked by spaces; an edge alone is none."""
+    marked = f" {word} " if size > 1 else word
     return [marked[i:i + size] for i in range(len(marked) - size + 1)]
 
 
@@ -42,16 +42,19 @@ class Scores(NamedTuple):
 class WordRows(dict):
     """For each word the row of ``table`` with what one occurrence says.
 
-    The last row is for words of unseen letters, which tell nothing.
+    The last column is 1 for words that were seen themselves or share an n-gram
+    of the greatest length with one, else 0.  The last row is for words of
+    unseen letters, which tell nothing.
     """
 
     def __init__(self, known: list[Scores], languages: int):
         super().__init__(known[0].row)
-        self.known, self.first_free = known, len(known[0].table)
+        tables = [np.column_stack((scores.table, np.full(len(scores.table), float(size in (0, LONGEST_GRAM))))) for size, scores in enumerate(known)]
+        self.known, self.words, self.first_free = known, tables[0], len(tables[0])
         self.free = self.first_free
-        self.table = np.zeros((self.free + CACHED_WORDS + 1, languages))
-        self.table[:self.free] = known[0].table
-        self.gram_table = np.concatenate([scores.table for scores in known[1:]])
+        self.table = np.zeros((self.free + CACHED_WORDS + 1, languages + 1))
+        self.table[:self.free] = self.words
+        self.gram_table = np.concatenate(tables[1:])
         starts = np.cumsum([0, *(len(scores.table) for scores in known[1:])]).tolist()
         self.lengths = [(size, starts[size - 1], known[size].row) for size in range(LONGEST_GRAM, 0, -1)]
 
@@ -89,7 +92,7 @@ class WordRows(dict):
             self.free = self.first_free
             if self.free + words >= len(self.table):
                 self.table = np.zeros((self.free + words + 1, self.table.shape[1]))
-                self.table[:self.free] = self.known[0].table
+                self.table[:self.free] = self.words
 
 
 class LanguageModel:
@@ -98,17 +101,17 @@ class LanguageModel:
     def __init__(self, languages: list[str], known: list[Scores]):
         self.languages, self.known, self.rows = languages, known, WordRows(known, len(languages))
 
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language of a whole text and its probability."""
+    def identify(self, text: str | None) -> tuple[str, float, float]:
+        """The likeliest language of a whole text, its probability, and the share of familiar words."""
         words = Counter(LETTERS.findall((text or "").lower()))
         if not words or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         self.rows.learn(words)
         rows = list(map(self.rows.__getitem__, words))
-        total = np.fromiter(words.values(), float, len(words)) @ self.rows.table[rows]
-        odds = np.exp(total - total.max())
+        *total, familiar = np.fromiter(words.values(), float, len(words)) @ self.rows.table[rows]
+        odds = np.exp(np.array(total) - max(total))
         best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+        return self.languages[best], float(odds[best] / odds.sum()), float(familiar / words.total())
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,10 +161,13 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 1000, entries
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add lang_pred and score (0 to 1) to ``docs``; only text is looked at.
+    """Add lang_pred, score and familiar (0 to 1) to ``docs``; only text is looked at.
 
-    Texts that are NULL or hold no letter are ``und`` with score 0.
-    Existing columns of these names are replaced.
+    The score compares the learnt languages with each other.  ``familiar`` is
+    the share of words that were seen in learning or have a long n-gram that
+    was; it is near 0 for a text in none of these languages.  Texts that are
+    NULL or hold no letter are ``und`` with 0 for both.  Existing columns of
+    these names are replaced.
     """
     # Bounded by the entries that the model keeps.
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.known))
@@ -171,10 +177,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         def columns(texts: pa.Array) -> list[pa.Array]:
             found = [model.identify(text) for text in texts.to_pylist()]
-            return [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
+            return [pa.array([x[0] for x in found], pa.string()), *(pa.array([x[k] for x in found], pa.float64()) for k in (1, 2))]
         return columns
 
-    return add_columns(docs, make, "lang_pred string, score double")
+    return add_columns(docs, make, "lang_pred string, score double, familiar double")
 
 
 def language_predictions(docs: DataFrame, **learning) -> DataFrame:

@@ -18,6 +18,10 @@ from cadenza.llm.packing import pack_documents
 from cadenza.llm.queries import default_tokenizer
 from cadenza.llm.storage import Scratch
 
+#: Texts with a smaller share of familiar words are in a language that wasn't learnt.  Texts in a learnt one
+#: have about 0.9 and more, or 0.2 where only some forty labelled texts could be learnt from.
+LEAST_FAMILIAR = 0.1
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """doc_id and text, and all other columns in one, so that no operator's column can clash with them."""
@@ -37,15 +41,15 @@ def _unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without any letter.
+    """Drop documents without any letter, and those in none of the languages that labelled ones have.
 
-    Where no document has a label there is no language to learn, and all others stay.
+    Where no document has a label there is no language to learn, and all with letters stay.
     """
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(_packed(docs), model)
-    return _unpacked(found.where(F.col("lang_pred") != UNDETERMINED), docs)
+    return _unpacked(found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("familiar") >= LEAST_FAMILIAR)), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
