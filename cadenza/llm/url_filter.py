@@ -42,11 +42,25 @@ def _after(url: Column, pattern: str) -> Column:
     return F.coalesce(F.when(at > 0, F.regexp_extract(url.substr(at + 3, F.length(url)), pattern, 1)), F.lit(""))
 
 
+#: Names of query parameters that tell where a visitor came from, not which page it is.
+TRACKING = r"^(utm_[^=]*|gclid|dclid|gbraid|wbraid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid)(=|$)"
+
+
+def url_query(url: Column) -> Column:
+    """What stands between the first ? after the host and the next #."""
+    return _after(url, r"^[^?#]*\?([^#]*)")
+
+
 def canonical_url(url: Column) -> Column:
-    """Host and path alone: without scheme, www. or m., port, query, fragment, index page and closing slash."""
+    """Host, path and query: without scheme, www. or m., port, fragment, index page and closing slash.
+
+    The query's parameters are sorted, and those for tracking left out.
+    """
     host = F.regexp_replace(F.regexp_replace(url_host(url), r":\d*$", ""), r"^(www|m)\.", "")
     path = F.regexp_replace(url_path(url), r"(/index)?(\.html?)?/*$", "")
-    return F.when(host != "", F.concat(host, path))
+    told = F.array_sort(F.filter(F.split(url_query(url), "&"), lambda part: (part != "") & ~part.rlike(TRACKING)))
+    query = F.when(F.size(told) > 0, F.concat(F.lit("?"), F.array_join(told, "&"))).otherwise("")
+    return F.when(host != "", F.concat(host, path, query))
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
