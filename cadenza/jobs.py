@@ -175,6 +175,13 @@ def export_answer_file_job(spark: SparkSession, root: str) -> DataFrame:
     return R.export_answer_file(answer_report(spark, root), fresh_path(spark, "answer") + ".txt")
 
 
+def export_answer_parts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the answer lines as parallel part files under the work folder and return the lines read back."""
+    folder = fresh_path(spark, "answer-parts")
+    R.export_answer_parts(answer_report(spark, root), folder)
+    return spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
+
+
 # --- audits and diagnostics -------------------------------------------------
 
 def audit_primary_keys_job(spark: SparkSession, root: str) -> DataFrame:

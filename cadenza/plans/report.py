@@ -185,9 +185,12 @@ def export_delimited(df: DataFrame, target: str, columns, dialect: Dialect = EXP
 
 
 def export_answer_parts(report: DataFrame, folder: str) -> None:
-    """Write the report lines in order as parallel part files (one per sorted range)."""
-    render_lines(report).orderBy(*report_order()).select("line") \
-        .write.option("compression", "none").text(folder)
+    """Write the report lines in order as parallel part files (one per sorted range).
+
+    Ranges are cut by line number, so a long run of equal lines spreads over parts.
+    """
+    number_in_order(render_lines(report), report_order()).orderBy("line_no").select("line") \
+        .write.option("compression", "none").option("lineSep", "\n").text(folder)
 
 
 def export_answer_file(report: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
@@ -249,3 +252,5 @@ SELECT CAST(row_number() OVER (ORDER BY question_no ASC NULLS LAST, sort_key ASC
        CASE WHEN result IS NULL THEN 'NULL'
             ELSE '"' || replace(label || ': ' || result, '"', '""') || '"' END AS line
 FROM report"""
+
+EXPORT_ANSWER_PARTS_SQL = f"SELECT line FROM ({EXPORT_ANSWER_FILE_SQL}) AS answer"

@@ -76,6 +76,22 @@ def test_export_quotes_and_nulls(spark, scratch):
     R.export_answer_file(report, target, overwrite=True)
 
 
+def test_answer_parts_follow_report_order(spark, scratch):
+    rows = [(n % 3, "q", f"{n * 7 % 50:02}", None) for n in range(300)]
+    report = spark.createDataFrame(rows, "question_no int, label string, result string, sort_key bigint")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        R.export_answer_parts(report, f"{scratch}/parts")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(name for name in os.listdir(f"{scratch}/parts") if name.startswith("part-"))
+    text = ""
+    for name in parts:
+        with open(f"{scratch}/parts/{name}", encoding="utf-8") as handle:
+            text += handle.read()
+    assert len(parts) > 1 and text == "".join(f'"q: {result}"\n' for _, _, result, _ in sorted(rows, key=lambda r: (r[0], r[2])))
+
+
 def test_numbering_is_global_across_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("v"))
     numbered = R.number_in_order(df, [F.col("v").asc()])
