@@ -1,7 +1,7 @@
 """Runnable jobs over a folder of stored tables, each ``(spark, root) -> DataFrame``.
 
-Jobs that count tokens read ``byte_bpe_50k.json`` from the folder that the
-environment variable TOKENIZER_DIR names.
+Jobs on tokens read ``byte_bpe_50k.json`` or ``byte_bpe_50k.tiktoken`` from the
+folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -9,9 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cadenza.llm.byte_bpe import read_ranks, round_trip_report
 from cadenza.llm.decontaminate import contamination_report
 from cadenza.llm.fuzzy_fingerprints import fingerprint_report
+from cadenza.llm.hard_negatives import mine_hard_negatives
 from cadenza.llm.language_id import language_predictions
 from cadenza.llm.line_dedup import remove_repeated_lines
 from cadenza.llm.near_duplicates import near_duplicate_groups
@@ -19,7 +22,9 @@ from cadenza.llm.packing import pack_documents
 from cadenza.llm.secret_scan import secret_report
 from cadenza.llm.token_files import read_token_files, write_token_files
 from cadenza.llm.tokens import read_tokenizer, with_checksums
+from cadenza.llm.vectors import fixed_vectors
 from cadenza.llm.warc import archive_report
+from cadenza.llm.whitening import whiten
 from cadenza.session import fresh_path
 
 
@@ -77,3 +82,24 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as WARC archives and read them back through their index."""
     return archive_report(_table(spark, root, "pages"), fresh_path(spark, "archives"))
+
+
+def mine_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding among all others.
+
+    Labels are noisy here: every seventh row counts as one of the next label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = fixed_vectors(_table(spark, root, "embeddings"), "embedding", 256)
+    return mine_hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their eight main components, with a variance of 1 along each."""
+    whitened = whiten(fixed_vectors(_table(spark, root, "embeddings"), "embedding", 1024, 100_000))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document by a rank file, and what they decode to."""
+    return round_trip_report(_table(spark, root, "documents"), read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))

@@ -18,7 +18,7 @@ def add_columns(table: DataFrame, make: Callable[[], Callable[[pa.Array], list[p
 
     ``make`` runs once in each task and returns what turns an array of texts
     into the new columns.  All other columns pass through untouched; columns
-    that share a name with a new one are replaced.
+    that share a name with a new one, in any case, are replaced.
     """
     use_small_batches(table.sparkSession)
     added = StructType.fromDDL(new)
@@ -33,5 +33,6 @@ def add_columns(table: DataFrame, make: Callable[[], Callable[[pa.Array], list[p
                 yield pa.RecordBatch.from_arrays([part.column("row"), *columns(part.column("text"))], names=["row", *added.names])
 
     out = packed.mapInArrow(run, StructType([StructField("row", table.schema), *added.fields]))
-    kept = [F.col("row").getField(name).alias(name) for name in table.columns if name not in added.names]
+    taken = {name.lower() for name in added.names}
+    kept = [F.col("row").getField(name).alias(name) for name in table.columns if name.lower() not in taken]
     return out.select(*kept, *added.names)
