@@ -13,6 +13,7 @@ import base64
 import re
 import struct
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -89,24 +90,36 @@ class ByteBpe:
         self.whole = {token: struct.pack("<I", i) for i, token in enumerate(self.tokens)}
         self.model = SentencePieceProcessor(model_proto=sentencepiece_model(self.tokens))
         self.split = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
-
-    def _encode_match(self, match: str) -> bytes:
-        data = match.encode()
-        return self.whole.get(data) or np.array(self.model.encode(_as_characters(data)), "<u4").tobytes()
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
-        for piece in pieces.difference(self.known):
-            self.known[piece] = b"".join(map(self._encode_match, self.split(" " + piece)))
+        self.matches: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def _encode_matches(self, matches: set[str]) -> None:
+        """Have the ids of each match of the pattern at hand: one token, or what the model merges."""
+        merged = []
+        for match in matches.difference(self.matches):
+            data = match.encode()
+            if data in self.whole:
+                self.matches[match] = self.whole[data]
+            else:
+                merged.append((match, _as_characters(data)))
+        if merged:
+            ids = self.model.encode([text for _, text in merged], num_threads=1)
+            self.matches.update((match, struct.pack(f"<{len(own)}I", *own)) for (match, _), own in zip(merged, ids))
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        found = [self.split(piece) for piece in pieces]
+        self._encode_matches(set(chain.from_iterable(found)))
+        return [b"".join(map(self.matches.__getitem__, matches)) for matches in found]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text; NULL is an empty text."""
+        if len(self.pieces) > CACHED_PIECES:
+            self.pieces, self.matches = {}, {}
         cut = [_WORD_START.split(text or "") for text in texts]
-        heads = [b"".join(map(self._encode_match, self.split(pieces.pop(0)))) for pieces in cut]
-        self._learn(set().union(*cut))
-        return [head + b"".join(map(self.known.__getitem__, pieces)) for head, pieces in zip(heads, cut)]
+        heads = self._encode_pieces([pieces.pop(0) for pieces in cut])
+        missing = [*set(chain.from_iterable(cut)).difference(self.pieces)]
+        self.pieces.update(zip(missing, self._encode_pieces([" " + piece for piece in missing])))
+        return [head + b"".join(map(self.pieces.__getitem__, pieces)) for head, pieces in zip(heads, cut)]
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))

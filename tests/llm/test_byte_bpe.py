@@ -27,8 +27,9 @@ def library(ranks):
 def test_every_token_encodes_to_itself(ranks):
     encoder = ByteBpe(ranks)
     encoder.whole = {}  # so that the model has to merge each one
-    readable = [(i, token) for i, token in enumerate(vocabulary(ranks)) if token.isascii()]
-    assert [encoder._encode_match(token.decode()) for _, token in readable] == [np.uint32(i).tobytes() for i, _ in readable]
+    readable = {token.decode(): np.uint32(i).tobytes() for i, token in enumerate(vocabulary(ranks)) if token.isascii()}
+    encoder._encode_matches(set(readable))
+    assert encoder.matches == readable
 
 
 def test_documents(spark, ranks, library):
