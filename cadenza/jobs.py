@@ -297,7 +297,7 @@ def _load(spark: SparkSession, root: str, name: str, load: ingest.Load, output:
         lines = lines.where(file_kind(F.col("file_name")) == kind)
     out = standing_path(spark, name, f"{root}/delivery_lines.parquet")
     ingest.load_new_files(lines, out, load)
-    return ingest.loaded_output(spark, out, output)
+    return ingest.loaded_output(spark, out, output, lines)
 
 
 def _strict_job(kind: str):
@@ -389,16 +389,16 @@ def incremental_track_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the delivered lines table through the track load until caught up."""
     lines = stream.stream_table(spark, root, "delivery_lines", stream.LINES_SCHEMA)
     out = standing_path(spark, "track_stream", f"{root}/delivery_lines.parquet")
-    stream.start_track_load(lines, out, out + "/_checkpoint").awaitTermination()
-    return stream.loaded_rows(spark, out, "track")
+    stream.start_load(lines, out, out + "/_checkpoint", ingest.tolerant_load).awaitTermination()
+    return ingest.loaded_output(spark, out, "track", delivery_lines(spark, root))
 
 
 def incremental_delivery_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the delivered lines table through the catalogue load until caught up."""
     lines = stream.stream_table(spark, root, "delivery_lines", stream.LINES_SCHEMA)
     out = standing_path(spark, "delivery_stream", f"{root}/delivery_lines.parquet")
-    stream.start_delivery_load(lines, out, out + "/_checkpoint").awaitTermination()
-    return stream.load_status_rows(spark, out)
+    stream.start_load(lines, out, out + "/_checkpoint").awaitTermination()
+    return ingest.loaded_output(spark, out, "load_status", delivery_lines(spark, root))
 
 
 def upsert_track_changes_stream_job(spark: SparkSession, root: str) -> DataFrame:
@@ -406,4 +406,4 @@ def upsert_track_changes_stream_job(spark: SparkSession, root: str) -> DataFrame
     changes = stream.stream_table(spark, root, "track_staging", stream.STAGING_SCHEMA)
     out = standing_path(spark, "track_upsert", f"{root}/track_staging.parquet")
     stream.start_track_upsert(changes, out, out + "/_checkpoint").awaitTermination()
-    return ingest.write_current_tracks(spark, read_table(spark, root, "track"), out, f"{out}/track")
+    return stream.write_current_tracks(spark, read_table(spark, root, "track"), out, f"{out}/track")

@@ -6,13 +6,13 @@ folder) together with quarantined rejects and reports on the files.  What is
 loaded, and how strictly, is up to the ``Load`` it gets: ``strict_load``,
 ``tolerant_load``, ``by_header_load`` or ``catalog_load``.
 
-Files that an earlier run loaded are skipped.  A run writes its rows under
-``batch=<id>`` and the list of loaded files last, so a run that stops half-way
-is simply redone: readers pass over a batch that the list doesn't name.
+Files that an earlier run loaded are skipped, unless they have changed.  A run
+writes its rows under ``batch=<id>`` and the list of loaded files last, so a run
+that stops half-way is simply redone: readers pass over a batch that the list
+doesn't name.
 
 ``migrate_stored_table`` copies a stored table into a new column layout by name
-and swaps it in; ``write_current_tracks`` stores the track table as the upsert
-stream left it.
+and swaps it in.
 """
 
 from __future__ import annotations
@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 
 from cadenza.operators import loads
 from cadenza.operators.tables import append_table, migrate_by_name, replace_table, swap_in
-from cadenza.session import fresh_path, path_exists, remove_own_folder
-from cadenza.sources.delivery import as_records
+from cadenza.session import fresh_path, in_parallel, path_exists, remove_own_folder
+from cadenza.sources.delivery import store_records
 from cadenza.specs import CATALOG, TRACK, TableSpec
-from cadenza.streaming.incremental import current_tracks
 
-#: Lists the files whose load is finished, with their batch.
-LOG = "loaded_files"
+#: Lists the files whose load is finished, with their version and batch.
+LOG = "file_loads"
 
 
 #: Turns the new lines and their records into named outputs, each with a file_name column.
@@ -70,43 +69,67 @@ def catalog_load(lines: DataFrame, recs: DataFrame) -> dict[str, DataFrame]:
             "load_status": loads.delivery_load_status(lines, recs)}
 
 
+def file_versions(lines: DataFrame) -> DataFrame:
+    """Each file of ``lines`` with a number that changes with its arrival time or any of its lines."""
+    return lines.groupBy("file_name").agg(F.xxhash64(
+        F.max("arrived_at"), F.count("*"), F.bit_xor(F.xxhash64("line_no", "line"))).alias("version"))
+
+
+def latest_loads(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The last finished load of each file below ``out_dir``: file_name, version and batch."""
+    log = spark.read.parquet(f"{out_dir.rstrip('/')}/{LOG}")
+    # Of two runs that loaded a file at the same time one counts.
+    last = F.max_by(F.struct("version", "batch"), F.struct("loaded_at", "batch")).alias("last")
+    return log.groupBy("file_name").agg(last).select("file_name", "last.version", "last.batch")
+
+
 def load_new_files(lines: DataFrame, out_dir: str, load: Load = catalog_load) -> DataFrame:
     """Append what ``load`` makes of the files of ``lines`` that ``out_dir`` doesn't hold yet.
 
-    Returns the files that this run loaded (file_name, batch).
+    A file whose lines or arrival time have changed since is loaded again, and
+    its new rows take the place of the old ones.  Returns the files that this
+    run loaded (file_name, version, batch, loaded_at).
     """
     spark = lines.sparkSession
     out = out_dir.rstrip("/")
     batch = "b" + uuid.uuid4().hex[:12]
     log_path = f"{out}/{LOG}"
-    if path_exists(spark, log_path):
-        done = spark.read.parquet(log_path)
-        lines = lines.join(done, "file_name", "left_anti")
-        if lines.isEmpty():
-            return done.limit(0)
-    recs = as_records(lines).persist()  # split each line once for all outputs
-    for name, rows in load(lines, recs).items():
-        rows.write.parquet(f"{out}/{name}/batch={batch}")
-    recs.unpersist()
-    append_table(lines.select("file_name").distinct().withColumn("batch", F.lit(batch)), log_path)
+    files = replace_table(file_versions(lines), f"{out}/_files-{batch}")
+    try:
+        if path_exists(spark, log_path):
+            new = files.join(latest_loads(spark, out), ["file_name", "version"], "left_anti")
+            if new.isEmpty():
+                return spark.read.parquet(log_path).limit(0)
+            lines, files = lines.join(new, "file_name", "left_semi"), new
+        # Split each line once for all outputs; each kind's loader reads its own part.
+        recs = store_records(lines, f"{out}/_records-{batch}")
+        in_parallel({name: (lambda rows=rows, name=name: rows.write.parquet(f"{out}/{name}/batch={batch}"))
+                     for name, rows in load(lines, recs).items()})
+        append_table(files.select("file_name", "version", F.lit(batch).alias("batch"), F.current_timestamp().alias("loaded_at")), log_path)
+    finally:
+        remove_own_folder(spark, f"{out}/_files-{batch}")
+        remove_own_folder(spark, f"{out}/_records-{batch}")
     return spark.read.parquet(log_path).where(F.col("batch") == batch)
 
 
-def loaded_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """All that finished runs of ``load_new_files`` wrote as output ``name``."""
-    out = out_dir.rstrip("/")
-    # A run that stopped before its log was written left a batch that doesn't count,
-    # and of two runs that loaded a file at the same time one counts.
-    done = spark.read.parquet(f"{out}/{LOG}").groupBy("file_name").agg(F.min("batch").alias("batch"))
-    return (spark.read.parquet(f"{out}/{name}")
+def loaded_output(spark: SparkSession, out_dir: str, name: str, lines: DataFrame | None = None) -> DataFrame:
+    """What the last load of each file wrote as output ``name``.
+
+    With ``lines``, only files that this table holds count.  A run that stopped
+    before its log was written left a batch that doesn't count.
+    """
+    done = latest_loads(spark, out_dir)
+    if lines is not None:
+        done = done.join(lines.select("file_name").distinct(), "file_name", "left_semi")
+    return (spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
             .join(done, ["file_name", "batch"], "left_semi").drop("batch"))
 
 
-def loaded_table(out_dir: str, name: str, spark: SparkSession) -> DataFrame:
+def loaded_table(out_dir: str, name: str, spark: SparkSession, lines: DataFrame | None = None) -> DataFrame:
     """The table ``name`` that ``load_new_files`` keeps, in its own columns."""
     if not path_exists(spark, f"{out_dir.rstrip('/')}/{LOG}"):
         return spark.createDataFrame([], CATALOG[name].schema)
-    return loaded_output(spark, out_dir, name).select(*CATALOG[name].column_names)
+    return loaded_output(spark, out_dir, name, lines).select(*CATALOG[name].column_names)
 
 
 def migrate_stored_table(spark, table_path: str, target_columns, renames,
@@ -131,8 +154,3 @@ def migrate_rows(old: DataFrame, target_columns, renames) -> DataFrame:
     replaced = migrate_stored_table(spark, f"{folder}/table", target_columns, renames, f"{folder}/new")
     remove_own_folder(spark, replaced)
     return spark.read.parquet(f"{folder}/table")
-
-
-def write_current_tracks(spark, base: DataFrame, stream_out_dir: str, path: str) -> DataFrame:
-    """Store the track table with every change the upsert stream has applied."""
-    return replace_table(current_tracks(spark, base, stream_out_dir), path)

@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package relies on.  AQE re-plans joins from runtime
 # sizes (broadcasting a side only when its measured size is small) and splits
@@ -84,6 +86,17 @@ def standing_path(spark: SparkSession, name: str, source: str) -> str:
     return f"{work_dir(spark)}/{name}-{hashlib.sha256(identity.encode()).hexdigest()[:12]}"
 
 
+def in_parallel(steps: Mapping[str, Callable[[], DataFrame | None]]) -> dict[str, DataFrame | None]:
+    """Run independent Spark jobs concurrently, one driver thread each.
+
+    Each step writes its own output; running them side by side keeps the
+    executors busy instead of waiting for one small job after another.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -9,6 +9,7 @@ from cadenza import jobs
 from cadenza.operators import loads, quality
 from cadenza.operators import merge as M
 from cadenza.plans import diagnostics as DG
+from cadenza.plans import ingest
 from cadenza.plans import questions as Q
 from cadenza.plans import wide as W
 from cadenza.sources import delivery as DL
@@ -52,12 +53,12 @@ def test_track_stream_survives_restart(spark, scratch):
 
     deliver(paths[:half])
     lines = S.read_stream(spark, landing, S.LINES_SCHEMA, max_files_per_trigger=1)
-    S.start_track_load(lines, out, checkpoint).awaitTermination()
+    S.start_load(lines, out, checkpoint, ingest.tolerant_load).awaitTermination()
     deliver(paths[half:])
     for _ in range(2):  # the second restart finds nothing new and must add nothing
         lines = S.read_stream(spark, landing, S.LINES_SCHEMA, max_files_per_trigger=1)
-        S.start_track_load(lines, out, checkpoint).awaitTermination()
-    streamed = S.loaded_rows(spark, out, "track")
+        S.start_load(lines, out, checkpoint, ingest.tolerant_load).awaitTermination()
+    streamed = ingest.loaded_output(spark, out, "track")
     batch = loads.load_tolerant(spark.read.parquet(os.path.join(SF, "delivery_lines.parquet")))
     assert rows_of(streamed) == rows_of(batch)
 
@@ -229,12 +230,12 @@ def test_delivery_stream_survives_restart(spark, scratch):
     for batch in (paths[:half], paths[half:], []):
         deliver(batch)
         lines = S.read_stream(spark, landing, S.LINES_SCHEMA, max_files_per_trigger=2)
-        S.start_delivery_load(lines, out, checkpoint).awaitTermination()
+        S.start_load(lines, out, checkpoint).awaitTermination()
     all_lines = spark.read.parquet(os.path.join(SF, "delivery_lines.parquet"))
-    assert rows_of(S.load_status_rows(spark, out)) == \
+    assert rows_of(ingest.loaded_output(spark, out, "load_status")) == \
         rows_of(loads.delivery_load_status(all_lines))
     for table, rows in loads.load_catalog_tables(all_lines).items():
-        assert rows_of(S.loaded_rows(spark, out, table)) == rows_of(rows), table
+        assert rows_of(ingest.loaded_output(spark, out, table)) == rows_of(rows), table
 
 
 def test_partitioned_wide_table_prunes_years(spark, scratch):
@@ -266,8 +267,8 @@ def test_track_stream_skips_a_redelivered_file(spark, scratch):
     for copy in ("first", "again"):
         one_file.coalesce(1).write.parquet(os.path.join(landing, copy))
         stream = S.read_stream(spark, landing + "/*", S.LINES_SCHEMA)
-        S.start_track_load(stream, out, checkpoint).awaitTermination()
-    assert rows_of(S.loaded_rows(spark, out, "track")) == rows_of(loads.load_tolerant(one_file))
+        S.start_load(stream, out, checkpoint, ingest.tolerant_load).awaitTermination()
+    assert rows_of(ingest.loaded_output(spark, out, "track")) == rows_of(loads.load_tolerant(one_file))
 
 
 @pytest.mark.parametrize("parts", [1, 3])
@@ -287,3 +288,22 @@ def test_track_in_many_missing_playlists(spark):
     wide = W.build_track_wide(tables | {"playlist_track": missing})
     assert wide.where(F.col("track_id") == track).count() == rows * 5000
     assert wide.count() == plain.count() + rows * 4999
+
+
+def _replaced_table(spark, scratch, lines):
+    """Put other lines in the place of the stored table, with the same file names."""
+    lines.write.mode("overwrite").parquet(f"{scratch}/delivery_lines.parquet")
+
+
+def test_loads_follow_a_replaced_table(spark, scratch):
+    """Files that are gone give no rows, and changed ones give their new rows, in batch loads and streams."""
+    lines = spark.read.parquet(f"{SF}/delivery_lines.parquet")
+    track, artist = (lines.where(F.col("file_name").endswith(end)).agg(F.min("file_name")).first()[0] for end in ("Track_0.csv", "Artist.csv"))
+    changed = lines.where(F.col("file_name").isin(track, artist)).where((F.col("line_no") < 4) | (F.col("file_name") != track))
+    jobs_of = {jobs.load_track_tolerant_job: loads.load_tolerant, jobs.incremental_track_load_job: loads.load_tolerant,
+               jobs.load_artist_file_job: lambda table: loads.load_strict(table, SPEC_BY_KIND["Artist"]),
+               jobs.incremental_delivery_load_job: loads.delivery_load_status}
+    for table in (lines, changed, changed.where("line_no = 1"), lines):
+        _replaced_table(spark, scratch, table)
+        for job, plain in jobs_of.items():
+            assert rows_of(job(spark, scratch)) == rows_of(plain(table)), job.__name__
