@@ -176,10 +176,8 @@ def export_answer_file_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_answer_parts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the answer lines as parallel part files under the work folder and return the lines read back."""
-    folder = fresh_path(spark, "answer-parts")
-    R.export_answer_parts(answer_report(spark, root), folder)
-    return spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
+    """Write the answer lines as parallel part files under the work folder; return each with its part and number."""
+    return R.export_answer_parts(answer_report(spark, root), fresh_path(spark, "answer-parts"))
 
 
 # --- audits and diagnostics -------------------------------------------------

@@ -76,9 +76,21 @@ def migrate_by_name(df: DataFrame, target_columns: Sequence[str],
     return df.select(*[F.col(by_new_name[c]).alias(c) for c in target_columns])
 
 
-def insert_select(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Align a result to a table's column list, by name, before appending it."""
-    return df.select(*columns)
+def insert_rows(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
+    """Append ``df`` to the stored table at ``path``, its columns going to the listed ones in turn.
+
+    ``columns`` are names of the table in any order (by default those of ``df``);
+    columns of the table that aren't listed become NULL.  Values are cast to the
+    table's types.  The table's own column order stays.
+    """
+    table = df.sparkSession.read.parquet(path)
+    columns = list(columns or df.columns)
+    unknown = [name for name in columns if name not in table.columns]
+    if unknown or len(set(columns)) != len(df.columns):
+        raise ValueError(f"{len(df.columns)} columns can't go to {columns} of {table.columns}")
+    renamed = df.toDF(*columns)
+    append_table(renamed.select(*((F.col(f.name) if f.name in columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                                  for f in table.schema)), path)
 
 
 def stamp_audit_columns(df: DataFrame, now=None) -> DataFrame:

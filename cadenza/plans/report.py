@@ -22,13 +22,17 @@ from pyspark.sql import functions as F
 from cadenza.functions.delimited import EXPORT_DIALECT, Dialect, render_line
 from cadenza.functions.text import concat_text, number_to_text, quote_text
 from cadenza.operators.expand import repeat_rows
+from cadenza.operators.tables import write_new_table
 from cadenza.plans import questions as Q
 from cadenza.plans.wide import WEIGHT
-from cadenza.session import work_dir
+from cadenza.session import fresh_path, work_dir
 
 REPORT_COLUMNS = ("question_no", "label", "result", "sort_key")
 QUESTION_COUNT = 11
 
+#: Lines that a part file of a large report has at most.
+LINES_PER_PART = 1_000_000
+
 
 def _answer(no: int, df: DataFrame, result, sort_key=None) -> DataFrame:
     return df.select(
@@ -184,20 +188,35 @@ def export_delimited(df: DataFrame, target: str, columns, dialect: Dialect = EXP
     ordered.select("line").write.mode(mode).option("compression", "none").text(target)
 
 
-def export_answer_parts(report: DataFrame, folder: str) -> None:
-    """Write the report lines in order as parallel part files (one per sorted range).
+def numbered_lines(report: DataFrame) -> DataFrame:
+    """line_no and line of the whole report in its order, stored in the work folder."""
+    numbered = number_in_order(render_lines(report), report_order()).select("line_no", "line")
+    return write_new_table(numbered, fresh_path(report.sparkSession, "answer_lines"))
+
 
-    Ranges are cut by line number, so a long run of equal lines spreads over parts.
+def export_answer_parts(report: DataFrame, folder: str, parts: int | None = None, overwrite: bool = False) -> DataFrame:
+    """Write the report lines in order as parallel part files; return part, line_no and line.
+
+    Part k is the file whose name begins with ``part-`` and that number, so the
+    files in order of name are the report.  Parts are cut by line number into
+    equal lengths, whatever the lines hold: ``parts`` of them, by default one for
+    each core, or more so that none has over LINES_PER_PART lines.  Existing
+    files are replaced only with ``overwrite``.
     """
-    number_in_order(render_lines(report), report_order()).orderBy("line_no").select("line") \
-        .write.option("compression", "none").option("lineSep", "\n").text(folder)
+    lines = numbered_lines(report)
+    n = lines.count()
+    parts = parts or max(lines.sparkSession.sparkContext.defaultParallelism, -(-n // LINES_PER_PART))
+    dealt = lines.select(F.floor((F.col("line_no") - 1) / max(1, -(-n // parts))).cast("int").alias("part"), "line_no", "line")
+    (dealt.repartitionById(parts, F.col("part")).sortWithinPartitions("line_no").select("line")
+     .write.mode("overwrite" if overwrite else "errorifexists").option("compression", "none").option("lineSep", "\n").text(folder))
+    return dealt
 
 
 def export_answer_file(report: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
     """Write the report to ``target`` as one text file; return (line_no, line) in file order."""
-    numbered = number_in_order(render_lines(report), report_order())
-    write_single_text_file(numbered, target, overwrite, [F.col("line_no")])
-    return numbered.select("line_no", "line")
+    lines = numbered_lines(report)
+    write_single_text_file(lines, target, overwrite, [F.col("line_no")])
+    return lines
 
 
 # --- The same results in SQL over the source tables -------------------------
@@ -252,5 +271,3 @@ SELECT CAST(row_number() OVER (ORDER BY question_no ASC NULLS LAST, sort_key ASC
        CASE WHEN result IS NULL THEN 'NULL'
             ELSE '"' || replace(label || ': ' || result, '"', '""') || '"' END AS line
 FROM report"""
-
-EXPORT_ANSWER_PARTS_SQL = f"SELECT line FROM ({EXPORT_ANSWER_FILE_SQL}) AS answer"

@@ -16,9 +16,9 @@ library-wide playlist, the catch-all artist -- is split by adaptive
 execution's skew-join handling, which may divide the left side's oversized
 shuffle partitions; a small right side is broadcast at runtime instead.  A
 hot key on the other side cannot be split that way, so the last join, where
-one track may sit in very many playlists, is salted explicitly.  Genre and
-media type are small, fixed-size tables; the planner broadcasts them from
-their measured size.
+one track may sit in very many playlists, is an inner one.  Genre and media
+type are small, fixed-size tables; the planner broadcasts them from their
+measured size.
 
 Answers rarely need the wide rows themselves.  ``weighted_tracks`` keeps one
 row per track row with ``wide_rows``, the number of wide rows it becomes
@@ -98,14 +98,16 @@ def named_memberships(tables: Mapping[str, DataFrame]) -> DataFrame:
 def build_track_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Flatten track, album, artist, genre, media_type, playlist_track and playlist.
 
-    Tracks meet their memberships in an inner join, in which adaptive execution
-    can split a hot track on either side; tracks without any are added after.
+    Each track in no playlist first gets one membership without a playlist.  So
+    all tracks meet their memberships in one inner join, in which adaptive
+    execution can split a hot track on either side.
     """
-    enriched = track_dimensions(tables)
-    matched = enriched.join(named_memberships(tables), F.col("track_id") == F.col("member_track_id"))
-    members = tables["playlist_track"].select(F.col("track_id").alias("member_track_id")).distinct()
-    alone = enriched.join(members, F.col("track_id") == F.col("member_track_id"), "left_anti")
-    return matched.select(*WIDE_COLUMNS).unionByName(alone, allowMissingColumns=True).select(*WIDE_COLUMNS)
+    ids = tables["track"].select(F.col("track_id").alias("member_track_id")).distinct()
+    listed = tables["playlist_track"].select(F.col("track_id").alias("listed")).distinct()
+    alone = ids.join(listed, F.col("member_track_id") == F.col("listed"), "left_anti")
+    memberships = named_memberships(tables).where("member_track_id IS NOT NULL").unionByName(alone, allowMissingColumns=True)
+    return (track_dimensions(tables).join(memberships, F.col("track_id").eqNullSafe(F.col("member_track_id")))
+            .select(*WIDE_COLUMNS))
 
 
 def wide_rows_per_track(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators import merge, quality
-from cadenza.operators.tables import migrate_by_name, rename_columns, stamp_audit_columns
+from cadenza.operators.tables import insert_rows, migrate_by_name, rename_columns, stamp_audit_columns
 from cadenza.plans import report as R
 from cadenza.specs import CATALOG, TRACK
 from helpers import catalog_frames
@@ -76,20 +76,35 @@ def test_export_quotes_and_nulls(spark, scratch):
     R.export_answer_file(report, target, overwrite=True)
 
 
-def test_answer_parts_follow_report_order(spark, scratch):
-    rows = [(n % 3, "q", f"{n * 7 % 50:02}", None) for n in range(300)]
+@pytest.mark.parametrize("parts", [None, 1, 7])
+def test_answer_parts_follow_report_order(spark, scratch, parts):
+    rows = [(n % 3, "q", f"{n * 7 % 50:02}" if n % 2 else "equal", None) for n in range(300)]
     report = spark.createDataFrame(rows, "question_no int, label string, result string, sort_key bigint")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        R.export_answer_parts(report, f"{scratch}/parts")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    parts = sorted(name for name in os.listdir(f"{scratch}/parts") if name.startswith("part-"))
-    text = ""
-    for name in parts:
+    returned = R.export_answer_parts(report, f"{scratch}/parts", parts)
+    text, found = "", []
+    for name in sorted(name for name in os.listdir(f"{scratch}/parts") if name.startswith("part-")):
         with open(f"{scratch}/parts/{name}", encoding="utf-8") as handle:
-            text += handle.read()
-    assert len(parts) > 1 and text == "".join(f'"q: {result}"\n' for _, _, result, _ in sorted(rows, key=lambda r: (r[0], r[2])))
+            lines = handle.read().splitlines()
+        found += [(int(name.split("-")[1]), line) for line in lines]
+        text += "".join(line + "\n" for line in lines)
+    assert text == "".join(f'"q: {result}"\n' for _, _, result, _ in sorted(rows, key=lambda r: (r[0], r[2])))
+    assert [(r.part, r.line_no, r.line) for r in returned.orderBy("line_no").collect()] == [(part, i, line) for i, (part, line) in enumerate(found, 1)]
+    assert len({part for part, _ in found}) == (parts or spark.sparkContext.defaultParallelism)
+    with pytest.raises(Exception, match="exists"):
+        R.export_answer_parts(report, f"{scratch}/parts")
+    assert R.export_answer_parts(report.limit(0), f"{scratch}/none").count() == 0
+
+
+def test_insert_by_column_list(spark, scratch):
+    spark.createDataFrame([(1, "a", 2.5)], "id bigint, name string, price double").write.parquet(f"{scratch}/table")
+    insert_rows(spark.createDataFrame([("b", 2)], "x string, y int"), f"{scratch}/table", ["name", "id"])
+    insert_rows(spark.createDataFrame([(4, 3)], "price int, id int"), f"{scratch}/table")
+    table = spark.read.parquet(f"{scratch}/table")
+    assert table.columns == ["id", "name", "price"]
+    assert sorted(map(tuple, table.collect())) == [(1, "a", 2.5), (2, "b", None), (3, None, 4.0)]
+    for columns in (["name", "other"], ["name"], ["name", "name"]):
+        with pytest.raises(ValueError):
+            insert_rows(spark.createDataFrame([("b", 2)], "x string, y int"), f"{scratch}/table", columns)
 
 
 def test_numbering_is_global_across_partitions(spark):

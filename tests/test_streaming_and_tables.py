@@ -279,6 +279,11 @@ def test_streams_read_every_file_of_a_table(spark, scratch, parts):
         assert sorted(map(str, job(spark, scratch).collect())) == sorted(map(str, job(spark, SF).collect()))
 
 
+def test_wide_table_joins_each_lookup_once(spark):
+    plan = W.build_track_wide(read_catalog(spark, SF))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 7  # five lookups, the tracks in no playlist, and the memberships
+
+
 def test_track_in_many_missing_playlists(spark):
     tables = read_catalog(spark, SF)
     track = tables["track"].first().track_id
