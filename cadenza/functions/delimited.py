@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 class Dialect:
     """How delimited text is written: separators, escaping, quoting and NULLs.
 
-    ``escape`` makes the next character literal in unquoted fields; ``quote``
-    encloses fields (reading quoted text is left to Spark's CSV reader);
+    ``escape`` makes the next character literal in unquoted fields; with
+    ``quote``, a field may be enclosed in quotes, where a doubled quote is one and
+    all else is ordinary text (records that run over lines are left to Spark's
+    CSV reader);
     ``null_markers`` are raw texts read as NULL (the first one is written for
     NULL); ``width_check`` makes a wrong field count an error.
     """
@@ -44,6 +46,8 @@ class Dialect:
 DELIVERY_DIALECT = Dialect()
 # The same files read tolerantly: too few or too many fields are accepted.
 TOLERANT_DIALECT = Dialect(width_check=False)
+# The same files from senders that quote some fields.
+QUOTED_DIALECT = Dialect(quote='"', width_check=False)
 # The answer file: pipe separated, double-quoted, NULL written as NULL, no header.
 EXPORT_DIALECT = Dialect(delimiter="|", escape=None, quote='"',
                          null_markers=("NULL", "null", ""), header_lines=0)
@@ -54,10 +58,20 @@ def _lit_char(ch: str) -> str:
     return ch if ch.isalnum() else "\\" + ch
 
 
+def quoted_pattern(dialect: Dialect) -> str:
+    """Text from a quote to the next one that isn't doubled."""
+    q = _lit_char(dialect.quote)
+    return f"{q}(?:[^{q}]++|{q}{q})*+{q}"
+
+
 def field_pattern(dialect: Dialect = DELIVERY_DIALECT) -> str:
-    """Runs of ordinary characters or escape pairs, then a delimiter (possessive)."""
+    """Runs of ordinary characters or escape pairs, then a delimiter (possessive).
+
+    A field that begins with a quote is quoted if a delimiter follows the closing one.
+    """
     d, e = _lit_char(dialect.delimiter), _lit_char(dialect.escape)
-    return f"(?s)((?:[^{d}{e}]++|{e}.)*+){d}"
+    quoted = f"{quoted_pattern(dialect)}(?={d})|" if dialect.quote else ""
+    return f"(?s)({quoted}(?:[^{d}{e}]++|{e}.)*+){d}"
 
 
 def dangling_pattern(dialect: Dialect = DELIVERY_DIALECT) -> str:
@@ -76,8 +90,8 @@ FIELD_PATTERN = field_pattern()
 DANGLING_PATTERN = dangling_pattern()
 ESCAPE_PAIR_PATTERN = escape_pair_pattern()
 NULL_MARKER = "\\N"
-# Base name of a delivered file without ".csv" and without a "_N" suffix.
-KIND_PATTERN = r"([^/]+?)(?:_[0-9]+)?\.csv$"
+# Base name of a delivered file without ".csv", a compression's ending and a "_N" suffix.
+KIND_PATTERN = r"([^/]+?)(?:_[0-9]+)?\.csv(?:\.[a-z0-9]+)?$"
 # The delivery date folder of landing/music/DATE/BATCH/FILE.
 DELIVERY_DATE_PATTERN = r"(?:^|/)music/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+/[^/]+$"
 
@@ -103,7 +117,10 @@ def raw_fields(line: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
 
 
 def field_value(raw: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
-    """NULL for a NULL marker, else the text with escapes resolved (and trimmed if asked)."""
+    """NULL for a NULL marker, else the text with escapes resolved (and trimmed if asked).
+
+    Quoted text is never NULL and stays as it is, but for doubled quotes.
+    """
     is_null = F.lit(False)
     for marker in dialect.null_markers:
         is_null = is_null | (raw == marker)
@@ -111,13 +128,17 @@ def field_value(raw: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
         raw, F.lit(escape_pair_pattern(dialect)), F.lit("$1"))
     if dialect.trim:
         value = F.trim(value)
-    return F.when(is_null, F.lit(None).cast("string")).otherwise(value)
+    value = F.when(is_null, F.lit(None).cast("string")).otherwise(value)
+    if not dialect.quote:
+        return value
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit(dialect.quote * 2), F.lit(dialect.quote))
+    return F.when(raw.rlike(rf"(?s)\A{quoted_pattern(dialect)}\z"), inner).otherwise(value)
 
 
 def split_fields(line: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
     """Field values of a record (NULL for a dangling line)."""
-    if dialect.quote is not None:
-        raise ValueError("quoted text is read with Spark's CSV reader (read_quoted_csv)")
+    if dialect.quote and dialect.escape is None:
+        raise ValueError("text with quotes but no escapes is read with Spark's CSV reader (read_quoted_csv)")
     return F.when(is_dangling(line, dialect), F.lit(None).cast("array<string>")).otherwise(
         F.transform(raw_fields(line, dialect), lambda raw: field_value(raw, dialect)))
 

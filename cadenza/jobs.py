@@ -9,13 +9,15 @@ replace their outputs use one folder there for each input table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.delimited import file_kind
-from cadenza.operators import loads, merge, quality
+from cadenza.operators import loads, merge, quality, repair
 from cadenza.operators.tables import rename_columns, replace_table, stamp_audit_columns, write_new_table
-from cadenza.plans import diagnostics, ingest, pipeline
+from cadenza.plans import diagnostics, ingest, pipeline, refresh
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
 from cadenza.plans.wide import (build_track_wide, named_memberships, store_track_wide,
@@ -24,7 +26,7 @@ from cadenza.session import fresh_path, standing_path
 from cadenza.sources import delivery
 from cadenza.streaming import incremental as stream
 from cadenza.sources.tables import read_catalog, read_table
-from cadenza.specs import SPEC_BY_KIND
+from cadenza.specs import CATALOG, SPEC_BY_KIND
 
 
 def wide_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -153,13 +155,17 @@ def playlists_with_pre1990_artists_job(spark: SparkSession, root: str) -> DataFr
 
 # --- the report -------------------------------------------------------------
 
-def answer_report(spark: SparkSession, root: str) -> DataFrame:
-    """The eleven answers from the stored weighted track table and the memberships."""
-    tables = read_catalog(spark, root)
-    weighted = replace_table(weighted_tracks(tables), fresh_path(spark, "weighted_tracks"))
+def report_on(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The eleven answers over ``tables``, from a stored table of weighted tracks and the memberships."""
+    weighted = replace_table(weighted_tracks(tables), fresh_path(tables["track"].sparkSession, "weighted_tracks"))
     return R.build_answer_report(weighted, named_memberships(tables))
 
 
+def answer_report(spark: SparkSession, root: str) -> DataFrame:
+    """The eleven answers over the stored tables."""
+    return report_on(read_catalog(spark, root))
+
+
 def build_answer_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The eleven answers as numbered text results."""
     return answer_report(spark, root)
@@ -363,6 +369,35 @@ def merge_track_staging_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/track")
 
 
+def merge_answer_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """How the staged track changes would alter the answers; nothing is merged."""
+    tables, staging = read_catalog(spark, root), read_table(spark, root, "track_staging")
+    merged, _ = merge.merge_latest(tables["track"], staging, "track_id", "updated_at")
+    return R.report_changes(report_on(tables), report_on(tables | {"track": merged}))
+
+
+def refresh_catalog_wide_job(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table after all deliveries and staged changes are merged into the stored tables.
+
+    The tables below ``root`` stay as they are; the new ones are written to the work folder.
+    """
+    tables = read_catalog(spark, root, (*CATALOG, "track_staging"))
+    return refresh.refresh_catalog(tables, delivery_lines(spark, root), fresh_path(spark, "catalog"))
+
+
+def repair_track_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Track records that the tolerant load lost or misread, as they read properly.
+
+    The repaired track table and the remaining rejects are stored in the work folder.
+    """
+    folder = fresh_path(spark, "track_repair")
+    repairs = replace_table(repair.repair_tracks(delivery_lines(spark, root)), f"{folder}/repairs")
+    track, rejects = repair.apply_repairs(load_track_tolerant_job(spark, root), track_load_rejects_job(spark, root), repairs)
+    replace_table(track, f"{folder}/track")
+    replace_table(rejects, f"{folder}/quarantine")
+    return repairs
+
+
 def rename_album_columns_job(spark: SparkSession, root: str) -> DataFrame:
     """Album stored under the renamed column cd_number, data and order unchanged."""
     renamed = rename_columns(read_table(spark, root, "album"), {"cd_count": "cd_number"})
@@ -399,6 +434,14 @@ def incremental_delivery_load_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.loaded_output(spark, out, "load_status", delivery_lines(spark, root))
 
 
+def catalog_answer_run_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream delivered lines to the answer file, refreshed after each batch; returns its numbered lines."""
+    lines = stream.stream_table(spark, root, "delivery_lines", stream.LINES_SCHEMA)
+    out = standing_path(spark, "answer_stream", f"{root}/delivery_lines.parquet")
+    stream.start_answer_run(lines, out, out + "/_checkpoint", present=delivery_lines(spark, root)).awaitTermination()
+    return spark.read.parquet(f"{out}/answers/answer_lines")
+
+
 def upsert_track_changes_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream staged track changes into the track table until caught up."""
     changes = stream.stream_table(spark, root, "track_staging", stream.STAGING_SCHEMA)

@@ -17,10 +17,11 @@ Three policies:
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.checks import NUMBER_PATTERN, conform_columns, positional_fields
+from cadenza.functions.delimited import file_kind
 from cadenza.sources.delivery import (CHECK_FILE_HEADERS_SQL, RECORDS_SQL,
                                       as_records, check_file_headers)
 from cadenza.specs import SPEC_BY_KIND, STRICT_KINDS, TRACK, TRACK_HEADER_NAMES, TableSpec
@@ -96,6 +97,13 @@ def header_bindings(lines: DataFrame, names: dict[str, str] = TRACK_HEADER_NAMES
         (F.array_sort(fields) == expected).alias("known_header"))
 
 
+def fields_by_header(fields: Column, spec: TableSpec, names: dict[str, str]) -> list[Column]:
+    """The field of each column of ``spec``, found by its name in ``header_fields``."""
+    by_column = {column: header for header, column in names.items()}
+    return [F.get(fields, F.array_position(F.col("header_fields"), F.lit(by_column[c])).cast("int") - 1)
+            for c in spec.column_names]
+
+
 def load_by_header(lines: DataFrame, spec: TableSpec = TRACK,
                    names: dict[str, str] = TRACK_HEADER_NAMES,
                    recs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -109,11 +117,7 @@ def load_by_header(lines: DataFrame, spec: TableSpec = TRACK,
     recs = as_records(recs if recs is not None else lines).where(F.col("kind") == spec.file_kind)
     # One row per file on the right: small next to the records; AQE broadcasts it.
     bound = recs.join(bindings, "file_name")
-    by_column = {column: header for header, column in names.items()}
-    fields = [F.get(F.col("fields"),
-                    F.array_position(F.col("header_fields"), F.lit(by_column[c])).cast("int") - 1)
-              for c in spec.column_names]
-    conformed = conform_records(bound, spec, fields)
+    conformed = conform_records(bound, spec, fields_by_header(F.col("fields"), spec, names))
     loaded = conformed.where(F.col("reason").isNull()).select(*KEY, *spec.column_names)
     return loaded, conformed
 
@@ -175,7 +179,7 @@ def delivery_load_status(lines: DataFrame, recs: DataFrame | None = None) -> Dat
                 .agg(F.count(F.lit(1)).alias("records"),
                      F.count("reason").alias("bad")))
     files = lines.select("file_name").distinct()
-    kind = F.regexp_extract(F.col("file_name"), r"([^/]+?)(?:_[0-9]+)?\.csv$", 1)
+    kind = file_kind(F.col("file_name"))
     joined = files.join(per_file, "file_name", "left").select(
         "file_name", kind.alias("kind"),
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),

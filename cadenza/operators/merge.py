@@ -18,38 +18,44 @@ from pyspark.sql import functions as F
 from cadenza.operators.tables import swap_in, write_new_table
 
 
-def latest_versions(staging: DataFrame, key: str, order_col: str,
+#: One column, or several in turn.
+Names = str | Sequence[str]
+
+
+def _listed(names: Names) -> list[str]:
+    return [names] if isinstance(names, str) else list(names)
+
+
+def latest_versions(staging: DataFrame, key: Names, order_col: Names,
                     columns: Sequence[str]) -> DataFrame:
     """One row per key: the values of the staging row with the greatest ``order_col``.
 
     Rows equal in key and ``order_col`` are identical, so ties are harmless.
     """
-    latest = staging.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns if c != key], F.col(order_col)),
-                 F.col(order_col)).alias("__v"))
-    return latest.select(key, *[F.col("__v").getField(c).alias(c)
-                                for c in [*[c for c in columns if c != key], order_col]])
+    keys, order = _listed(key), _listed(order_col)
+    kept = [*[c for c in columns if c not in keys], *order]
+    latest = staging.groupBy(*keys).agg(F.max_by(F.struct(*kept), F.struct(*order)).alias("__v"))
+    return latest.select(*keys, *[F.col("__v").getField(c).alias(c) for c in kept])
 
 
-def merge_latest(target: DataFrame, staging: DataFrame, key: str, order_col: str
+def merge_latest(target: DataFrame, staging: DataFrame, key: Names, order_col: Names
                  ) -> tuple[DataFrame, DataFrame]:
     """(merged target, latest versions of staged keys absent from the target).
 
     The merged rows keep the target's columns and row count.
     """
-    columns = target.columns
+    columns, keys = target.columns, _listed(key)
     latest = latest_versions(staging, key, order_col, columns)
     renamed = latest.select(*[F.col(c).alias(f"__new_{c}") for c in latest.columns])
-    joined = target.join(renamed, target[key] == renamed[f"__new_{key}"], "left")
-    matched = F.col(f"__new_{key}").isNotNull()
+    joined = target.join(renamed, [target[k] == renamed[f"__new_{k}"] for k in keys], "left")
+    matched = F.col(f"__new_{keys[0]}").isNotNull()
     merged = joined.select(*[
         F.when(matched, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in columns])
-    target_keys = target.select(key).distinct()
-    unmatched = latest.join(target_keys, key, "left_anti")
+    unmatched = latest.join(target.select(*keys).distinct(), keys, "left_anti")
     return merged, unmatched
 
 
-def upsert_latest(target: DataFrame, staging: DataFrame, key: str, order_col: str) -> DataFrame:
+def upsert_latest(target: DataFrame, staging: DataFrame, key: Names, order_col: Names) -> DataFrame:
     """Merged target plus one row (latest version, without ``order_col``) per new key."""
     merged, unmatched = merge_latest(target, staging, key, order_col)
     return merged.unionByName(unmatched.select(*target.columns))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cadenza.operators import loads
 from cadenza.operators.tables import append_table, migrate_by_name, replace_table, swap_in
 from cadenza.session import fresh_path, in_parallel, path_exists, remove_own_folder
-from cadenza.sources.delivery import store_records
+from cadenza.sources.delivery import read_delivery_lines, store_records
 from cadenza.specs import CATALOG, TRACK, TableSpec
 
 #: Lists the files whose load is finished, with their version and batch.
@@ -132,6 +132,19 @@ def loaded_table(out_dir: str, name: str, spark: SparkSession, lines: DataFrame
     return loaded_output(spark, out_dir, name, lines).select(*CATALOG[name].column_names)
 
 
+def load_folder(spark: SparkSession, location: str, out_dir: str) -> DataFrame:
+    """Load all delivered files below ``location``, compressed or not, into the tables below ``out_dir``.
+
+    Returns a row for each file there: file_name (its path below the location),
+    compressed, kind, records, loaded, rejected and status.
+    """
+    lines = read_delivery_lines(spark, location)
+    load_new_files(lines, out_dir)
+    status = loaded_output(spark, out_dir, "load_status", lines)
+    return status.select("file_name", (~F.col("file_name").endswith(".csv")).alias("compressed"),
+                         "kind", "records", "loaded", "rejected", "status")
+
+
 def migrate_stored_table(spark, table_path: str, target_columns, renames,
                          staging_path: str) -> str:
     """Copy the table at ``table_path`` into ``target_columns`` by name and swap it in.

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from cadenza.functions.delimited import EXPORT_DIALECT, Dialect, render_line
 from cadenza.functions.text import concat_text, number_to_text, quote_text
 from cadenza.operators.expand import repeat_rows
-from cadenza.operators.tables import write_new_table
+from cadenza.operators.merge import MERGE_TRACK_STAGING_SQL
+from cadenza.operators.tables import replace_table
 from cadenza.plans import questions as Q
 from cadenza.plans.wide import WEIGHT
 from cadenza.session import fresh_path, work_dir
@@ -85,6 +86,19 @@ def build_answer_report(wide: DataFrame, memberships: DataFrame | None = None) -
     return reduce(DataFrame.unionByName, parts)
 
 
+def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Results that occur more or less often in ``after`` than in ``before``.
+
+    Columns: question_no, result, rows_before, rows_after.  NULL results of a
+    question are one.  Labels, sort keys and order don't count.
+    """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = before.select("question_no", "result", one.alias("b"), none.alias("a")).unionByName(
+        after.select("question_no", "result", none.alias("b"), one.alias("a")))
+    return (both.groupBy("question_no", "result").agg(F.sum("b").alias("rows_before"), F.sum("a").alias("rows_after"))
+            .where("rows_before <> rows_after"))
+
+
 def answer_report_counts(report: DataFrame) -> DataFrame:
     """Result rows and NULL results per question 1..11, zero counts included."""
     spark = report.sparkSession
@@ -188,10 +202,10 @@ def export_delimited(df: DataFrame, target: str, columns, dialect: Dialect = EXP
     ordered.select("line").write.mode(mode).option("compression", "none").text(target)
 
 
-def numbered_lines(report: DataFrame) -> DataFrame:
-    """line_no and line of the whole report in its order, stored in the work folder."""
+def numbered_lines(report: DataFrame, path: str | None = None) -> DataFrame:
+    """line_no and line of the whole report in its order, stored at ``path`` or in the work folder."""
     numbered = number_in_order(render_lines(report), report_order()).select("line_no", "line")
-    return write_new_table(numbered, fresh_path(report.sparkSession, "answer_lines"))
+    return replace_table(numbered, path or fresh_path(report.sparkSession, "answer_lines"))
 
 
 def export_answer_parts(report: DataFrame, folder: str, parts: int | None = None, overwrite: bool = False) -> DataFrame:
@@ -212,9 +226,9 @@ def export_answer_parts(report: DataFrame, folder: str, parts: int | None = None
     return dealt
 
 
-def export_answer_file(report: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
-    """Write the report to ``target`` as one text file; return (line_no, line) in file order."""
-    lines = numbered_lines(report)
+def export_answer_file(report: DataFrame, target: str, overwrite: bool = False, lines_path: str | None = None) -> DataFrame:
+    """Write the report to ``target`` as one text file; return (line_no, line), stored at ``lines_path`` if given."""
+    lines = numbered_lines(report, lines_path)
     write_single_text_file(lines, target, overwrite, [F.col("line_no")])
     return lines
 
@@ -264,6 +278,14 @@ SELECT CAST(q.question_no AS INTEGER) AS question_no,
 FROM range(1, 12) AS q(question_no) LEFT JOIN report r ON r.question_no = q.question_no
 GROUP BY q.question_no"""
 
+_AFTER_MERGE_SQL = _report_sql(Q.TRACK_WIDE_SQL.replace("FROM track ", f"FROM ({MERGE_TRACK_STAGING_SQL}) "))
+
+MERGE_ANSWER_IMPACT_SQL = f"""
+SELECT question_no, result, CAST(sum(b) AS BIGINT) AS rows_before, CAST(sum(a) AS BIGINT) AS rows_after
+FROM (SELECT question_no, result, 1 AS b, 0 AS a FROM ({BUILD_ANSWER_REPORT_SQL})
+      UNION ALL SELECT question_no, result, 0, 1 FROM ({_AFTER_MERGE_SQL}))
+GROUP BY question_no, result HAVING sum(a) <> sum(b)"""
+
 EXPORT_ANSWER_FILE_SQL = f"""
 WITH report AS ({BUILD_ANSWER_REPORT_SQL})
 SELECT CAST(row_number() OVER (ORDER BY question_no ASC NULLS LAST, sort_key ASC NULLS LAST,

@@ -158,7 +158,8 @@ def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
     is its position in its split plus the lines of the file's earlier splits:
     both come from one small aggregate with a row per split, joined back, so
     neither a file nor its lines ever pass through one task.  ``arrived_at``
-    is the file's modification time.
+    is the file's modification time.  A compressed file keeps its ending, as in
+    ``Genre.csv.gz``; its kind is that of the plain file.
     """
     scan = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv*")
             .text(location, lineSep="\n")
@@ -177,7 +178,6 @@ def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
     base = location.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), F.lit("^.*?" + _escape_regex(base.split("://")[-1])),
                            F.lit(""))
-    rel = F.regexp_replace(rel, F.lit(r"\.csv\.\w+$"), F.lit(".csv"))
     return numbered.select(
         rel.alias("file_name"),
         (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("bigint").alias("line_no"),

@@ -315,7 +315,8 @@ def test_compressed_files_are_delivered_too(spark, scratch):
     with gzip.open(f"{scratch}/Genre.csv.gz", "wt") as file:
         file.write("Id,Name\n1,Rock\n")
     rows = delivery.read_delivery_lines(spark, scratch).orderBy("line_no").collect()
-    assert [(r.file_name, r.line_no, r.line) for r in rows] == [("Genre.csv", 1, "Id,Name"), ("Genre.csv", 2, "1,Rock")]
+    assert [(r.file_name, r.line_no, r.line) for r in rows] == [("Genre.csv.gz", 1, "Id,Name"), ("Genre.csv.gz", 2, "1,Rock")]
+    assert [tuple(r) for r in loads.load_strict(delivery.read_delivery_lines(spark, scratch), CATALOG_GENRE).collect()] == [("Genre.csv.gz", 2, 1, "Rock")]
 
 
 def test_number_with_a_line_end_is_no_number(spark):
