@@ -18,6 +18,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,9 +27,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm.bloom import join_few
 from cadenza.llm.storage import use_small_batches
 
 BLOCK_LINES = 2000
+#: Bytes of archives that one task reads back at most.
+READ_BYTES = 64 << 20
 CAPTURE = "key string, page_id long, file string, offset long, length long"
 BLOCK = "first_key string, file string, offset long, length long"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -48,11 +52,11 @@ def _name(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
-def write_record(page_id: int | None, url: str | None, payload: bytes, revisits: int | None, is_revisit: bool) -> bytes:
+def write_record(page_id: int | None, url: str | None, payload: bytes, revisits: int | None, is_revisit: bool, date: str) -> bytes:
     """One compressed record; a revisit has the HTTP header alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if is_revisit else http + payload
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if is_revisit else 'response'}", f"WARC-Record-ID: {_name(page_id)}",
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if is_revisit else 'response'}", f"WARC-Record-ID: {_name(page_id)}", f"WARC-Date: {date}",
              f"WARC-Payload-Digest: sha1:{digest_of(payload)}", "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
         lines.append(f"WARC-Target-URI: {quote(url, safe='%' + ''.join(map(chr, range(33, 127))))}")
@@ -102,14 +106,21 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     Among pages with equal payloads of at least ``least_bytes`` bytes, the one
     with the smallest page_id is a response and the others revisit it; smaller
     payloads are all responses.  A NULL html is an empty payload, a NULL url has
-    an empty key.  Repeated page_ids with one payload: one row is the response.
+    an empty key.  Rows that share the smallest page_id of a payload are all
+    responses.  Pages have no time of their own, so all records bear the time of
+    writing.
     """
     use_small_batches(pages.sparkSession)
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    pages = pages.withColumn("same", F.when(F.octet_length("html") >= least_bytes, F.sha2("html", 256)))
-    first = pages.groupBy("same").agg(F.min("page_id").alias("first"))
-    planned = pages.join(first.where("same is not null"), "same", "left").select(
-        "page_id", "url", "html", "first", (F.col("same").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))).alias("revisit"))
+    # Ids and digests decide; payloads move only for pages that revisit another, and by their own id.
+    pages = pages.select(F.col("page_id").alias("doc_id"), F.xxhash64("html").alias("text_id"), "url", "html")
+    ids = pages.where(F.octet_length("html") >= least_bytes).select("doc_id", "text_id", F.sha2("html", 256).alias("same"))
+    repeated = ids.groupBy("same").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    revisits = ids.join(repeated, "same").where(~F.col("doc_id").eqNullSafe(F.col("first"))).select(
+        "doc_id", "text_id", F.struct("first").alias("revisits")).distinct()
+    planned = join_few(pages, revisits, "revisits").select(
+        F.col("doc_id").alias("page_id"), "url", "html", "revisits.first", F.col("revisits").isNotNull().alias("revisit"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         output = None
@@ -117,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
             captures = []
             for page_id, url, html, revisits, is_revisit in zip(*(column.to_pylist() for column in batch.columns)):
                 output = output or _Output(f"{folder}/archives", "warc.gz")
-                captures.append((url_key(url), page_id, *output.add(write_record(page_id, url, html.encode(), revisits, is_revisit))))
+                captures.append((url_key(url), page_id, *output.add(write_record(page_id, url, html.encode(), revisits, is_revisit, date))))
             yield _batch(CAPTURE, captures)
         if output:
             output.stream.close()
@@ -189,7 +200,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     yield _batch(RECORD, [tuple(record.values()) for record in records])
 
     directory = spark.read.schema(BLOCK).parquet(f"{folder}/directory")
-    return directory.repartition("file", "offset").mapInArrow(read, RECORD)
+    total = spark.read.schema(CAPTURE).parquet(f"{folder}/captures").agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    # A task for each core, if there is a MB for it, and more once each would have over READ_BYTES.
+    tasks = max(1, -(-total // READ_BYTES), min(total >> 20, spark.sparkContext.defaultParallelism))
+    return directory.repartition(tasks, "file", "offset").mapInArrow(read, RECORD)
 
 
 def look_up(spark: SparkSession, folder: str, url: str) -> list[dict]:
