@@ -29,14 +29,15 @@ _MARKS = re.compile(r"[!-/:-@\[-`{-~]+\Z")
 
 
 class TextEncoder:
-    """Encode texts with the tokenizers library; special tokens in a text are ordinary text."""
+    """Encode texts with the tokenizers library; the name of a special token in a text is that token."""
 
     def __init__(self, tokenizer: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.has_special = re.compile("|".join(names) or r"(?!)").search
         vocabulary = self.tokenizer.get_vocab()
         self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
         self.after_space[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
@@ -81,12 +82,14 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None], end: int = END_OF_TEXT) -> list[np.ndarray]:
         """int32 ids of each whole text, then ``end``; NULL is an empty text."""
-        cut = [_words(text or "") for text in texts]
+        # A text with a special token is encoded whole: its name may lie across words.
+        special = {i: self._ids(text) for i, text in enumerate(texts) if text and self.has_special(text)}
+        cut = [_words(text or "") if i not in special else [""] for i, text in enumerate(texts)]
         heads = [pieces.pop(0) for pieces in cut]
         self.learn(set().union(*cut))
         ids_of, last = self.pieces.__getitem__, np.int32(end).tobytes()
-        return [np.frombuffer((self._ids(head) if head else b"") + b"".join(map(ids_of, pieces)) + last, np.int32)
-                for head, pieces in zip(heads, cut)]
+        return [np.frombuffer(special.get(i, self._ids(head) if head else b"") + b"".join(map(ids_of, pieces)) + last, np.int32)
+                for i, (head, pieces) in enumerate(zip(heads, cut))]
 
 
 def shared_encoder(tokenizer: bytes) -> TextEncoder:
