@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -99,12 +100,17 @@ class LanguageModel:
     """Scores by language; ``known[0]`` has words, ``known[n]`` n-grams."""
 
     def __init__(self, languages: list[str], known: list[Scores]):
-        self.languages, self.known, self.rows = languages, known, WordRows(known, len(languages))
+        self.languages, self.known = languages, known
+
+    @cached_property
+    def rows(self) -> WordRows:
+        return WordRows(self.known, len(self.languages))
 
     def identify(self, text: str | None) -> tuple[str, float, float]:
         """The likeliest language of a whole text, its probability, and the share of familiar words."""
         words = Counter(LETTERS.findall((text or "").lower()))
-        if not words or not self.languages:
+        # The pattern takes signs such as a half or a square for letters.
+        if not self.languages or not any(char.isalpha() for word in words for char in word):
             return UNDETERMINED, 0.0, 0.0
         self.rows.learn(words)
         rows = list(map(self.rows.__getitem__, words))
@@ -132,12 +138,12 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "gram": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
 
 
-def learn_languages(labelled: DataFrame, texts_per_language: int = 1000, entries: int = 40_000) -> LanguageModel:
+def learn_languages(labelled: DataFrame, texts_per_language: int = 1000, entries: int | None = 40_000) -> LanguageModel:
     """Learn from (text, lang) rows; rows with a NULL in either are left out.
 
     About ``texts_per_language`` texts of each language are read, picked by
     their hash, and the ``entries`` most frequent words and n-grams of each
-    length are kept, so the model's size doesn't grow with the corpus.
+    length are kept (None: all), so the model's size doesn't grow with the corpus.
     Without labelled rows the model knows no language.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
@@ -153,9 +159,10 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 1000, entries
     counts = counts.select("kind", "gram", F.array(*columns).alias("n"), sum(columns, F.lit(0)).alias("all")).persist()
     known = []
     for kind in range(LONGEST_GRAM + 1):
-        top = counts.where(F.col("kind") == kind).orderBy(F.desc("all"), "gram").limit(entries).select("gram", "n").toPandas()
-        n = np.array(top["n"].tolist(), float).reshape(-1, len(languages)) + 0.1
-        known.append(Scores({gram: row for row, gram in enumerate(top["gram"])}, np.log(n / n.sum(axis=0))))
+        top = counts.where(F.col("kind") == kind)
+        top = (top.orderBy(F.desc("all"), "gram").limit(entries) if entries else top).select("gram", "n").toArrow()
+        n = top.column("n").combine_chunks().flatten().to_numpy().reshape(-1, len(languages)) + 0.1
+        known.append(Scores({gram: row for row, gram in enumerate(top.column("gram").to_pylist())}, np.log(n / n.sum(axis=0))))
     counts.unpersist()
     return LanguageModel(languages, known)
 
