@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from cadenza.functions.delimited import file_kind
 from cadenza.operators import loads, merge, quality, repair
 from cadenza.operators.tables import rename_columns, replace_table, stamp_audit_columns, write_new_table
-from cadenza.plans import diagnostics, ingest, pipeline, refresh
+from cadenza.plans import diagnostics, ingest, pipeline, refresh, star
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
-from cadenza.plans.wide import (build_track_wide, named_memberships, store_track_wide,
+from cadenza.plans.wide import (build_track_wide, memberships_of_all, named_memberships, store_track_wide,
                                 track_dimensions, track_grain, weighted_tracks)
 from cadenza.session import fresh_path, standing_path
 from cadenza.sources import delivery
@@ -153,6 +153,17 @@ def playlists_with_pre1990_artists_job(spark: SparkSession, root: str) -> DataFr
                                F.col("birth_year") < Q.BORN_BEFORE)
 
 
+def playlist_grain_questions_job(spark: SparkSession, root: str) -> DataFrame:
+    """The two playlist questions with their numbers of tracks, each counted once per playlist."""
+    tables = read_catalog(spark, root)
+    return Q.playlist_track_counts(track_dimensions(tables), memberships_of_all(tables))
+
+
+def build_star_schema_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the catalogue as a star schema in the work folder and return its fact table."""
+    return star.store_star_schema(read_catalog(spark, root), fresh_path(spark, "star"))
+
+
 # --- the report -------------------------------------------------------------
 
 def report_on(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -149,15 +149,6 @@ def approx_albums_per_artist(wide: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFr
         distinct_estimate("album_id", lg_k).alias("albums_estimate"))
 
 
-def approx_catalog_distinct_counts(wide: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated distinct tracks, albums, artists, playlists and genre names."""
-    return wide.agg(*[
-        distinct_estimate(c, lg_k).alias(alias)
-        for c, alias in [("track_id", "tracks"), ("album_id", "albums"),
-                         ("artist_id", "artists"), ("playlist_id", "playlists"),
-                         ("genre_name", "genres")]])
-
-
 # --- The same results in SQL over the source tables -------------------------
 
 SHARED_NAME_GROUPS_SQL = "\nUNION ALL".join(f"""

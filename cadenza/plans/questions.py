@@ -172,6 +172,22 @@ def playlists_holding(tracks: DataFrame, memberships: DataFrame, condition) -> D
     return named.unionByName(lonely).distinct()
 
 
+def playlist_track_counts(tracks: DataFrame, memberships: DataFrame, over_ms: int = LONG_TRACK_MS,
+                          before: int = BORN_BEFORE) -> DataFrame:
+    """The two playlist questions (8 and 11) with the number of tracks that qualify.
+
+    ``memberships`` are those of all tracks (``memberships_of_all``).  A track
+    counts once per playlist however often it is listed there, and once for each
+    playlist of the same name.
+    """
+    asked = F.array_compact(F.array(F.when(F.col("duration_ms") > over_ms, 8), F.when(F.col("birth_year") < before, 11)))
+    qualifying = tracks.select("track_id", F.explode(asked).alias("question_no")).distinct()
+    pairs = memberships.select("member_track_id", "playlist_id", "playlist_name").distinct()
+    return (pairs.join(qualifying, F.col("track_id").eqNullSafe(F.col("member_track_id")))
+            .select("question_no", "playlist_name", "playlist_id", "track_id").distinct()
+            .groupBy("question_no", "playlist_name").agg(F.count(F.lit(1)).alias("tracks")))
+
+
 def approx_distinct_from_parts(tracks: DataFrame, memberships: DataFrame,
                                estimate) -> DataFrame:
     """Distinct tracks, albums, artists, playlists and genre names of the wide table,
@@ -273,3 +289,7 @@ AVG_TRACK_SIZE_PER_GENRE_TRACK_GRAIN_SQL = _over_track_grain(_AVG_TRACK_SIZE_BOD
 
 PLAYLISTS_WITH_PRE1990_ARTISTS_SQL = _over_wide(
     "SELECT DISTINCT playlist_name FROM wide WHERE birth_year < 1990")
+
+PLAYLIST_TRACK_COUNTS_SQL = _over_wide("\nUNION ALL ".join(f"""SELECT {number} AS question_no, playlist_name,
+  count(DISTINCT {{'playlist': playlist_id, 'track': track_id}}) AS tracks FROM wide WHERE {condition} GROUP BY playlist_name"""
+    for number, condition in ((8, f"duration_ms > {LONG_TRACK_MS}"), (11, f"birth_year < {BORN_BEFORE}"))))

@@ -95,6 +95,14 @@ def named_memberships(tables: Mapping[str, DataFrame]) -> DataFrame:
             .select("member_track_id", "playlist_id", "playlist_name"))
 
 
+def memberships_of_all(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``named_memberships`` and one without a playlist for each track that is in none."""
+    ids = tables["track"].select(F.col("track_id").alias("member_track_id")).distinct()
+    listed = tables["playlist_track"].select(F.col("track_id").alias("listed")).distinct()
+    alone = ids.join(listed, F.col("member_track_id") == F.col("listed"), "left_anti")
+    return named_memberships(tables).where("member_track_id IS NOT NULL").unionByName(alone, allowMissingColumns=True)
+
+
 def build_track_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Flatten track, album, artist, genre, media_type, playlist_track and playlist.
 
@@ -102,11 +110,7 @@ def build_track_wide(tables: Mapping[str, DataFrame]) -> DataFrame:
     all tracks meet their memberships in one inner join, in which adaptive
     execution can split a hot track on either side.
     """
-    ids = tables["track"].select(F.col("track_id").alias("member_track_id")).distinct()
-    listed = tables["playlist_track"].select(F.col("track_id").alias("listed")).distinct()
-    alone = ids.join(listed, F.col("member_track_id") == F.col("listed"), "left_anti")
-    memberships = named_memberships(tables).where("member_track_id IS NOT NULL").unionByName(alone, allowMissingColumns=True)
-    return (track_dimensions(tables).join(memberships, F.col("track_id").eqNullSafe(F.col("member_track_id")))
+    return (track_dimensions(tables).join(memberships_of_all(tables), F.col("track_id").eqNullSafe(F.col("member_track_id")))
             .select(*WIDE_COLUMNS))
 
 

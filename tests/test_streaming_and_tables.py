@@ -6,15 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza import jobs
-from cadenza.operators import loads, quality
+from cadenza.operators import loads, quality, repair
 from cadenza.operators import merge as M
 from cadenza.plans import diagnostics as DG
-from cadenza.plans import ingest
+from cadenza.plans import ingest, refresh, star
 from cadenza.plans import questions as Q
 from cadenza.plans import wide as W
 from cadenza.sources import delivery as DL
 from cadenza.sources.tables import read_catalog
 from cadenza.streaming import incremental as S
+from cadenza.session import fresh_path
 from cadenza.specs import SPEC_BY_KIND
 from conftest import DATA_DIR
 from helpers import duck_for, rows_of, sql_rows
@@ -110,6 +111,10 @@ def test_filters_reach_the_parquet_scan(spark):
 
 CASES = [
     ("wide", lambda t: W.build_track_wide(t), W.TRACK_WIDE_SQL),
+    ("playlist_counts", lambda t: Q.playlist_track_counts(W.track_dimensions(t), W.memberships_of_all(t)), Q.PLAYLIST_TRACK_COUNTS_SQL),
+    ("star", lambda t: star.store_star_schema(t, fresh_path(t["track"].sparkSession, "star")), star.TRACK_FACT_SQL),
+    ("repairs", lambda t: repair.repair_tracks(t["delivery_lines"]), repair.REPAIR_TRACKS_SQL),
+    ("refresh", lambda t: refresh.refresh_catalog(t, t["delivery_lines"], fresh_path(t["track"].sparkSession, "catalog")), refresh.REFRESH_CATALOG_SQL),
     ("longest_albums", lambda t: Q.longest_albums(W.build_track_wide(t)), Q.LONGEST_ALBUMS_SQL),
     ("avg_size", lambda t: Q.avg_track_size_per_genre(W.build_track_wide(t)),
      Q.AVG_TRACK_SIZE_PER_GENRE_SQL),
@@ -160,7 +165,7 @@ def test_approximate_counts_within_five_percent(spark):
     assert set(exact) == set(approx)
     for name, count in exact.items():
         assert abs(approx[name] - count) <= 0.05 * count
-    estimate = DG.approx_catalog_distinct_counts(wide).collect()[0]
+    estimate = jobs.approx_catalog_distinct_counts_job(spark, root).collect()[0]
     truth = wide.agg(*[F.count_distinct(c).alias(a) for c, a in
                        [("track_id", "tracks"), ("album_id", "albums"), ("artist_id", "artists"),
                         ("playlist_id", "playlists"), ("genre_name", "genres")]]).collect()[0]
