@@ -128,7 +128,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words:
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = total // PASS_BYTES + 1
     context = docs.sparkSession.sparkContext
-    names = [name for name in docs.columns if name not in ("n_words", "matches")]
+    names = [name for name in docs.columns if name.lower() not in ("n_words", "matches")]
     found = []
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
