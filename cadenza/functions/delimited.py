@@ -27,8 +27,8 @@ class Dialect:
 
     ``escape`` makes the next character literal in unquoted fields; with
     ``quote``, a field may be enclosed in quotes, where a doubled quote is one and
-    all else is ordinary text (records that run over lines are left to Spark's
-    CSV reader);
+    all else is ordinary text, line ends included
+    (``cadenza.sources.delivery.whole_records`` joins such lines);
     ``null_markers`` are raw texts read as NULL (the first one is written for
     NULL); ``width_check`` makes a wrong field count an error.
     """
@@ -69,8 +69,11 @@ def field_pattern(dialect: Dialect = DELIVERY_DIALECT) -> str:
 
     A field that begins with a quote is quoted if a delimiter follows the closing one.
     """
-    d, e = _lit_char(dialect.delimiter), _lit_char(dialect.escape)
+    d = _lit_char(dialect.delimiter)
     quoted = f"{quoted_pattern(dialect)}(?={d})|" if dialect.quote else ""
+    if dialect.escape is None:
+        return f"(?s)({quoted}[^{d}]*+){d}"
+    e = _lit_char(dialect.escape)
     return f"(?s)({quoted}(?:[^{d}{e}]++|{e}.)*+){d}"
 
 
@@ -110,7 +113,7 @@ def is_dangling(line: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
 
 def raw_fields(line: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
     """The raw (still escaped) fields of a record, in order."""
-    if dialect.escape is None:
+    if dialect.escape is None and not dialect.quote:
         return F.split(line, f"\\Q{dialect.delimiter}\\E", -1)
     return F.regexp_extract_all(F.concat(line, F.lit(dialect.delimiter)),
                                 F.lit(field_pattern(dialect)), 1)
@@ -137,8 +140,6 @@ def field_value(raw: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
 
 def split_fields(line: Column, dialect: Dialect = DELIVERY_DIALECT) -> Column:
     """Field values of a record (NULL for a dangling line)."""
-    if dialect.quote and dialect.escape is None:
-        raise ValueError("text with quotes but no escapes is read with Spark's CSV reader (read_quoted_csv)")
     return F.when(is_dangling(line, dialect), F.lit(None).cast("array<string>")).otherwise(
         F.transform(raw_fields(line, dialect), lambda raw: field_value(raw, dialect)))
 

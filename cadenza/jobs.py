@@ -15,18 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.delimited import file_kind
-from cadenza.operators import loads, merge, quality, repair
+from cadenza.operators import history, loads, merge, quality, repair
 from cadenza.operators.tables import rename_columns, replace_table, stamp_audit_columns, write_new_table
-from cadenza.plans import diagnostics, ingest, pipeline, refresh, star
+from cadenza.plans import diagnostics, ingest, pipeline, references, refresh, star
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
 from cadenza.plans.wide import (build_track_wide, memberships_of_all, named_memberships, store_track_wide,
                                 track_dimensions, track_grain, weighted_tracks)
 from cadenza.session import fresh_path, standing_path
 from cadenza.sources import delivery
+from cadenza.streaming import deliveries
 from cadenza.streaming import incremental as stream
 from cadenza.sources.tables import read_catalog, read_table
-from cadenza.specs import CATALOG, SPEC_BY_KIND
+from cadenza.specs import ALBUM, ARTIST, CATALOG, SPEC_BY_KIND
 
 
 def wide_plan(spark: SparkSession, root: str) -> DataFrame:
@@ -349,6 +350,21 @@ def load_track_by_header_job(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "track_header_load", ingest.by_header_load, "track", "Track")
 
 
+def load_album_by_header_job(spark: SparkSession, root: str) -> DataFrame:
+    """Albums and artists of partner files, bound by each file's own header names.
+
+    Columns that a record's kind lacks are NULL.
+    """
+    lines = read_table(spark, root, "partner_lines")
+    out = standing_path(spark, "partner_load", f"{root}/partner_lines.parquet")
+    ingest.load_new_files(lines, out, ingest.strict_by_header_load(ALBUM, ARTIST))
+    album, artist = (ingest.loaded_output(spark, out, spec.name, lines).withColumn("kind", F.lit(spec.file_kind))
+                     for spec in (ALBUM, ARTIST))
+    return album.unionByName(artist, allowMissingColumns=True).select(
+        "file_name", "line_no", "kind", "album_id", "title", "production_year", "cd_count",
+        "artist_id", "name", "birth_year", "country")
+
+
 def reject_reason_summary_job(spark: SparkSession, root: str) -> DataFrame:
     """Bad delivered records per file kind and reason."""
     return loads.reject_reason_summary(delivery_lines(spark, root))
@@ -364,6 +380,14 @@ def load_catalog_delivery_job(spark: SparkSession, root: str) -> DataFrame:
     return _load(spark, root, "catalog_load", ingest.catalog_load, "load_status")
 
 
+def trace_dangling_references_job(spark: SparkSession, root: str) -> DataFrame:
+    """References that the load of all deliveries left dangling, each with its cause."""
+    lines, status = delivery_lines(spark, root), load_catalog_delivery_job(spark, root)
+    out = standing_path(spark, "catalog_load", f"{root}/delivery_lines.parquet")
+    tables = {name: ingest.loaded_table(out, name, spark, lines) for name in CATALOG}
+    return references.trace_dangling_references(tables, lines, status)
+
+
 # --- maintenance and the full run ----------------------------------------------
 
 def merge_track_staging_job(spark: SparkSession, root: str) -> DataFrame:
@@ -380,6 +404,13 @@ def merge_track_staging_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/track")
 
 
+def build_track_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every track with the time span in which it held, stored in the work folder."""
+    tables = read_catalog(spark, root, ("track", "track_staging"))
+    versions = history.version_history(tables["track"], tables["track_staging"], "track_id", "updated_at")
+    return replace_table(versions, fresh_path(spark, "track_history"))
+
+
 def merge_answer_impact_job(spark: SparkSession, root: str) -> DataFrame:
     """How the staged track changes would alter the answers; nothing is merged."""
     tables, staging = read_catalog(spark, root), read_table(spark, root, "track_staging")
@@ -445,6 +476,14 @@ def incremental_delivery_load_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.loaded_output(spark, out, "load_status", delivery_lines(spark, root))
 
 
+def load_complete_deliveries_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream delivered lines into the tables, each delivery once all its kinds are there; returns their progress."""
+    lines = stream.stream_table(spark, root, "delivery_lines", stream.LINES_SCHEMA)
+    out = standing_path(spark, "complete_deliveries", f"{root}/delivery_lines.parquet")
+    deliveries.start_complete_load(lines, out, out + "/_checkpoint").awaitTermination()
+    return deliveries.delivery_progress(spark, out, delivery_lines(spark, root))
+
+
 def catalog_answer_run_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream delivered lines to the answer file, refreshed after each batch; returns its numbered lines."""
     lines = stream.stream_table(spark, root, "delivery_lines", stream.LINES_SCHEMA)

@@ -9,9 +9,9 @@ Three policies:
 * **tolerant** (tracks): fields bind by position, missing trailing fields are
   NULL and extra ones ignored; a record loads unless it has a dangling escape
   or a failing value.  Rejected records go to quarantine with their reason.
-* **by header** (tracks): as tolerant, but each file's own header names say
-  which field feeds which column, so files in the old column order load
-  correctly.
+* **by header**: each file's own header names say which field feeds which
+  column, so files in any column order load correctly; tracks tolerantly,
+  other kinds strictly.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from cadenza.functions.checks import NUMBER_PATTERN, conform_columns, positional
 from cadenza.functions.delimited import file_kind
 from cadenza.sources.delivery import (CHECK_FILE_HEADERS_SQL, RECORDS_SQL,
                                       as_records, check_file_headers)
-from cadenza.specs import SPEC_BY_KIND, STRICT_KINDS, TRACK, TRACK_HEADER_NAMES, TableSpec
+from cadenza.specs import ALBUM, ARTIST, SPEC_BY_KIND, STRICT_KINDS, TRACK, TRACK_HEADER_NAMES, TableSpec
 
 KEY = ["file_name", "line_no"]
 
@@ -122,6 +122,29 @@ def load_by_header(lines: DataFrame, spec: TableSpec = TRACK,
     return loaded, conformed
 
 
+def header_names(spec: TableSpec) -> dict[str, str]:
+    """The column that each header name of the kind's files stands for."""
+    return dict(zip(spec.header.split(","), spec.column_names))
+
+
+def load_strict_by_header(lines: DataFrame, spec: TableSpec, recs: DataFrame | None = None
+                          ) -> tuple[DataFrame, DataFrame]:
+    """Strict load binding fields by each file's header names.
+
+    Returns (typed rows, files that failed with their number of bad records).
+    Files whose header is not an ordering of exactly the kind's names load
+    nothing and are in neither.
+    """
+    names = header_names(spec)
+    bindings = header_bindings(lines, names, spec.file_kind).where(F.col("known_header"))
+    recs = as_records(recs if recs is not None else lines).where(F.col("kind") == spec.file_kind)
+    bound = recs.join(bindings, "file_name")
+    checked = (conform_records(bound, spec, fields_by_header(F.col("fields"), spec, names))
+               .withColumn("bad_reason", strict_reason(spec)))
+    failed = failed_files(checked)
+    return checked.join(failed, "file_name", "left_anti").select(*KEY, *spec.column_names), failed
+
+
 def unknown_header_files(lines: DataFrame, names: dict[str, str] = TRACK_HEADER_NAMES,
                          kind: str = "Track") -> DataFrame:
     """Files of ``kind`` whose header the by-header load cannot bind."""
@@ -313,23 +336,38 @@ FROM c LEFT JOIN h ON h.file_name = c.file_name
 WHERE c.reason IS NULL AND (c.width <> 9 OR h.layout IS DISTINCT FROM 'current')"""
 
 
-def _by_header_field(i: int) -> str:
-    header = {column: name for name, column in TRACK_HEADER_NAMES.items()}
-    return f"fields[list_position(header_fields, '{header[TRACK.column_names[i]]}')]"
-
-
-_KNOWN_HEADER = "[" + ", ".join(f"'{n}'" for n in sorted(TRACK_HEADER_NAMES)) + "]"
-
-def _load_track_by_header_sql() -> str:
-    bound = f"""
+def _bound_by_header_sql(spec: TableSpec) -> str:
+    """Records of the kind in files whose header orders exactly its names."""
+    names = ", ".join(f"'{n}'" for n in sorted(header_names(spec)))
+    return f"""
 SELECT r.*, h.header_fields FROM ({RECORDS_SQL}) r
 JOIN (SELECT file_name, string_split(header, ',') AS header_fields
-      FROM ({CHECK_FILE_HEADERS_SQL}) WHERE kind = 'Track'
-        AND list_sort(string_split(header, ',')) = {_KNOWN_HEADER}) h
+      FROM ({CHECK_FILE_HEADERS_SQL}) WHERE kind = '{spec.file_kind}'
+        AND list_sort(string_split(header, ',')) = [{names}]) h
   ON h.file_name = r.file_name"""
-    return f"""
+
+
+def _conformed_by_header_sql(spec: TableSpec) -> str:
+    names = list(header_names(spec))
+    return conformed_sql(spec, _bound_by_header_sql(spec), lambda i: f"fields[list_position(header_fields, '{names[i]}')]")
+
+
+LOAD_TRACK_BY_HEADER_SQL = f"""
 SELECT file_name, line_no, {_TRACK_COLS}
-FROM ({conformed_sql(TRACK, bound, _by_header_field)}) WHERE reason IS NULL"""
+FROM ({_conformed_by_header_sql(TRACK)}) WHERE reason IS NULL"""
 
 
-LOAD_TRACK_BY_HEADER_SQL = _load_track_by_header_sql()
+def _load_strict_by_header_sql(spec: TableSpec) -> str:
+    return f"""
+SELECT * FROM ({_conformed_by_header_sql(spec)})
+QUALIFY count(*) FILTER (WHERE reason IS NOT NULL OR width <> {spec.width}) OVER (PARTITION BY file_name) = 0"""
+
+
+#: Albums and artists of partner files, whatever their column order.
+LOAD_ALBUM_BY_HEADER_SQL = f"""
+SELECT file_name, line_no, kind, album_id, title, production_year, cd_count, artist_id,
+       CAST(NULL AS VARCHAR) AS name, CAST(NULL AS BIGINT) AS birth_year, CAST(NULL AS VARCHAR) AS country
+FROM ({_load_strict_by_header_sql(ALBUM)})
+UNION ALL
+SELECT file_name, line_no, kind, NULL, NULL, NULL, NULL, artist_id, name, birth_year, country
+FROM ({_load_strict_by_header_sql(ARTIST)})""".replace("delivery_lines", "partner_lines")

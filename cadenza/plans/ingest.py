@@ -4,7 +4,8 @@ The loaders in ``cadenza.operators.loads`` compute typed rows;
 ``load_new_files`` appends them to stored tables (Parquet datasets in one
 folder) together with quarantined rejects and reports on the files.  What is
 loaded, and how strictly, is up to the ``Load`` it gets: ``strict_load``,
-``tolerant_load``, ``by_header_load`` or ``catalog_load``.
+``tolerant_load``, ``by_header_load``, ``strict_by_header_load`` or
+``catalog_load``.
 
 Files that an earlier run loaded are skipped, unless they have changed.  A run
 writes its rows under ``batch=<id>`` and the list of loaded files last, so a run
@@ -18,15 +19,17 @@ and swaps it in.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.delimited import EXPORT_DIALECT, Dialect
 from cadenza.operators import loads
-from cadenza.operators.tables import append_table, migrate_by_name, replace_table, swap_in
+from cadenza.operators.tables import append_table, insert_rows, migrate_by_name, replace_table, swap_in
 from cadenza.session import fresh_path, in_parallel, path_exists, remove_own_folder
-from cadenza.sources.delivery import read_delivery_lines, store_records
+from cadenza.sources.delivery import read_delivery_lines, read_quoted_fields, store_records
 from cadenza.specs import CATALOG, TRACK, TableSpec
 
 #: Lists the files whose load is finished, with their version and batch.
@@ -63,6 +66,17 @@ def by_header_load(lines: DataFrame, recs: DataFrame) -> dict[str, DataFrame]:
     return {**_with_counts(loaded, rejects), "unknown_headers": loads.unknown_header_files(lines)}
 
 
+def strict_by_header_load(*specs: TableSpec) -> Load:
+    """Some kinds, whole file or nothing, fields bound by header: their tables, ``failed_files`` and ``unknown_headers``."""
+    def load(lines: DataFrame, recs: DataFrame) -> dict[str, DataFrame]:
+        loaded = {spec: loads.load_strict_by_header(lines, spec, recs) for spec in specs}
+        unknown = [loads.unknown_header_files(lines, loads.header_names(spec), spec.file_kind) for spec in specs]
+        return {**{spec.name: rows for spec, (rows, _) in loaded.items()},
+                "failed_files": reduce(DataFrame.unionByName, [failed for _, failed in loaded.values()]),
+                "unknown_headers": reduce(DataFrame.unionByName, unknown)}
+    return load
+
+
 def catalog_load(lines: DataFrame, recs: DataFrame) -> dict[str, DataFrame]:
     """Every kind under its own policy: the seven tables, ``quarantine`` and ``load_status``."""
     return {**loads.load_catalog_tables(recs), "quarantine": loads.tolerant_rejects(recs),
@@ -145,6 +159,17 @@ def load_folder(spark: SparkSession, location: str, out_dir: str) -> DataFrame:
                          "kind", "records", "loaded", "rejected", "status")
 
 
+def import_quoted_files(spark: SparkSession, location: str, table_path: str, columns: Sequence[str],
+                        dialect: Dialect = EXPORT_DIALECT) -> DataFrame:
+    """Insert the records of quoted text files at ``location`` into the stored table, and return it.
+
+    ``columns`` name the table's columns in the order of the files' fields.  A
+    field that doesn't fit its column's type ends the import before it adds rows.
+    """
+    insert_rows(read_quoted_fields(spark, location, columns, dialect), table_path)
+    return spark.read.parquet(table_path)
+
+
 def migrate_stored_table(spark, table_path: str, target_columns, renames,
                          staging_path: str) -> str:
     """Copy the table at ``table_path`` into ``target_columns`` by name and swap it in.

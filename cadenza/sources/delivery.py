@@ -12,6 +12,8 @@ from storage aggregate first (one row per file or per split) and join back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from cadenza.functions import delimited as D
 from cadenza.specs import SPEC_BY_KIND, TRACK, TRACK_OLD_LAYOUT_HEADER
 
 RAW_COLUMN_COUNT = 14
+#: Lines of a file that are counted together where records may run over lines.
+LINES_PER_CHUNK = 100_000
 
 
 def records(lines: DataFrame, dialect: D.Dialect = D.DELIVERY_DIALECT) -> DataFrame:
@@ -130,28 +134,53 @@ def preview_records(lines: DataFrame, kind: str = "Album", n: int = 5,
     return land_raw_fields(lines, kind, columns).limit(n)
 
 
-def read_quoted_csv(spark: SparkSession, location: str, column_names, dialect: D.Dialect
-                    ) -> DataFrame:
-    """Quoted delimited files read by Spark's CSV reader, every field as text.
+def whole_records(lines: DataFrame, quote: str) -> DataFrame:
+    """Records of files whose quoted fields may hold line ends: file_name, line_no (of the first line) and text.
 
-    For dialects with a quote character; the fields can then be typed and
-    checked like any record (``conform_columns``).  Compression is chosen by
-    the file suffix (``.gz``, ``.bz2``, ``.zst``, ...).
+    A line goes on with the record before it if the number of quotes above it is
+    odd.  The quotes are counted in chunks of lines, and only the chunks' sums
+    run through each file as a whole.
+    """
+    found = F.length("line") - F.length(F.replace("line", F.lit(quote), F.lit("")))
+    chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    above = F.sum("quotes").over(chunk.rowsBetween(Window.unboundedPreceding, -1))
+    counted = (lines.select("file_name", "line_no", "line", F.floor(F.col("line_no") / LINES_PER_CHUNK).alias("chunk"),
+                            found.alias("quotes"))
+               .withColumn("parity", F.coalesce(above, F.lit(0)) % 2))
+
+    # Where a chunk's last record begins depends on whether the chunk itself begins within quotes.
+    sums = counted.groupBy("file_name", "chunk").agg(
+        F.sum("quotes").alias("quotes"), *[F.max(F.when(F.col("parity") == p, F.col("line_no"))).alias(f"last_{p}") for p in (0, 1)])
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (sums.withColumn("inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+              .withColumn("last", F.when(F.col("inside") == 0, F.col("last_0")).otherwise(F.col("last_1")))
+              .select("file_name", "chunk", "inside", F.max("last").over(earlier).alias("begun")))
+
+    begins = F.max(F.when(F.col("parity") == F.col("inside"), F.col("line_no"))).over(chunk)
+    parts = counted.join(chunks, ["file_name", "chunk"]).select(
+        "file_name", F.coalesce(begins, "begun").alias("first_line"), "line_no", "line")
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda part: part["line"]), "\n")
+    return parts.groupBy("file_name", F.col("first_line").alias("line_no")).agg(joined.alias("text"))
+
+
+def read_quoted_fields(spark: SparkSession, location: str, column_names: Sequence[str], dialect: D.Dialect) -> DataFrame:
+    """The fields of quoted text files as text columns, in the order of ``column_names``.
+
+    Each of the dialect's NULL markers is NULL where it isn't quoted; quoted text
+    stays as it is.  Missing fields are NULL, extra ones are ignored, and so are
+    empty lines between records.
     """
-    schema = ", ".join(f"`{name}` string" for name in column_names)
-    reader = (spark.read.schema(schema).option("sep", dialect.delimiter)
-              .option("quote", dialect.quote).option("header", dialect.header_lines > 0)
-              .option("ignoreLeadingWhiteSpace", dialect.trim)
-              .option("ignoreTrailingWhiteSpace", dialect.trim))
-    if dialect.escape:
-        reader = reader.option("escape", dialect.escape)
-    if dialect.null_markers:
-        reader = reader.option("nullValue", dialect.null_markers[0])
-    return reader.csv(location)
+    text = D.strip_final_cr(F.col("text"))
+    whole = (whole_records(read_delivery_lines(spark, location, "*"), dialect.quote)
+                .where(F.col("line_no") > dialect.header_lines).select(text.alias("text")).where(F.col("text") != ""))
+    return (whole.select(D.split_fields(F.col("text"), dialect).alias("fields"))
+            .select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(column_names)]))
+
 
+def read_delivery_lines(spark: SparkSession, location: str, names: str = "*.csv*") -> DataFrame:
+    """Read delivered files under ``location``, compressed or not, into the lines table.
 
-def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Read delivered ``.csv`` files under ``location``, compressed or not, into the lines table.
+    Files count if their names match the pattern ``names``.
 
     Files are read line by line in ordinary, splittable scans (only ``\\n``
     ends a line, so a CR before it stays part of the line).  A line's number
@@ -161,7 +190,7 @@ def read_delivery_lines(spark: SparkSession, location: str) -> DataFrame:
     is the file's modification time.  A compressed file keeps its ending, as in
     ``Genre.csv.gz``; its kind is that of the plain file.
     """
-    scan = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv*")
+    scan = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", names)
             .text(location, lineSep="\n")
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_block_start").alias("block"),

@@ -8,7 +8,7 @@ import duckdb
 from cadenza.specs import CATALOG
 
 TABLES = ("artist", "album", "genre", "media_type", "playlist", "playlist_track", "track",
-          "track_staging", "delivery_lines")
+          "track_staging", "delivery_lines", "partner_lines")
 
 
 def catalog_frames(spark, rows_by_table):
