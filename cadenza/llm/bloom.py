@@ -1,9 +1,10 @@
 """Blocked Bloom filters as small tables, built and probed with column functions.
 
 A key sets one bit in each of the four words of a single block, so a probe
-needs one row.  The number of blocks is fixed, which bounds the size of the
-table that is broadcast.  More keys than it was meant for only let more rows
-pass; whoever probes it confirms what passes.
+needs one row.  The number of blocks is stated or taken from the number of
+keys up to a limit, which bounds the size of the table that is broadcast.  More
+keys than it was meant for only let more rows pass; whoever probes it confirms
+what passes.
 """
 
 from __future__ import annotations
@@ -13,25 +14,32 @@ from pyspark.sql import functions as F
 
 WORDS = 4
 BLOCKS = 1 << 15  # 32 bytes each
+MOST_BLOCKS = 1 << 19
+KEYS_PER_BLOCK = 16  # about one in 400 other keys passes
 
 
-def _bits(key: Column) -> tuple[Column, list[Column]]:
+def blocks_for(n_keys: int) -> int:
+    """Blocks that ``n_keys`` need, at most MOST_BLOCKS."""
+    return min(MOST_BLOCKS, max(1, -(-n_keys // KEYS_PER_BLOCK)))
+
+
+def _bits(key: Column, blocks: int) -> tuple[Column, list[Column]]:
     """The block of a 64-bit key, and its bit in each word."""
     place = F.xxhash64(key, F.lit("bit"))
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(place, 6 * k).bitwiseAND(63).cast("int")) for k in range(WORDS)]
-    return F.pmod(F.xxhash64(key, F.lit("block")), F.lit(BLOCKS)), bits
+    return F.pmod(F.xxhash64(key, F.lit("block")), F.lit(blocks)), bits
 
 
-def build_filter(keys: DataFrame, key: str) -> DataFrame:
+def build_filter(keys: DataFrame, key: str, blocks: int = BLOCKS) -> DataFrame:
     """Filter over column ``key`` (long) of ``keys``: at most one row for each block."""
-    block, bits = _bits(F.col(key))
+    block, bits = _bits(F.col(key), blocks)
     return keys.select(block.alias("block"), *(bit.alias(f"w{k}") for k, bit in enumerate(bits))).groupBy("block").agg(
         *(F.bit_or(f"w{k}").alias(f"w{k}") for k in range(WORDS)))
 
 
-def probe(table: DataFrame, key: Column, keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: False where ``key`` isn't among the keys of filter ``keys``, True where it may be."""
-    block, bits = _bits(key)
+def probe(table: DataFrame, key: Column, keys: DataFrame, flag: str, blocks: int = BLOCKS) -> DataFrame:
+    """Add ``flag``: False where ``key`` isn't among the keys of filter ``keys`` (of ``blocks``), True where it may be."""
+    block, bits = _bits(key, blocks)
     inside = F.lit(True)
     for k, bit in enumerate(bits):
         inside = inside & (F.col(f"_filter.w{k}").bitwiseAND(bit) != 0)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.bloom import build_filter, probe
+from cadenza.llm.bloom import blocks_for, build_filter, probe
 
 
 class UrlRule(NamedTuple):
@@ -86,10 +86,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[UrlRule]) ->
     """
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), canonical_url(F.col("url")).alias("canonical"))
     ruled = parts.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
+    blocks = blocks_for(listed.count())
     listed = listed.select(canonical_url(F.col("url")).alias("canonical")).where("canonical is not null").distinct()
-    keys = build_filter(listed.select(F.xxhash64("canonical").alias("key")), "key")
+    keys = build_filter(listed.select(F.xxhash64("canonical").alias("key")), "key", blocks)
     open_ = ruled.withColumn("key", F.when(F.col("match").isNull(), F.xxhash64("canonical")))
-    probed = probe(open_, F.col("key"), keys, "maybe")
+    probed = probe(open_, F.col("key"), keys, "maybe", blocks)
     settled = probed.where(~F.col("maybe")).withColumn("hit", F.lit(False))
     confirmed = (probed.where("maybe").join(listed.withColumn("hit", F.lit(True)), "canonical", "left")
                  .select(*probed.columns, F.coalesce("hit", F.lit(False)).alias("hit")))
