@@ -11,7 +11,9 @@ whatever links connect.  The steps:
    between two members their distances to the hub may differ by little, so a
    wide gap in the estimated distances cuts a gathering apart.
 3. What hangs together is compared in blocks: sketches pick candidates, and
-   every link is confirmed on the full sets.
+   every link is confirmed on the full sets.  A large gathering is first
+   compared within its blocks, each of which also holds one common member.  That
+   connects copies of one text, and only what is still apart meets again.
 
 No step lists all pairs of a group, and equal sets count as one throughout.
 """
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm import words as W
-from cadenza.llm.blocks import deal_out
+from cadenza.llm.blocks import BLOCK_ROWS, gather, meet_other_parts, meet_with_first
 from cadenza.llm.bloom import DOCUMENT, document_key, join_few
 from cadenza.llm.components import connected_components
 from cadenza.llm.storage import Scratch
@@ -135,23 +137,49 @@ def _linker(shingle_words: int, percent: int):
     return link
 
 
-def links_of(members: pa.Table, shingle_words: int, percent: int) -> list[tuple[int, int]]:
-    """Confirmed links that connect whatever is connected among ``members``."""
-    ids = members.column("set_id").to_numpy()
+def _sketches(members: pa.Table) -> np.ndarray:
+    """A row of unsigned words for each member."""
     sketch = members.column("sketch").combine_chunks()
-    sketch = np.asarray(sketch.flatten()).view(np.uint64).reshape(len(ids), -1)
+    return np.asarray(sketch.flatten()).view(np.uint64).reshape(len(members), -1)
+
+
+def _may_link(sketch: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+    estimate = similarity(np.bitwise_count(others ^ sketch).sum(axis=1, dtype=np.int64))
+    return estimate >= percent / 100 - SLACK
+
+
+def _candidate_picker(percent: int):
+    """Pick the members of each meeting that may link with one in another part."""
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, edges in W.whole_groups(batches, "meeting"):
+            ids, sketch = table.column("set_id").to_numpy(), _sketches(table)
+            part = np.unique(table.column("part").to_numpy(), return_inverse=True)[1]
+            picked = np.zeros(len(ids), bool)
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                largest = np.bincount(part[a:b]).argmax()
+                for i in (a + np.flatnonzero(part[a:b] != largest)).tolist():
+                    apart = a + np.flatnonzero(part[a:b] != part[i])
+                    apart = apart[_may_link(sketch[i], sketch[apart], percent)]
+                    picked[apart] = True
+                    picked[i] |= len(apart) > 0
+            yield pa.RecordBatch.from_arrays([pa.array(ids[picked])], names=["set_id"])
+    return pick
+
+
+def links_of(members: pa.Table, shingle_words: int, percent: int) -> list[tuple[int, int]]:
+    """Confirmed links that connect whatever is connected among ``members``; those of one part already are."""
+    ids, sketch = members.column("set_id").to_numpy(), _sketches(members)
     sets = [own for part in W.small_slices(members.select(["text"]).to_batches())
             for own in W.shingles(W.scan(part.column("text"), W.UNSPACED), shingle_words)]
     size = np.array([len(x) for x in sets])
     flat = np.concatenate(sets)
     order = np.argsort(flat, kind="stable")
     flat, owner = flat[order], np.repeat(np.arange(len(sets)), size)[order]
-    label, found = np.arange(len(ids)), []
+    label, found = np.unique(members.column("part").to_numpy(), return_inverse=True)[1], []
     for i, own in enumerate(sets):
         apart = np.flatnonzero(label != label[i])
         apart = apart[apart > i]
-        estimate = similarity(np.bitwise_count(sketch[apart] ^ sketch[i]).sum(axis=1, dtype=np.int64))
-        apart = apart[estimate >= percent / 100 - SLACK]
+        apart = apart[_may_link(sketch[i], sketch[apart], percent)]
         if not len(apart):
             continue
         low, high = np.searchsorted(flat, own, "left"), np.searchsorted(flat, own, "right")
@@ -164,6 +192,36 @@ def links_of(members: pa.Table, shingle_words: int, percent: int) -> list[tuple[
     return found
 
 
+def _roots(texts: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Connected components (id, root) of the sets in ``members`` (DOCUMENT, root, set_id, sketch).
+
+    Only sets with one root, the smallest set_id among them, can be linked.
+    """
+    scratch, link = Scratch(texts.sparkSession), _linker(shingle_words, percent)
+
+    def links(dealt: DataFrame) -> DataFrame:
+        few = dealt.select(*DOCUMENT, F.struct("meetings", "set_id", "part", "sketch").alias("member"))
+        with_text = join_few(texts, few, "member").where("member is not null").select("member.*", "text").dropDuplicates(["set_id"])
+        return gather(with_text).mapInArrow(link, "a long, b long")
+
+    members = scratch.store(members.withColumn("part", F.col("set_id")), "members")
+    roots = connected_components(links(meet_with_first(members, "root", "set_id", BLOCK_ROWS)))
+    large = members.groupBy("root").count().where(F.col("count") > BLOCK_ROWS).select("root")
+    if large.isEmpty():
+        return roots
+    # Blocks of large gatherings haven't met.  Their sketches do, and texts only where these may link parts.
+    parts = roots.select(F.col("id").alias("set_id"), F.col("root").alias("found"))
+    apart = scratch.store(members.join(large, "root", "left_semi").join(parts, "set_id", "left")
+                          .withColumn("part", F.coalesce("found", "set_id")).drop("found"), "parts")
+    met = gather(meet_other_parts(apart.drop(*DOCUMENT), "root", "part", "set_id", BLOCK_ROWS))
+    picked = scratch.store(met.mapInArrow(_candidate_picker(percent), "set_id long").distinct(), "picked")
+    if picked.isEmpty():
+        return roots
+    again = meet_other_parts(apart.join(picked, "set_id", "left_semi"), "root", "part", "set_id", BLOCK_ROWS)
+    known = roots.select(F.col("root").alias("a"), F.col("id").alias("b"))
+    return connected_components(links(again).unionByName(known))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """doc_id, text_id, n_shingles and root for each row of ``docs``; root is NULL for an empty set."""
     if percent < 80:
@@ -175,11 +233,8 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     sets = scratch.store(signed.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct(*DOCUMENT)).alias("source"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")), "sets")
     gathered = connected_components(_gatherings(sets, percent / 100))
-    members = sets.join(gathered, sets.set_id == gathered.id).select(
-        "source.*", F.struct("root", "set_id", "sketch").alias("member"))
-    with_text = join_few(texts, members, "member").where("member is not null").select("member.*", "text").dropDuplicates(["set_id"])
-    links = deal_out(with_text, "root", "set_id").mapInArrow(_linker(shingle_words, percent), "a long, b long")
-    roots = connected_components(links)
+    members = sets.join(gathered, sets.set_id == gathered.id).select("source.*", "root", "set_id", "sketch")
+    roots = _roots(texts, members, shingle_words, percent)
     scratch.drop(sets)
     grouped = signed.select(*DOCUMENT, "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("id"), "left")
     return grouped.select(*DOCUMENT, "n_shingles", F.coalesce("root", "set_id").alias("root"))
