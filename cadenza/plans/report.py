@@ -126,27 +126,40 @@ def report_order():
             F.col("result").asc_nulls_last())
 
 
-def number_in_order(df: DataFrame, order, column: str = "line_no") -> DataFrame:
-    """Number the rows of ``df`` 1..n under ``order``, fully distributed.
+def sort_distinct(df: DataFrame, order) -> DataFrame:
+    """The distinct rows of ``df`` under ``order``, checkpointed, with their number of copies (``__n``).
 
     Identical rows are counted first, so that only distinct rows are sorted: a
     long run of equal rows burdens no task, and a retried task gives the same
-    order.  Per-partition row counts (one row per partition) give each
-    partition of the checkpointed order its starting offset.
+    order.
     """
     work_dir(df.sparkSession)  # checkpoints go to the shared work folder
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    ordered = (distinct.orderBy(*order, *df.columns)
-               .withColumn("__row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
-               .withColumn("__part", F.shiftright(F.col("__row_id"), 33)))
+    return (distinct.orderBy(*order, *df.columns)
+            .withColumn("__row_id", F.monotonically_increasing_id()).checkpoint(eager=True))
+
+
+def number_in_order(df: DataFrame, order, column: str = "line_no") -> DataFrame:
+    """Number the rows of ``df`` 1..n under ``order``, fully distributed."""
+    return number_sorted(sort_distinct(df, order), column)
+
+
+def number_sorted(rows: DataFrame, column: str = "line_no") -> DataFrame:
+    """All copies of the rows of ``sort_distinct``, numbered 1..n in their order.
+
+    Per-partition row counts (one row per partition) give each partition of the
+    checkpointed order its starting offset.
+    """
+    columns = [name for name in rows.columns if name not in ("__n", "__row_id")]
+    ordered = rows.withColumn("__part", F.shiftright(F.col("__row_id"), 33))
     offsets = (ordered.groupBy("__part").agg(F.sum("__n").alias("n"))
                .select("__part", (F.sum("n").over(Window.orderBy("__part")) - F.col("n")).alias("__offset")))
     inside = F.sum("__n").over(Window.partitionBy("__part").orderBy("__row_id")) - F.col("__n")
     # One row per partition of the sorted data: a bounded broadcast.
     placed = (ordered.withColumn("__inside", inside).join(F.broadcast(offsets), "__part")
-              .select(*df.columns, "__n", (F.col("__offset") + F.col("__inside") + 1).alias("__first")))
+              .select(*columns, "__n", (F.col("__offset") + F.col("__inside") + 1).alias("__first")))
     return repeat_rows(placed, "__n", number="__copy").select(
-        *df.columns, (F.col("__first") + F.col("__copy")).cast("bigint").alias(column))
+        *columns, (F.col("__first") + F.col("__copy")).cast("bigint").alias(column))
 
 
 def write_single_text_file(lines: DataFrame, target: str, overwrite: bool = False,
@@ -154,8 +167,10 @@ def write_single_text_file(lines: DataFrame, target: str, overwrite: bool = Fals
     """Write ``lines.line`` as exactly one uncompressed text file at ``target``.
 
     Rows are sorted by ``order``, or written in partition order without one.
-    One file takes one writer; ``export_answer_parts`` writes large reports in
-    parallel.  An existing file is replaced only with ``overwrite``.
+    One file takes one writer, which only copies: the sorted rows are
+    checkpointed before, so that no task sorts them all.
+    ``export_answer_parts`` writes large reports in parallel.  An existing file
+    is replaced only with ``overwrite``.
     """
     spark: SparkSession = lines.sparkSession
     jvm = spark.sparkContext._jvm
@@ -166,7 +181,8 @@ def write_single_text_file(lines: DataFrame, target: str, overwrite: bool = Fals
     if fs.exists(target_path) and not overwrite:
         raise FileExistsError(f"{target} exists; pass overwrite=True to replace it")
     if order is not None:
-        lines = lines.orderBy(*order)
+        work_dir(spark)  # checkpoints go to the shared work folder
+        lines = lines.orderBy(*order).select("line").checkpoint(eager=True)
     parts_dir = f"{target}.parts-{uuid.uuid4().hex[:12]}"
     lines.select("line").coalesce(1).write.option("compression", "none").option("lineSep", "\n").text(parts_dir)
     parts_path = hpath(parts_dir)
@@ -202,10 +218,9 @@ def export_delimited(df: DataFrame, target: str, columns, dialect: Dialect = EXP
     ordered.select("line").write.mode(mode).option("compression", "none").text(target)
 
 
-def numbered_lines(report: DataFrame, path: str | None = None) -> DataFrame:
-    """line_no and line of the whole report in its order, stored at ``path`` or in the work folder."""
-    numbered = number_in_order(render_lines(report), report_order()).select("line_no", "line")
-    return replace_table(numbered, path or fresh_path(report.sparkSession, "answer_lines"))
+def numbered_lines(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """line_no and line of all copies of sorted report ``rows``, stored at ``path`` or in the work folder."""
+    return replace_table(number_sorted(rows).select("line_no", "line"), path or fresh_path(rows.sparkSession, "answer_lines"))
 
 
 def export_answer_parts(report: DataFrame, folder: str, parts: int | None = None, overwrite: bool = False) -> DataFrame:
@@ -217,7 +232,7 @@ def export_answer_parts(report: DataFrame, folder: str, parts: int | None = None
     each core, or more so that none has over LINES_PER_PART lines.  Existing
     files are replaced only with ``overwrite``.
     """
-    lines = numbered_lines(report)
+    lines = numbered_lines(sort_distinct(render_lines(report), report_order()))
     n = lines.count()
     parts = parts or max(lines.sparkSession.sparkContext.defaultParallelism, -(-n // LINES_PER_PART))
     dealt = lines.select(F.floor((F.col("line_no") - 1) / max(1, -(-n // parts))).cast("int").alias("part"), "line_no", "line")
@@ -228,8 +243,10 @@ def export_answer_parts(report: DataFrame, folder: str, parts: int | None = None
 
 def export_answer_file(report: DataFrame, target: str, overwrite: bool = False, lines_path: str | None = None) -> DataFrame:
     """Write the report to ``target`` as one text file; return (line_no, line), stored at ``lines_path`` if given."""
-    lines = numbered_lines(report, lines_path)
-    write_single_text_file(lines, target, overwrite, [F.col("line_no")])
+    rows = sort_distinct(render_lines(report), report_order())
+    lines = numbered_lines(rows, lines_path)
+    # The rows are in order already, and their copies follow each other.
+    write_single_text_file(repeat_rows(rows.select("line", "__n"), "__n", spread=False), target, overwrite)
     return lines
 
 

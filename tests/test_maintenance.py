@@ -95,6 +95,27 @@ def test_answer_parts_follow_report_order(spark, scratch, parts):
     assert R.export_answer_parts(report.limit(0), f"{scratch}/none").count() == 0
 
 
+def test_writer_of_a_single_file_sorts_nothing(spark, scratch, monkeypatch):
+    """All rows pass through one task, so they must come to it in order."""
+    plans, rows = [], spark.range(0, 3000, numPartitions=6).select(F.format_string("%05d", F.col("id") * 7919 % 3000).alias("line"))
+    coalesce = type(rows).coalesce
+
+    def watched(df, n):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return coalesce(df, n)
+
+    monkeypatch.setattr(type(rows), "coalesce", watched)
+    R.write_single_text_file(rows, f"{scratch}/sorted.txt", order=[F.col("line")])
+    with open(f"{scratch}/sorted.txt") as file:
+        assert file.read().splitlines() == [f"{i:05d}" for i in range(3000)]
+    report = rows.select(F.lit(1).alias("question_no"), F.lit("Q1").alias("label"), F.substring("line", 1, 4).alias("result"),
+                         F.lit(None).cast("bigint").alias("sort_key"))
+    lines = R.export_answer_file(report, f"{scratch}/report.txt")
+    with open(f"{scratch}/report.txt") as file:
+        assert file.read().splitlines() == [row.line for row in lines.orderBy("line_no").collect()] == [f'"Q1: {i // 10:04d}"' for i in range(3000)]
+    assert len(plans) == 2 and not any("Sort" in plan for plan in plans)
+
+
 def test_insert_by_column_list(spark, scratch):
     spark.createDataFrame([(1, "a", 2.5)], "id bigint, name string, price double").write.parquet(f"{scratch}/table")
     insert_rows(spark.createDataFrame([("b", 2)], "x string, y int"), f"{scratch}/table", ["name", "id"])
