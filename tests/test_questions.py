@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
-from cadenza.plans.wide import build_track_wide, named_memberships, track_dimensions, track_grain
+from cadenza.plans.wide import build_track_wide, named_memberships, track_dimensions, track_grain, weighted_tracks
 from helpers import catalog_frames
 
 D = decimal.Decimal
@@ -85,6 +85,18 @@ def test_report_and_counts(wide):
     assert counts[4] == (3, 1) and counts[7] == (1, 0)
 
 
+def test_repeated_lookups_are_counted(spark):
+    """Equal genres and media types multiply the wide rows, but not the rows that stand for them."""
+    rows = dict(SMALL)
+    once = catalog_frames(spark, rows)
+    often = catalog_frames(spark, rows | {"genre": rows["genre"] * 20, "media_type": rows["media_type"] * 30})
+    with_both = F.col("genre_id").isNotNull() & F.col("media_type_id").isNotNull()
+    assert weighted_tracks(often).count() == weighted_tracks(once).count()
+    assert build_track_wide(often).where(with_both).count() == 600 * build_track_wide(once).where(with_both).count() > 0
+    total = F.sum("wide_rows").alias("n")
+    assert weighted_tracks(often).agg(total).first().n == build_track_wide(often).count()
+
+
 def test_wide_rows_equal_plain_left_join(spark):
     """Matched and unmatched tracks together are the rows of one left join."""
     rows = dict(SMALL)
