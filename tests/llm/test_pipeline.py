@@ -5,6 +5,7 @@ import random
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cadenza.session import work_dir
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choices("abcdefgh", k=RANDOM.randint(3, 8))) for _ in range(500)]
@@ -49,3 +50,15 @@ def test_each_stage_takes_its_documents(spark, scratch):
     assert {doc: kept[doc] for doc in (*clean, 110, 120, 140)} == {doc: texts[doc] for doc in (*clean, 110, 120, 140)}
     assert kept[111].strip() == texts[111].split("\n")[1]
     assert kept[130].split() == (begin + " " + end).split()
+
+
+def test_results_of_earlier_stages_go(spark, scratch):
+    def stored():
+        folder = work_dir(spark).removeprefix("file:")
+        return sorted(name.rsplit("-", 1)[0] for name in os.listdir(folder) if name.startswith(tuple(stage.replace(" ", "-") for stage, _ in corpus_pipeline.STAGES)))
+
+    before = stored()
+    spark.createDataFrame([(1, prose(20), "xx", 1)], "doc_id long, text string, lang string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("q1", prose(25))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 1
+    assert stored() == sorted([*before, "sequence-packing"])
