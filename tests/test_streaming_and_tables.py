@@ -317,3 +317,12 @@ def test_loads_follow_a_replaced_table(spark, scratch):
         _replaced_table(spark, scratch, table)
         for job, plain in jobs_of.items():
             assert rows_of(job(spark, scratch)) == rows_of(plain(table)), job.__name__
+
+
+def test_tasks_that_merge_track_changes_grow_in_number_not_in_size(spark, scratch):
+    columns = "track_id long, title string, album_id long, media_type_id long, genre_id long, composer string, duration_ms long, size_bytes long, unit_price decimal(10,2)"
+    tracks = spark.createDataFrame([(i, f"t{i}", *[None] * 7) for i in range(40)], columns)
+    merged = S.current_tracks(spark, tracks, scratch, task_rows=4)
+    assert rows_of(merged) == rows_of(tracks)
+    assert "hashpartitioning(track_id" in (plan := merged._jdf.queryExecution().executedPlan().toString())
+    assert ", 11), REPARTITION_BY_NUM" in plan
