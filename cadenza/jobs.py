@@ -257,9 +257,7 @@ def approx_albums_per_artist_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_catalog_distinct_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based estimates of distinct tracks, albums, artists, playlists, genres."""
-    tables = read_catalog(spark, root)
-    return Q.approx_distinct_from_parts(track_dimensions(tables), named_memberships(tables),
-                                        diagnostics.distinct_estimate)
+    return Q.approx_distinct_counts(read_catalog(spark, root), diagnostics.distinct_estimate)
 
 
 # --- delivered files ----------------------------------------------------------

@@ -19,7 +19,8 @@ tables, for checking the plans against an independent engine.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,9 @@ LONG_TRACK_MS = 240_000  # four minutes
 GENRE_OF_INTEREST, COUNTRY_OF_INTEREST = "Rock", "France"
 BORN_BEFORE = 1990
 
+#: Rows of ids that one task of an estimate handles, about.
+TASK_ROWS = 500_000
+
 
 def _weight(df: DataFrame):
     """Wide rows a row stands for: its weight in a weighted table, else one."""
@@ -188,22 +192,34 @@ def playlist_track_counts(tracks: DataFrame, memberships: DataFrame, over_ms: in
             .groupBy("question_no", "playlist_name").agg(F.count(F.lit(1)).alias("tracks")))
 
 
-def approx_distinct_from_parts(tracks: DataFrame, memberships: DataFrame,
-                               estimate) -> DataFrame:
-    """Distinct tracks, albums, artists, playlists and genre names of the wide table,
-    estimated in one aggregation over the track rows and their named memberships."""
-    ids = tracks.select("track_id").distinct()
-    playlists = (memberships.join(ids, memberships["member_track_id"] == ids["track_id"],
-                                  "left_semi")
-                 .select(F.lit(None).cast("bigint").alias("track_id"),
-                         F.lit(None).cast("bigint").alias("album_id"),
-                         F.lit(None).cast("bigint").alias("artist_id"),
-                         F.lit(None).cast("string").alias("genre_name"), "playlist_id"))
-    both = tracks.select("track_id", "album_id", "artist_id", "genre_name",
-                         F.lit(None).cast("bigint").alias("playlist_id")).unionByName(playlists)
-    return both.agg(*[estimate(c).alias(alias) for c, alias in
-                      [("track_id", "tracks"), ("album_id", "albums"), ("artist_id", "artists"),
-                       ("playlist_id", "playlists"), ("genre_name", "genres")]])
+def approx_distinct_counts(tables: Mapping[str, DataFrame], estimate, task_rows: int = TASK_ROWS) -> DataFrame:
+    """Distinct tracks, albums, artists, playlists and genre names of the wide table, estimated.
+
+    Only ids meet, each once, as a count needs none of the wide table's repeats.
+    They are dealt to as many tasks as there are ``task_rows`` rows, so that a
+    task takes the same memory however large the tables are.
+    """
+    tasks = (tables["track"].count() + tables["playlist_track"].count()) // task_rows + 1
+
+    def used(rows: DataFrame, key: str) -> DataFrame:
+        return rows.select(key).where(F.col(key).isNotNull()).repartition(tasks, key).distinct()
+
+    def found(name: str, key: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """The rows of a table whose ``key`` occurs in column ``by`` of ``rows``."""
+        return tables[name].repartition(tasks, key).join(used(rows, by or key), key, "left_semi")
+
+    track = tables["track"].select("track_id", "album_id", "genre_id")
+    albums = found("album", "album_id", track).select("album_id", "artist_id")
+    listed = found("playlist_track", "track_id", track).select("playlist_id")
+    ids = {
+        "tracks": track.select("track_id"), "albums": albums.select("album_id"),
+        "artists": found("artist", "artist_id", albums).select("artist_id"),
+        "playlists": found("playlist", "playlist_id", listed).select("playlist_id"),
+        "genres": found("genre", "genre_id", track).select("name"),
+    }
+    parts = [rows.toDF(name) for name, rows in ids.items()]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return together.agg(*[estimate(name).alias(name) for name in ids])
 
 
 # --- The same results in SQL over the source tables -------------------------

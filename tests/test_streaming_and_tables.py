@@ -18,7 +18,7 @@ from cadenza.streaming import incremental as S
 from cadenza.session import fresh_path
 from cadenza.specs import SPEC_BY_KIND
 from conftest import DATA_DIR
-from helpers import duck_for, rows_of, sql_rows
+from helpers import catalog_frames, duck_for, rows_of, sql_rows
 
 SF = os.path.join(DATA_DIR, "sf0.001")
 ODD = os.path.join(DATA_DIR, "odd")
@@ -173,6 +173,22 @@ def test_approximate_counts_within_five_percent(spark):
         assert abs(estimate[column] - truth[column]) <= 0.05 * truth[column]
 
 
+def test_distinct_counts_deal_ids_to_tasks_by_number_of_rows(spark):
+    tables = catalog_frames(spark, {
+        "track": [(i % 90, f"t{i}", i % 7 if i % 5 else None, None, i % 4, None, None, None, None) for i in range(120)],
+        "album": [(i, f"a{i}", i // 2, None, None) for i in range(1, 9)],
+        "artist": [(i, "Same", None, None) for i in range(3)],
+        "genre": [(0, "Rock"), (1, "Rock"), (2, "Jazz"), (9, "Unused")],
+        "playlist": [(i, "p") for i in range(6)],
+        "playlist_track": [(i % 8, i) for i in range(80, 100)],
+    })
+    counts = Q.approx_distinct_counts(tables, DG.distinct_estimate, task_rows=20)
+    # Albums 1 to 6 have tracks; their artists are 0 to 3, of which 3 is missing.
+    assert [round(x) for x in counts.collect()[0]] == [90, 6, 3, 6, 2]
+    plan = counts._jdf.queryExecution().toString()
+    assert "hashpartitioning(track_id" in plan and ", 8), REPARTITION_BY_NUM" in plan
+
+
 def _odd_tables(spark):
     return {n: spark.read.parquet(os.path.join(ODD, f"{n}.parquet"))
             for n in ("track", "album", "artist", "genre", "media_type", "playlist_track",
