@@ -60,12 +60,12 @@ def refresh_catalog(tables: Mapping[str, DataFrame], lines: DataFrame, folder: s
         "track_staging": lambda: replace_table(spark.createDataFrame([], tables["track_staging"].schema), f"{folder}/track_staging"),
     })
     known = tables["track"].select("track_id").distinct()
-
-    def wide(how: str) -> DataFrame:
-        return build_track_wide({**stored, "track": stored["track"].join(known, "track_id", how)})
-
-    replace_table(wide("left_semi"), f"{folder}/track_wide")
-    insert_rows(wide("left_anti"), f"{folder}/track_wide", WIDE_COLUMNS)
+    # New tracks are few, so only their own memberships are flattened with them, not all once more.
+    new = replace_table(stored["track"].join(known, "track_id", "left_anti"), f"{folder}/new_tracks")
+    listed = stored["playlist_track"].join(new.select("track_id").distinct(), "track_id", "left_semi")
+    replace_table(build_track_wide({**stored, "track": stored["track"].join(known, "track_id", "left_semi")}), f"{folder}/track_wide")
+    insert_rows(build_track_wide({**stored, "track": new, "playlist_track": listed}), f"{folder}/track_wide", WIDE_COLUMNS)
+    remove_own_folder(spark, f"{folder}/new_tracks")
     remove_own_folder(spark, f"{folder}/records")
     return spark.read.parquet(f"{folder}/track_wide")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.merge import merge_latest
 from cadenza.operators.repair import apply_repairs, repair_tracks
 from cadenza.operators.loads import load_tolerant, tolerant_rejects
-from cadenza.plans import ingest
+from cadenza.plans import ingest, refresh
 from cadenza.plans import report as R
 from cadenza.plans.pipeline import run_catalog_answer
 from cadenza.plans.refresh import MERGED_FILES, refresh_stored_catalog
@@ -83,6 +83,22 @@ def test_refresh_in_place(spark, scratch, tables):
     assert stored(MERGED_FILES).count() == 5
 
 
+def test_refresh_flattens_new_tracks_with_their_own_memberships_only(spark, scratch, tables, monkeypatch):
+    flattened = []
+
+    def spy(parts):
+        flattened.append([sorted(r.track_id for r in parts[name].collect()) for name in ("track", "playlist_track")])
+        return build_track_wide(parts)
+
+    monkeypatch.setattr(refresh, "build_track_wide", spy)
+    files = {"PlaylistTrack.csv": (0, ["PlaylistId,TrackId", "1,102", "7,102"]),
+             "Track_0.csv": (0, [TRACKS, "102,V,10,1,1,\\N,5,5,1"])}
+    wide = refresh.refresh_catalog({**tables, "track_staging": staged(spark, [(103, "new", DAY)])}, lines_of(spark, files), f"{scratch}/next")
+    assert flattened == [[[100, 101, 101], [100, 100, 100, 102, 102]], [[102, 103], [102, 102]]]
+    # Album 10 is stored twice, and playlist 7 is missing.
+    assert sorted((r.track_id, r.playlist_id or 0) for r in wide.where("track_id > 101").collect()) == [(102, 0), (102, 0), (102, 1), (102, 1), (103, 0)]
+
+
 def test_repairs_of_quoted_and_shifted_tracks(spark):
     old_order = "TrackId,Name,MediaTypeId,GenreId,AlbumId,Composer,Milliseconds,Bytes,UnitPrice"
     end = ",1,2,3,\\N,5,6,7"
