@@ -183,3 +183,13 @@ def test_numbering_spreads_identical_rows(spark):
     rows = sorted((r["line_no"], r["v"]) for r in numbered.collect())
     assert [n for n, _ in rows] == list(range(1, 6001))
     assert [v for _, v in rows] == sorted(v for _, v in rows)
+
+
+def test_repeated_answers_take_little_room(spark, scratch):
+    # Deliveries that repeat a lookup table repeat each answer that names it.
+    report = spark.range(300_000).select(
+        F.lit(3).alias("question_no"), F.lit("Q3").alias("label"), F.concat(F.lit("Track "), F.col("id") % 100).alias("result"),
+        F.lit(None).cast("bigint").alias("sort_key"))
+    lines = R.export_answer_file(report, f"{scratch}/answers.txt", lines_path=f"{scratch}/lines")
+    assert lines.agg(F.count("*"), F.min("line_no"), F.max("line_no"), F.count_distinct("line_no", "line")).first() == (300_000, 1, 300_000, 300_000)
+    assert sum(os.path.getsize(f"{scratch}/lines/{name}") for name in os.listdir(f"{scratch}/lines")) < 300_000
