@@ -21,7 +21,7 @@ from cadenza.plans import diagnostics, ingest, pipeline, references, refresh, st
 from cadenza.plans import questions as Q
 from cadenza.plans import report as R
 from cadenza.plans.wide import (build_track_wide, memberships_of_all, named_memberships, store_track_wide,
-                                track_dimensions, track_grain, weighted_tracks)
+                                track_dimensions, track_grain, weighted_tracks, weighted_versions)
 from cadenza.session import fresh_path, standing_path
 from cadenza.sources import delivery
 from cadenza.streaming import deliveries
@@ -167,9 +167,13 @@ def build_star_schema_job(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the report -------------------------------------------------------------
 
-def report_on(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The eleven answers over ``tables``, from a stored table of weighted tracks and the memberships."""
-    weighted = replace_table(weighted_tracks(tables), fresh_path(tables["track"].sparkSession, "weighted_tracks"))
+def report_on(tables: Mapping[str, DataFrame], weighted: DataFrame | None = None) -> DataFrame:
+    """The eleven answers over ``tables``, from a stored table of weighted tracks and the memberships.
+
+    Without ``weighted``, that table is built and stored first.
+    """
+    if weighted is None:
+        weighted = replace_table(weighted_tracks(tables), fresh_path(tables["track"].sparkSession, "weighted_tracks"))
     return R.build_answer_report(weighted, named_memberships(tables))
 
 
@@ -412,8 +416,8 @@ def build_track_history_job(spark: SparkSession, root: str) -> DataFrame:
 def merge_answer_impact_job(spark: SparkSession, root: str) -> DataFrame:
     """How the staged track changes would alter the answers; nothing is merged."""
     tables, staging = read_catalog(spark, root), read_table(spark, root, "track_staging")
-    merged, _ = merge.merge_latest(tables["track"], staging, "track_id", "updated_at")
-    return R.report_changes(report_on(tables), report_on(tables | {"track": merged}))
+    weighted = replace_table(weighted_versions(tables, staging), fresh_path(spark, "weighted_tracks"))
+    return R.report_changes(*[report_on(tables, weighted.where(state)) for state in ("before", "after")])
 
 
 def refresh_catalog_wide_job(spark: SparkSession, root: str) -> DataFrame:

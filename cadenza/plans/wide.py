@@ -30,12 +30,13 @@ both sides of their joins are unique per key, neither needs salting.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.operators.expand import repeat_rows
+from cadenza.operators.merge import merge_latest
 from cadenza.operators.tables import REPEATED_ROWS, replace_table
 
 WIDE_COLUMNS = (
@@ -66,17 +67,18 @@ def track_dimensions(tables: Mapping[str, DataFrame]) -> DataFrame:
     return repeat_rows(counted_dimensions(tables), "_copies", spread=False).select(*TRACK_GRAIN_COLUMNS)
 
 
-def counted_dimensions(tables: Mapping[str, DataFrame]) -> DataFrame:
+def counted_dimensions(tables: Mapping[str, DataFrame], more: Sequence[str] = ()) -> DataFrame:
     """``track_dimensions`` with equal genre and media type rows met once, and ``_copies``.
 
     Every delivery may bring these lookups whole.  A track then has as many rows
     as both have copies, multiplied, so they are counted and not shuffled.
+    ``more`` names further columns of the track table to keep.
     """
     track = tables["track"].select(
         F.col("track_id"), F.col("title").alias("track_name"), "composer", "duration_ms",
         "size_bytes", "unit_price",
         F.col("album_id").alias("_t_album_id"), F.col("genre_id").alias("_t_genre_id"),
-        F.col("media_type_id").alias("_t_media_type_id"))
+        F.col("media_type_id").alias("_t_media_type_id"), *more)
     album = tables["album"].select(
         "album_id", F.col("title").alias("album_title"), "production_year", "cd_count",
         F.col("artist_id").alias("_al_artist_id"))
@@ -93,7 +95,7 @@ def counted_dimensions(tables: Mapping[str, DataFrame]) -> DataFrame:
             .join(album_artist, F.col("_t_album_id") == F.col("album_id"), "left")
             .join(genre, F.col("_t_genre_id") == F.col("genre_id"), "left")
             .join(media_type, F.col("_t_media_type_id") == F.col("media_type_id"), "left")
-            .select(*TRACK_GRAIN_COLUMNS, copies.cast("bigint").alias("_copies")))
+            .select(*TRACK_GRAIN_COLUMNS, *more, copies.cast("bigint").alias("_copies")))
 
 
 def named_memberships(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -146,20 +148,35 @@ def wide_rows_per_track(tables: Mapping[str, DataFrame]) -> DataFrame:
     return per_membership.groupBy("track_id").agg(F.sum("_rows").alias("wide_rows"))
 
 
-def weighted_tracks(tables: Mapping[str, DataFrame]) -> DataFrame:
+def weighted_tracks(tables: Mapping[str, DataFrame], more: Sequence[str] = ()) -> DataFrame:
     """The wide table without its playlist columns, as one row per track row plus the
     number of wide rows it stands for (``wide_rows``).
 
     Counts, sums and means over the wide table equal the same aggregates over
     this table weighted by ``wide_rows``, without ever materialising the
-    playlist fan-out.
+    playlist fan-out.  ``more`` names further columns of the track table to keep.
     """
     rows = wide_rows_per_track(tables)
-    return (counted_dimensions(tables).join(rows, "track_id", "left")
-            .select(*TRACK_GRAIN_COLUMNS,
+    return (counted_dimensions(tables, more).join(rows, "track_id", "left")
+            .select(*TRACK_GRAIN_COLUMNS, *more,
                     (F.coalesce("wide_rows", F.lit(1)) * F.col("_copies")).cast("bigint").alias(WEIGHT)))
 
 
+def weighted_versions(tables: Mapping[str, DataFrame], staging: DataFrame) -> DataFrame:
+    """``weighted_tracks`` before and after a merge of the staged track changes.
+
+    The columns ``before`` and ``after`` say to which of the two a row belongs.
+    Tracks without a staged change belong to both, so they are flattened once.
+    """
+    staged = staging.select("track_id").distinct()
+    changing = tables["track"].join(staged, "track_id", "left_semi")
+    merged, _ = merge_latest(changing, staging, "track_id", "updated_at")
+    track = tables["track"].withColumn("before", F.lit(True)).unionByName(merged.withColumn("before", F.lit(False)))
+    return (weighted_tracks({**tables, "track": track}, ["before"])
+            .join(staged.withColumn("_staged", F.lit(True)), "track_id", "left")
+            .withColumn("after", ~F.col("before") | F.col("_staged").isNull()).drop("_staged"))
+
+
 def track_grain(wide: DataFrame) -> DataFrame:
     """One row per distinct combination of the 18 non-playlist columns.
 

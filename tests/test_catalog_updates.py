@@ -13,7 +13,7 @@ from cadenza.plans import ingest, refresh
 from cadenza.plans import report as R
 from cadenza.plans.pipeline import run_catalog_answer
 from cadenza.plans.refresh import MERGED_FILES, refresh_stored_catalog
-from cadenza.plans.wide import build_track_wide, named_memberships, weighted_tracks
+from cadenza.plans.wide import build_track_wide, named_memberships, weighted_tracks, weighted_versions
 from cadenza.specs import CATALOG, TRACK
 from cadenza.streaming import incremental as S
 from helpers import catalog_frames, rows_of
@@ -132,6 +132,19 @@ def test_impact_of_a_merge(spark, tables):
     assert all(before != after for _, _, before, after in changes)
 
 
+def test_only_changing_tracks_are_flattened_twice_for_a_merge(spark, tables):
+    """Tracks without an id and repeated ones count as they do in the two reports on their own."""
+    track = tables["track"].unionByName(catalog_frames(spark, {"track": [(None, "no id", 10, 1, 1, None, 1, 1, None)]})["track"])
+    changes = staged(spark, [(101, "old", DAY - datetime.timedelta(days=1)), (101, "new", DAY), (None, "no id either", DAY), (999, "unknown", DAY)])
+    found = weighted_versions(tables | {"track": track}, changes)
+    assert sorted((r.track_id or 0, r.track_name, r.before, r.after) for r in found.collect()) == [
+        *[(0, "no id", True, True)] * 2, *[(100, "T", True, True)] * 2,  # album 10 is stored twice
+        *[(101, "U", True, False)] * 2, *[(101, "new", False, True)] * 2]
+    merged, _ = merge_latest(track, changes, "track_id", "updated_at")
+    for state, rows in (("before", track), ("after", merged)):
+        assert rows_of(found.where(state).drop("before", "after")) == rows_of(weighted_tracks(tables | {"track": rows}))
+
+
 def test_answers_follow_the_stream(spark, scratch, tables):
     """After each batch, and after a restart, the file has the answers over all files so far."""
     files = {
