repair_track_load: split each record's quoted fields once

Symptom: repair_track_load spent two thirds of its CPU time in one stage that reads 200,000 track records.
Evidence: Spark pushed the conditions on the typed values below the split of quoted fields, so each of their many references split the text again; the stage took 222 of 325 CPU seconds over 496,446 delivered lines.
Fix: the text is split before the records meet their file's header, so the conditions use the finished fields.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2018 -> 950 s, shuffle 0.29 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 140 -> 21 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 9649 -> 3799 s, shuffle 2.62 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 6.36 GB, longest task 496 -> 48 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2036 -> 904 s, shuffle 0.29 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 148 -> 16 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -24,11 +24,13 @@ def repair_tracks(lines: DataFrame) -> DataFrame:
     whose header isn't an ordering of the expected names give no rows.
     """
     headers = header_bindings(lines).where("known_header").select("file_name", "header_fields")
-    recs = as_records(lines).where(F.col("kind") == TRACK.file_kind).join(headers, "file_name")
+    # Split before the join, so that the conditions on the values below don't split each record again and again.
+    recs = (as_records(lines).where(F.col("kind") == TRACK.file_kind)
+            .withColumn("quoted", split_fields(F.col("text"), QUOTED_DIALECT)).join(headers, "file_name"))
     dangling = F.coalesce(F.col("error") == "dangling_escape", F.lit(False))
-    read = (recs.withColumn("quoted", split_fields(F.col("text"), QUOTED_DIALECT))
-            .select(*KEY, F.struct(*conform_columns(TRACK, positional_fields(TRACK, F.col("fields")), dangling)).alias("old"),
-                    F.struct(*conform_columns(TRACK, fields_by_header(F.col("quoted"), TRACK, TRACK_HEADER_NAMES), dangling)).alias("new")))
+    read = recs.select(
+        *KEY, F.struct(*conform_columns(TRACK, positional_fields(TRACK, F.col("fields")), dangling)).alias("old"),
+        F.struct(*conform_columns(TRACK, fields_by_header(F.col("quoted"), TRACK, TRACK_HEADER_NAMES), dangling)).alias("new"))
     values = {side: F.struct(*[F.col(f"{side}.{name}") for name in TRACK.column_names]) for side in ("old", "new")}
     was = F.when(F.col("old.reason").isNotNull(), "rejected").when(~values["old"].eqNullSafe(values["new"]), "misread")
     return (read.where(F.col("new.reason").isNull()).withColumn("was", was).where("was IS NOT NULL")

@@ -117,6 +117,13 @@ def test_repairs_of_quoted_and_shifted_tracks(spark):
     assert sorted(r.line_no for r in rejects.collect()) == [10, 11]
 
 
+def test_repairs_split_each_record_once_for_each_reading(spark):
+    """The conditions on the values, nine columns in two readings, use the fields and don't split the text again."""
+    lines = lines_of(spark, {"Track_0.csv": (0, [TRACKS, '2,"a, b",1,2,3,\\N,5,6,7'])})
+    plan = repair_tracks(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 2
+
+
 def test_impact_of_a_merge(spark, tables):
     def report(track):
         changed = tables | {"track": track}
