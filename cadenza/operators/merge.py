@@ -42,7 +42,8 @@ def merge_latest(target: DataFrame, staging: DataFrame, key: Names, order_col: N
                  ) -> tuple[DataFrame, DataFrame]:
     """(merged target, latest versions of staged keys absent from the target).
 
-    The merged rows keep the target's columns and row count.
+    The merged rows keep the target's columns and row count.  Their keys are the
+    target's own, so whoever needs only keys needs no join.
     """
     columns, keys = target.columns, _listed(key)
     latest = latest_versions(staging, key, order_col, columns)
@@ -50,8 +51,9 @@ def merge_latest(target: DataFrame, staging: DataFrame, key: Names, order_col: N
     joined = target.join(renamed, [target[k] == renamed[f"__new_{k}"] for k in keys], "left")
     matched = F.col(f"__new_{keys[0]}").isNotNull()
     merged = joined.select(*[
-        F.when(matched, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in columns])
-    unmatched = latest.join(target.select(*keys).distinct(), keys, "left_anti")
+        F.col(c) if c in keys else F.when(matched, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in columns])
+    # The keys are nearly all different: making them distinct first would only hold them in memory once more.
+    unmatched = latest.join(target.select(*keys), keys, "left_anti")
     return merged, unmatched
 
 

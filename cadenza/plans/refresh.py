@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import loads
-from cadenza.operators.merge import latest_versions, upsert_latest
-from cadenza.operators.tables import insert_rows, replace_table, swap_in
+from cadenza.operators.merge import latest_versions, merge_latest, upsert_latest
+from cadenza.operators.tables import append_table, insert_rows, replace_table, swap_in
 from cadenza.plans.ingest import file_versions
 from cadenza.plans.wide import TRACK_WIDE_SQL, WIDE_COLUMNS, build_track_wide
 from cadenza.session import in_parallel, path_exists, remove_own_folder
@@ -45,26 +45,33 @@ def refresh_catalog(tables: Mapping[str, DataFrame], lines: DataFrame, folder: s
     arrivals = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
     delivered = loads.load_catalog_tables(recs)
 
-    def updated(spec: TableSpec) -> DataFrame:
+    def latest(spec: TableSpec) -> DataFrame:
         rows = latest_versions(delivered[spec.name].join(arrivals, "file_name"), spec.key, DELIVERY_ORDER, spec.column_names)
         if MERGED_FILES in tables:  # an older row that comes late doesn't win over one merged before
             rows = rows.join(files.join(tables[MERGED_FILES], ["file_name", "version"], "left_anti"), "file_name", "left_semi")
-        table = upsert_latest(tables[spec.name].select(*spec.column_names), rows, spec.key, DELIVERY_ORDER)
-        if spec is TRACK:
-            table = upsert_latest(table, tables["track_staging"], "track_id", "updated_at")
+        return rows
+
+    def updated(spec: TableSpec) -> DataFrame:
+        table = upsert_latest(tables[spec.name].select(*spec.column_names), latest(spec), spec.key, DELIVERY_ORDER)
         return replace_table(table, f"{folder}/{spec.name}")
 
+    # Known and new tracks stay apart until both are flattened, so that no join has to tell them apart again.
+    merged, added = merge_latest(tables[TRACK.name].select(*TRACK.column_names), latest(TRACK), TRACK.key, DELIVERY_ORDER)
+    known, unknown = merge_latest(merged, tables["track_staging"], "track_id", "updated_at")
     stored = in_parallel({
-        **{name: (lambda spec=spec: updated(spec)) for name, spec in CATALOG.items()},
+        **{name: (lambda spec=spec: updated(spec)) for name, spec in CATALOG.items() if spec is not TRACK},
+        TRACK.name: lambda: replace_table(known, f"{folder}/{TRACK.name}"),
+        "new_tracks": lambda: replace_table(
+            upsert_latest(added.select(*TRACK.column_names), unknown, "track_id", "updated_at"), f"{folder}/new_tracks"),
         "quarantine": lambda: replace_table(loads.tolerant_rejects(recs), f"{folder}/quarantine"),
         "track_staging": lambda: replace_table(spark.createDataFrame([], tables["track_staging"].schema), f"{folder}/track_staging"),
     })
-    known = tables["track"].select("track_id").distinct()
+    replace_table(build_track_wide(stored), f"{folder}/track_wide")
     # New tracks are few, so only their own memberships are flattened with them, not all once more.
-    new = replace_table(stored["track"].join(known, "track_id", "left_anti"), f"{folder}/new_tracks")
+    new = stored["new_tracks"]
     listed = stored["playlist_track"].join(new.select("track_id").distinct(), "track_id", "left_semi")
-    replace_table(build_track_wide({**stored, "track": stored["track"].join(known, "track_id", "left_semi")}), f"{folder}/track_wide")
     insert_rows(build_track_wide({**stored, "track": new, "playlist_track": listed}), f"{folder}/track_wide", WIDE_COLUMNS)
+    append_table(new, f"{folder}/{TRACK.name}")
     remove_own_folder(spark, f"{folder}/new_tracks")
     remove_own_folder(spark, f"{folder}/records")
     return spark.read.parquet(f"{folder}/track_wide")

@@ -9,7 +9,7 @@ from cadenza.operators import merge, quality
 from cadenza.operators.tables import insert_rows, migrate_by_name, rename_columns, stamp_audit_columns
 from cadenza.plans import report as R
 from cadenza.specs import CATALOG, TRACK
-from helpers import catalog_frames
+from helpers import catalog_frames, rows_of
 
 T0 = datetime.datetime(2026, 1, 5)
 
@@ -33,6 +33,16 @@ def test_merge_null_value_wins(spark):
     assert merged.collect()[0]["value"] is None
 
 
+def test_merge_of_keys_only_needs_no_join(spark):
+    """Rows of keys have nothing to replace; repeated and NULL keys stay, and staged NULL keys match nothing."""
+    target = spark.createDataFrame([(1, 10), (1, 10), (None, 10), (2, 20)], "a long, b long")
+    staging = spark.createDataFrame([(1, 10, 1), (1, 10, 2), (None, 10, 1), (3, 30, 1)], "a long, b long, at long")
+    merged, unmatched = merge.merge_latest(target, staging, ("a", "b"), "at")
+    assert rows_of(merged) == rows_of(target)
+    assert rows_of(unmatched) == [(3, 30, 1), (None, 10, 1)]
+    assert "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_apply_merge_empties_staging(spark, scratch):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, value string")
     staging = spark.createDataFrame([(2, "B", T0), (3, "C", T0)],
